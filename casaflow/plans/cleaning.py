@@ -355,3 +355,178 @@ def duplicate_listing_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 def duplicate_listing_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ids that refer to one property, linked transitively across weeks."""
     return D.duplicate_clusters(D.fingerprint_groups(apartment_history(spark, base_dir)))
+
+
+# --- reference SQL (DuckDB), used by the tests ---------------------------------
+
+def _case(col: str, mapping: dict) -> str:
+    return "CASE " + " ".join(f"WHEN {col} = '{k}' THEN '{v}'" for k, v in mapping.items()) + " END"
+
+
+def _in(values) -> str:
+    return ", ".join(f"'{v}'" for v in values)
+
+
+def _rank(col: str, levels) -> str:
+    return "CASE " + " ".join(f"WHEN {col} = '{v}' THEN {i + 1}" for i, v in enumerate(levels)) + " END"
+
+
+_TRIM_NULL = "nullif({t}, '')"
+
+
+def _trim_null(x: str) -> str:
+    return f"nullif({S.sql_trim(x)}, '')"
+
+
+_CENTRAL = ("(" + " OR ".join(f"contains(lower(title), '{w}')" for w in presets.CENTRAL_DISTRICTS)
+            + f") AND NOT contains(lower(title), '{presets.SEMICENTRAL}')")
+
+_NORMALIZED_SQL = f"""
+n0 AS (SELECT *, {_trim_null('compartments')} AS c0, {_trim_null('comfort')} AS f0 FROM h),
+n1 AS (SELECT *, coalesce({_case('c0', presets.LAYOUT_RECODE)}, c0) AS c1 FROM n0),
+n2 AS (SELECT *, coalesce(c1, {_case('f0', presets.LAYOUT_FROM_COMFORT)}) AS c2 FROM n1),
+n3 AS (SELECT *, coalesce(f0, {_case('c2', presets.COMFORT_FROM_LAYOUT)}) AS f3 FROM n2),
+norm AS (SELECT *, CASE WHEN c2 IN ({_in(presets.LAYOUT_LEVELS)}) THEN c2 END AS n_comp,
+                {_rank('c2', presets.LAYOUT_LEVELS)} AS n_comp_rank,
+                CASE WHEN f3 IN ({_in(presets.COMFORT_LEVELS)}) THEN f3 END AS n_comf,
+                {_rank('f3', presets.COMFORT_LEVELS)} AS n_comf_rank FROM n3)"""
+
+TRIM_TEXT_COLUMNS_SQL = S.with_history(
+    "SELECT id, snapshot_date, source_file, " + ", ".join(f"{S.sql_trim(c)} AS {c}" for c in TEXT_COLUMNS)
+    + " FROM h")
+NORMALIZE_LAYOUT_COMFORT_SQL = S.with_history(f""", {_NORMALIZED_SQL}
+SELECT id, snapshot_date, source_file, n_comp, n_comp_rank, n_comf, n_comf_rank FROM norm""")
+CATEGORY_COUNTS_SQL = S.with_history(f""", {_NORMALIZED_SQL}
+SELECT 'compartments', n_comp, n_comp_rank, count(*) FROM norm GROUP BY 2, 3
+UNION ALL SELECT 'comfort', n_comf, n_comf_rank, count(*) FROM norm GROUP BY 2, 3""")
+LABEL_HOUSES_BY_KEYWORDS_SQL = S.with_history(f"""
+SELECT id, snapshot_date, source_file, title,
+       CASE WHEN type IS NULL AND construction_year IS NULL AND coalesce({_CENTRAL}, false)
+            THEN '{presets.TYPE_HOUSE}' ELSE type END FROM h""")
+CLASSIFY_BUILDING_TYPE_SQL = S.with_history(f"""
+SELECT id, snapshot_date, source_file,
+  CASE WHEN type IS NOT NULL THEN type WHEN construction_year > 1970 THEN '{presets.TYPE_BLOCK}'
+       WHEN {_CENTRAL} THEN '{presets.TYPE_HOUSE}' WHEN contains(lower(title), 'bloc de apartamente')
+       THEN '{presets.TYPE_BLOCK}' WHEN contains(lower(title), 'casa / vila') THEN '{presets.TYPE_HOUSE}'
+       WHEN contains(lower(title), 'penthouse') THEN '{presets.TYPE_BLOCK}' END,
+  CASE WHEN type IS NOT NULL THEN 'given' WHEN construction_year > 1970 THEN 'year' WHEN {_CENTRAL} THEN 'centre'
+       WHEN contains(lower(title), 'bloc de apartamente') THEN 'title_block'
+       WHEN contains(lower(title), 'casa / vila') THEN 'title_house'
+       WHEN contains(lower(title), 'penthouse') THEN 'penthouse' END FROM h""")
+KEYWORD_TITLE_FILTER_SQL = S.with_history(f"SELECT id, snapshot_date, title, source_file FROM h WHERE {_CENTRAL}")
+EXCLUDE_LOCALITIES_SQL = S.with_history(
+    "SELECT id, snapshot_date, website, source_file FROM h WHERE website IS NOT NULL AND NOT ("
+    + " OR ".join(f"contains(website, '{w}')" for w in presets.EXCLUDED_LOCALITIES) + ")")
+OUTLIER_AUDIT_SQL = S.with_history(", a AS (" + " UNION ALL ".join(
+    f"SELECT '{name}' AS \"check\", id, snapshot_date, {col} AS value, source_file FROM h WHERE {col} > {bound}"
+    for name, col, bound in presets.AUDIT_CHECKS) + """)
+SELECT "check", CAST(row_number() OVER (PARTITION BY "check" ORDER BY value DESC, id, snapshot_date NULLS FIRST,
+       source_file) AS INTEGER), id, snapshot_date, value, source_file FROM a""")
+
+_TYPED_TEXT = ["id", "title", "compartments", "comfort", "height_code", "structure", "type", "vat"]
+CLEAN_TYPED_LISTINGS_SQL = S.with_history(f"""
+, t AS (SELECT * REPLACE ({', '.join(f"{_trim_null(c)} AS {c}" for c in _TYPED_TEXT)}) FROM h),
+t2 AS (SELECT *, coalesce({_case('compartments', presets.TYPED_LAYOUT_RECODE)}, compartments) AS c1 FROM t)
+SELECT id, title, snapshot_date,
+  CASE WHEN c1 IN ({_in(presets.TYPED_LAYOUT_LEVELS)}) THEN c1 END, {_rank('c1', presets.TYPED_LAYOUT_LEVELS)},
+  CASE WHEN comfort IN ({_in(presets.COMFORT_LEVELS)}) THEN comfort END, {_rank('comfort', presets.COMFORT_LEVELS)},
+  floor, bathrooms, kitchens, rooms, built_area, usable_area, total_usable_area, construction_year, balconies,
+  coalesce(garages, 0), coalesce(parking_spots, 0), {S.sql_first_number('height_code')}, structure,
+  CASE WHEN type IS NULL AND construction_year IS NULL AND coalesce({_CENTRAL}, false) THEN '{presets.TYPE_HOUSE}'
+       ELSE type END, price, vat, total_price, latitude, longitude FROM t2""")
+
+_BOUNDS = " AND ".join(f"({c} {op} {k} OR {c} IS NULL)" for c, op, k in presets.PLAUSIBILITY_BOUNDS)
+CLEAN_BOUNDED_LISTINGS_SQL = S.with_history(
+    f"SELECT {S.APARTMENT_COLUMN_LIST.replace('website, ', '')} FROM h WHERE {_BOUNDS}")
+HOLDOUT_SPLIT_SQL = S.with_history(
+    "SELECT id, snapshot_date, price, latitude, longitude, source_file, price IS NULL OR latitude IS NULL FROM h")
+
+_MEDIANS = ", ".join(f"median({c}) AS m_{c}" for c in presets.MEDIAN_FILLS)
+_IMPUTED_SQL = f"""
+hi AS (SELECT *, CAST({S.sql_first_number('height_code')} AS DOUBLE) AS height FROM h),
+med AS (SELECT {_MEDIANS} FROM hi),
+imp AS (SELECT * EXCLUDE ({', '.join(f"m_{c}" for c in presets.MEDIAN_FILLS)}) FROM (SELECT * REPLACE (
+  {', '.join(f"coalesce({c}, {v}) AS {c}" for c, v in presets.CONSTANT_FILLS.items())},
+  {', '.join(f"coalesce(CAST({c} AS DOUBLE), m_{c}) AS {c}" for c in presets.MEDIAN_FILLS)})
+  FROM hi, med))"""
+IMPUTE_LISTINGS_SQL = S.with_history(f""", {_IMPUTED_SQL}
+SELECT id, snapshot_date, floor, bathrooms, kitchens, rooms, built_area, usable_area, total_usable_area,
+       construction_year, balconies, garages, parking_spots, height, source_file FROM imp""")
+
+
+def _z_filter_sql(source: str, columns, require_all: bool) -> str:
+    stats = ", ".join(f"avg({c}) AS m_{c}, stddev_samp({c}) AS s_{c}" for c in columns)
+    conds = " AND ".join(
+        f"(s_{c} IS NULL OR isnan(s_{c}) OR s_{c} = 0 OR coalesce(({c} - m_{c}) / s_{c} BETWEEN -3 AND 3, false))"
+        for c in columns)
+    return f"zs AS (SELECT {stats} FROM {source}), zk AS (SELECT {source}.* FROM {source}, zs WHERE {conds})"
+
+
+ZSCORE_OUTLIER_FILTER_SQL = S.with_history(f""", zb AS (SELECT id, snapshot_date, total_price, usable_area, rooms,
+source_file FROM h), {_z_filter_sql('zb', Z_COLUMNS, True)} SELECT * FROM zk""")
+STANDARDIZE_COLUMNS_SQL = S.with_history(f"""
+, zs AS (SELECT {', '.join(f"avg({c}) AS m_{c}, stddev_samp({c}) AS s_{c}" for c in Z_COLUMNS)} FROM h)
+SELECT id, snapshot_date, source_file, {', '.join(
+    f"CASE WHEN s_{c} IS NULL OR s_{c} = 0 THEN NULL ELSE ({c} - m_{c}) / s_{c} END" for c in Z_COLUMNS)}
+FROM h, zs""")
+
+_STAT_NUMERIC = ["floor", "bathrooms", "kitchens", "rooms", "built_area", "usable_area", "total_usable_area",
+                 "construction_year", "balconies", "garages", "parking_spots", "price", "total_price", "latitude",
+                 "longitude", "height"]
+CLEAN_STATISTICAL_LISTINGS_SQL = S.with_history(f""", {_IMPUTED_SQL},
+mo AS (SELECT * FROM imp WHERE price IS NOT NULL AND latitude IS NOT NULL),
+{_z_filter_sql('mo', _STAT_NUMERIC, True)},
+tr AS (SELECT * REPLACE ({', '.join(f"{S.sql_trim(c)} AS {c}" for c in ['id', 'title', 'height_code', 'structure', 'type', 'vat'])}) FROM zk),
+h2 AS (SELECT * EXCLUDE (website) FROM tr), {_NORMALIZED_SQL.replace('FROM h)', 'FROM h2)')}
+SELECT id, title, snapshot_date, n_comp, n_comp_rank, n_comf, n_comf_rank, floor, bathrooms, kitchens, rooms,
+       built_area, usable_area, total_usable_area, construction_year, balconies, garages, parking_spots, height,
+       structure, type, price, vat, total_price, latitude, longitude FROM norm""")
+
+FILL_TEXT_MODE_SQL = S.with_history(", mo AS (SELECT " + ", ".join(
+    f"(SELECT {c} FROM h WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1) AS m_{c}"
+    for c in ("compartments", "comfort", "structure", "type")) + ") SELECT id, snapshot_date, source_file, "
+    + ", ".join(f"coalesce({c}, m_{c})" for c in ("compartments", "comfort", "structure", "type")) + " FROM h, mo")
+
+_NULLS = " + ".join(f"CAST({c} IS NULL AS INTEGER)" for c in HISTORY_COLUMNS)
+DROP_SPARSE_ROWS_SQL = S.with_history(
+    f"SELECT id, snapshot_date, source_file, n FROM (SELECT *, {_NULLS} AS n FROM h) WHERE n / 26.0 <= 0.3")
+DROP_SPARSE_COLUMNS_SQL = S.with_history(
+    f", k AS (SELECT * FROM (SELECT *, {_NULLS} AS n FROM h) WHERE n / 26.0 <= 0.3) "
+    + " UNION ALL ".join(
+        f"SELECT '{c}', CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE {c} IS NULL) / count(*) END, "
+        f"coalesce(count(*) FILTER (WHERE {c} IS NULL) / count(*) <= 0.3, false) FROM k" for c in HISTORY_COLUMNS))
+COORDINATES_FROM_OTHER_WEEKS_SQL = S.with_history("""
+, c AS (SELECT id, latitude, longitude, count(*) AS n FROM h WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+        GROUP BY ALL),
+b AS (SELECT id, latitude AS u_lat, longitude AS u_lon FROM (SELECT *, row_number() OVER (PARTITION BY id
+        ORDER BY n DESC, latitude, longitude) AS rn FROM c) WHERE rn = 1)
+SELECT h.id, snapshot_date, source_file,
+  CASE WHEN (latitude IS NULL OR longitude IS NULL) AND u_lat IS NOT NULL THEN u_lat ELSE latitude END,
+  CASE WHEN (latitude IS NULL OR longitude IS NULL) AND u_lat IS NOT NULL THEN u_lon ELSE longitude END,
+  (latitude IS NULL OR longitude IS NULL) AND u_lat IS NOT NULL FROM h LEFT JOIN b ON h.id = b.id""")
+MISSING_VALUE_COUNTS_SQL = S.with_history(" UNION ALL ".join(
+    f"SELECT '{c}', count(*), count(*) FILTER (WHERE {c} IS NULL), "
+    f"CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE {c} IS NULL) / count(*) END FROM h"
+    for c in HISTORY_COLUMNS))
+NUMERIC_SUMMARY_SQL = S.with_history(" UNION ALL ".join(
+    f"SELECT '{c}', min({c})::DOUBLE, quantile_cont({c}::DOUBLE, 0.25), quantile_cont({c}::DOUBLE, 0.5), "
+    f"avg({c})::DOUBLE, quantile_cont({c}::DOUBLE, 0.75), max({c})::DOUBLE, count(*) FILTER (WHERE {c} IS NULL) "
+    f"FROM h" for c in NUMERIC_SUMMARY_COLUMNS))
+HEIGHT_STOREYS_SQL = S.with_history(f"""
+SELECT height_code, {S.sql_first_number('height_code')},
+  list_transform(regexp_extract_all(height_code, '[0-9]+'), lambda x: TRY_CAST(x AS INTEGER)), count(*)
+FROM h WHERE height_code IS NOT NULL GROUP BY height_code""")
+VERIFY_TOTAL_PRICE_SQL = S.with_history(f"""
+, e AS (SELECT *, CASE WHEN {S.sql_trim('vat')} = 'TVA' THEN price + price * 0.19
+                       WHEN {S.sql_trim('vat')} = 'Fara TVA' THEN price END AS expected_total FROM h)
+SELECT id, snapshot_date, source_file, price, vat, total_price, expected_total FROM e
+WHERE NOT (expected_total IS NULL AND total_price IS NULL)
+  AND (expected_total IS NULL OR total_price IS NULL OR abs(expected_total - total_price) > 0.01)""")
+LISTING_LOOKUP_SQL = S.with_history(
+    f"SELECT id, snapshot_date, rooms, balconies, total_price, source_file FROM h "
+    f"WHERE id IN ({_in(presets.LOOKUP_IDS)}) AND rooms >= {presets.LOOKUP_MIN_ROOMS}")
+DUPLICATE_LISTING_GROUPS_SQL = S.with_history("""
+SELECT snapshot_date, latitude, longitude, rooms, usable_area, floor, count(DISTINCT id), list_sort(list(DISTINCT id))
+FROM h WHERE snapshot_date IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL AND rooms IS NOT NULL
+  AND usable_area IS NOT NULL AND floor IS NOT NULL
+GROUP BY ALL HAVING count(DISTINCT id) >= 2""")

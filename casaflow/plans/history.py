@@ -137,3 +137,87 @@ def apply_corrections(h: DataFrame, corrections: DataFrame) -> DataFrame:
 def apply_value_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
     """H with the latest analyst override of each (listing, column) applied."""
     return apply_corrections(apartment_history(spark, base_dir), read_table(spark, base_dir, "value_corrections"))
+
+
+# --- reference SQL (DuckDB), used by the tests ---------------------------------
+
+_COLS = S.APARTMENT_COLUMN_LIST
+
+LOAD_APARTMENT_HISTORY_SQL = S.with_history(f"SELECT {_COLS} FROM h")
+LOAD_HOUSE_HISTORY_SQL = S.with_history(f"SELECT {S.HOUSE_COLUMN_LIST} FROM hh")
+DEDUPE_SNAPSHOT_ROWS_SQL = S.with_history(f"SELECT DISTINCT {_COLS} FROM h")
+LATEST_WEEKLY_SNAPSHOT_SQL = S.with_history(
+    f"SELECT {_COLS} FROM h WHERE snapshot_date = {S.sql_latest_weekday(presets.DEFAULT_AS_OF)}")
+SNAPSHOT_CALENDAR_SQL = S.with_history(f"""
+SELECT day, strftime(day, '%A') AS weekday, strftime(day, '%Y_%m_%d') AS file_key,
+       strftime(day, '%Y-%m-%d') AS iso_key,
+       (SELECT count(*) FROM h WHERE h.snapshot_date = cal.day) AS n_rows
+FROM (SELECT CAST(DATE '{presets.DEFAULT_AS_OF}' - 7 + CAST(i AS INTEGER) AS DATE) AS day
+      FROM range(8) t(i)) cal""")
+PARSE_SNAPSHOT_DATES_SQL = f"""
+SELECT date_text, {S.sql_mixed_date('date_text')} AS parsed
+FROM (SELECT date_text FROM apartment_snapshot_rows UNION SELECT date_text FROM house_snapshot_rows)"""
+UNION_PROPERTY_HISTORIES_SQL = S.with_history(
+    f"SELECT 'apartment' AS property_kind, {', '.join(UNION_COLUMNS)} FROM h "
+    f"UNION ALL SELECT 'house', {', '.join(UNION_COLUMNS)} FROM hh")
+_MISSING_WEBSITE = "(trim(website, ' ' || chr(9) || chr(13) || chr(10)) IS NULL OR " \
+                   "trim(website, ' ' || chr(9) || chr(13) || chr(10)) IN ('', 'NA'))"
+_FILE_DATE = ("try(make_date(CAST(regexp_extract(source_file, '([0-9]{4})[-_]([0-9]{2})[-_]([0-9]{2})', 1) AS INTEGER), "
+              "CAST(regexp_extract(source_file, '([0-9]{4})[-_]([0-9]{2})[-_]([0-9]{2})', 2) AS INTEGER), "
+              "CAST(regexp_extract(source_file, '([0-9]{4})[-_]([0-9]{2})[-_]([0-9]{2})', 3) AS INTEGER)))")
+SNAPSHOT_FILE_INVENTORY_SQL = f"""
+SELECT table_name, source_file,
+       CASE WHEN starts_with(source_file, 'apartments_') THEN 'apartment'
+            WHEN starts_with(source_file, 'houses_') THEN 'house' END AS property_kind,
+       CASE WHEN regexp_matches(source_file, '[0-9]{{4}}[-_][0-9]{{2}}[-_][0-9]{{2}}') THEN {_FILE_DATE} END AS file_date,
+       n_rows, n_ids, old_headers, has_website, first_loaded, last_loaded
+FROM (
+  SELECT 'apartment_snapshot_rows' AS table_name, source_file, count(*) AS n_rows, count(DISTINCT id) AS n_ids,
+         coalesce(bool_or(an_constructie IS NOT NULL OR parking_places IS NOT NULL), false) AS old_headers,
+         coalesce(bool_or(NOT {_MISSING_WEBSITE}), false) AS has_website,
+         min(loaded_at) AS first_loaded, max(loaded_at) AS last_loaded
+  FROM apartment_snapshot_rows GROUP BY source_file
+  UNION ALL
+  SELECT 'house_snapshot_rows', source_file, count(*), count(DISTINCT id), false,
+         coalesce(bool_or(NOT {_MISSING_WEBSITE}), false), min(loaded_at), max(loaded_at)
+  FROM house_snapshot_rows GROUP BY source_file)"""
+
+
+def _quarantine_sql() -> str:
+    checks = [("date_text", "date_text", f"({S.sql_mixed_date('date_text')}) IS NULL")]
+    for name in S.APARTMENT_NUMERIC:
+        dtype = dict(S.APARTMENT_COLUMNS)[name]
+        text = "coalesce(" + ", ".join(S._sql_missing(a) for a in S.APARTMENT_ALIASES.get(name, [name])) + ")"
+        typed = S._sql_int(text) if dtype == "int" else S._sql_double(text)
+        checks.append((name, text, f"({text}) IS NOT NULL AND ({typed}) IS NULL"))
+    col = "CASE " + " ".join(f"WHEN {cond} THEN '{n}'" for n, _, cond in checks) + " END"
+    val = "CASE " + " ".join(f"WHEN {cond} THEN {t}" for n, t, cond in checks) + " END"
+    pattern = S.APARTMENT_FILE_PATTERN.replace("\\.", "[.]")
+    return (f"SELECT * FROM (SELECT source_file, id, loaded_at, {col} AS bad_column, {val} AS bad_value "
+            f"FROM apartment_snapshot_rows WHERE regexp_matches(source_file, '{pattern}')) WHERE bad_column IS NOT NULL")
+
+
+QUARANTINE_SNAPSHOT_ROWS_SQL = _quarantine_sql()
+
+
+def _corrections_sql() -> str:
+    exprs = []
+    for c, t in S.APARTMENT_COLUMNS:
+        if c in dict(CORRECTABLE):
+            typed = {"int": S._sql_int, "double": S._sql_double}.get(t, S._sql_missing)(f"w.c_{c}")
+            exprs.append(f"CASE WHEN w.c_{c} IS NOT NULL THEN {typed} ELSE h.{c} END AS {c}")
+        else:
+            exprs.append(f"h.{c}")
+    pivots = ", ".join(f"max(CASE WHEN column_name = '{c}' THEN value END) AS c_{c}" for c, _ in CORRECTABLE)
+    known = ", ".join(f"'{c}'" for c, _ in CORRECTABLE)
+    return S.with_history(f"""
+, l AS (
+  SELECT listing_id, column_name, value FROM (
+    SELECT *, row_number() OVER (PARTITION BY listing_id, column_name
+                                 ORDER BY noted_at DESC, correction_id DESC) AS rn
+    FROM value_corrections WHERE column_name IN ({known})) WHERE rn = 1 AND value IS NOT NULL),
+w AS (SELECT listing_id, {pivots} FROM l GROUP BY listing_id)
+SELECT {', '.join(exprs)} FROM h LEFT JOIN w ON h.id = w.listing_id""")
+
+
+APPLY_VALUE_CORRECTIONS_SQL = _corrections_sql()

@@ -209,3 +209,19 @@ HOUSE_COLUMN_LIST = ", ".join(c for c, _ in HOUSE_COLUMNS)
 def with_history(sql: str) -> str:
     """Prefix a query with the ``h`` and ``hh`` common table expressions."""
     return f"WITH h AS ({APARTMENT_HISTORY_SQL}), hh AS ({HOUSE_HISTORY_SQL}) {sql}"
+
+
+def sql_first_number(x: str, dtype: str = "INTEGER") -> str:
+    """DuckDB expression: first run of ASCII digits of ``x`` as ``dtype``."""
+    return f"TRY_CAST(nullif(regexp_extract({x}, '[0-9]+'), '') AS {dtype})"
+
+
+def sql_trim(x: str) -> str:
+    """DuckDB expression: ``x`` without space, tab, CR and LF at either end."""
+    return f"trim({x}, {_WS})"
+
+
+def sql_latest_weekday(as_of: str, weekday_sunday0: int = 2) -> str:
+    """DuckDB expression: the latest given weekday (Sunday = 0) on or before ``as_of``."""
+    d = f"DATE '{as_of}'"
+    return f"({d} - CAST((dayofweek({d}) + 7 - {weekday_sunday0}) % 7 AS INTEGER))"
