@@ -14,6 +14,7 @@ from casaflow.operators.clean import exclude_localities
 from casaflow.operators.rank import number_rows, top_n_with_ties
 from casaflow.plans.crawl import index_links, pages_with_runs
 from casaflow.plans.history import apartment_history
+from casaflow.sources import snapshots as S
 
 QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9)
 
@@ -205,3 +206,96 @@ def attach_live_links(spark: SparkSession, base_dir: str, d: str = "2020-09-29")
     links = live_links(spark, base_dir, d).distinct()
     return left.join(links, left["id"] == links["link_id"], "left").select(
         "id", "snapshot_date", "total_price", "link").distinct()
+
+
+# --- reference SQL (DuckDB), used by the tests ---------------------------------
+
+_D = S.sql_latest_weekday(presets.DEFAULT_AS_OF)
+_FLOOR_POS = f"CAST({S.sql_first_number('height_code')} - floor AS INTEGER)"
+_METRICS = f"""m AS (SELECT *, coalesce(usable_area, built_area) AS area, {_FLOOR_POS} AS floor_position,
+  CASE WHEN coalesce(usable_area, built_area) = 0 THEN NULL
+       ELSE total_price / coalesce(usable_area, built_area) END AS price_per_sqm,
+  CASE WHEN strpos(website, '{presets.LOCALITY_MARKER}') > 0
+        AND strpos(substr(website, strpos(website, '{presets.LOCALITY_MARKER}') + {len(presets.LOCALITY_MARKER)}), '/') > 0
+       THEN split_part(substr(website, strpos(website, '{presets.LOCALITY_MARKER}') + {len(presets.LOCALITY_MARKER)}), '/', 1)
+  END AS locality FROM h)"""
+_CRITERIA = (f"usable_area > {presets.MIN_USABLE_AREA} AND construction_year > {presets.MIN_CONSTRUCTION_YEAR} "
+             f"AND parking_spots IS NOT NULL AND total_price < {presets.MAX_TOTAL_PRICE} "
+             f"AND floor_position < {presets.MAX_FLOOR_POSITION}")
+
+PRICE_PER_AREA_METRICS_SQL = S.with_history(
+    f", {_METRICS} SELECT id, snapshot_date, source_file, area, floor_position, price_per_sqm FROM m")
+CRITERIA_FILTER_SQL = S.with_history(f""", {_METRICS}
+SELECT id, snapshot_date, usable_area, construction_year, parking_spots, total_price, floor_position, source_file
+FROM m WHERE {_CRITERIA}""")
+TOP_PRICED_LISTINGS_SQL = S.with_history(f"""
+SELECT * FROM (SELECT id, snapshot_date, total_price,
+  CAST(rank() OVER (ORDER BY total_price DESC) AS INTEGER) AS rank, source_file
+  FROM h WHERE snapshot_date = {_D} AND total_price IS NOT NULL) WHERE rank <= 10""")
+CHEAPEST_PER_LOCALITY_SQL = S.with_history(f""", {_METRICS}
+SELECT * FROM (SELECT locality, CAST(rank() OVER (PARTITION BY locality ORDER BY price_per_sqm) AS INTEGER) AS r,
+  id, price_per_sqm, source_file FROM m
+  WHERE snapshot_date = {_D} AND locality IS NOT NULL AND price_per_sqm IS NOT NULL) WHERE r <= 3""")
+LOCALITY_PRICE_STATS_SQL = S.with_history(f""", {_METRICS}
+SELECT snapshot_date, locality, count(*), count(DISTINCT id), median(price_per_sqm) FROM m
+WHERE locality IS NOT NULL GROUP BY ALL""")
+WEEKLY_MARKET_SUMMARY_SQL = S.with_history(f""", {_METRICS}
+SELECT snapshot_date, count(*), count(DISTINCT id), median(price_per_sqm), avg(total_price) FROM m
+WHERE snapshot_date IS NOT NULL GROUP BY ALL""")
+_WEEKS = """wk AS (SELECT snapshot_date, CAST(row_number() OVER (ORDER BY snapshot_date) - 1 AS INTEGER) AS w
+  FROM (SELECT DISTINCT snapshot_date FROM h WHERE snapshot_date IS NOT NULL)),
+p AS (SELECT DISTINCT id, h.snapshot_date, w FROM h JOIN wk USING (snapshot_date))"""
+LISTING_LIFETIMES_SQL = S.with_history(f""", {_WEEKS}
+SELECT id, min(snapshot_date), max(snapshot_date), CAST(count(*) AS INTEGER),
+  CAST((SELECT count(*) FROM wk WHERE wk.snapshot_date > min(p.snapshot_date)
+        AND wk.snapshot_date < max(p.snapshot_date)) - (count(*) - CASE WHEN count(*) > 1 THEN 2 ELSE 1 END)
+       AS INTEGER) FROM p GROUP BY id""")
+WEEKLY_LISTING_CHURN_SQL = S.with_history(f""", {_WEEKS}
+SELECT wk.snapshot_date,
+  (SELECT count(*) FROM p WHERE p.w = wk.w),
+  (SELECT count(*) FROM p WHERE p.w = wk.w AND NOT EXISTS (SELECT 1 FROM p q WHERE q.id = p.id AND q.w = wk.w - 1)),
+  (SELECT count(*) FROM p WHERE p.w = wk.w - 1 AND NOT EXISTS (SELECT 1 FROM p q WHERE q.id = p.id AND q.w = wk.w))
+FROM wk""")
+_WEEK_PRICE = """wp AS (SELECT id, snapshot_date, min(total_price) AS price, min(website) AS site FROM h
+  WHERE snapshot_date IS NOT NULL GROUP BY ALL)"""
+PRICE_CHANGE_EVENTS_SQL = S.with_history(f""", {_WEEK_PRICE},
+l AS (SELECT id, snapshot_date AS to_date, price AS new_price,
+        lag(snapshot_date) OVER (PARTITION BY id ORDER BY snapshot_date) AS from_date,
+        lag(price) OVER (PARTITION BY id ORDER BY snapshot_date) AS old_price FROM wp WHERE price IS NOT NULL)
+SELECT id, from_date, to_date, old_price, new_price,
+  CASE WHEN old_price <> 0 THEN (new_price - old_price) / old_price * 100 END FROM l
+WHERE from_date IS NOT NULL AND old_price <> new_price""")
+LISTING_PRICE_HISTORY_SQL = S.with_history(f""", {_WEEK_PRICE},
+s AS (SELECT *, CASE WHEN lag(price) OVER (PARTITION BY id ORDER BY snapshot_date) IS NOT DISTINCT FROM price
+                      AND row_number() OVER (PARTITION BY id ORDER BY snapshot_date) > 1 THEN 0 ELSE 1 END AS st
+      FROM wp),
+r AS (SELECT *, sum(st) OVER (PARTITION BY id ORDER BY snapshot_date) AS run FROM s),
+g AS (SELECT id, run, min(snapshot_date) AS vf, max(snapshot_date) AS vt, min(price) AS price FROM r GROUP BY ALL)
+SELECT id, vf, vt, price, run = max(run) OVER (PARTITION BY id) FROM g""")
+CURRENT_LISTINGS_UPSERT_SQL = S.with_history(f""", {_WEEK_PRICE},
+per AS (SELECT id, min(snapshot_date) AS fs, max(snapshot_date) AS ls, CAST(count(*) AS INTEGER) AS ws,
+          list(price ORDER BY snapshot_date DESC)[1] AS lp, list(site ORDER BY snapshot_date DESC)[1] AS lw FROM wp GROUP BY id)
+SELECT id, fs, ls, ws, ls = (SELECT max(snapshot_date) FROM h), lp, lw FROM per""")
+
+_LINKS = """links AS (SELECT DISTINCT replace(l, '&amp;', '&') AS link FROM (
+    SELECT unnest(regexp_extract_all(p.html, '<a itemprop="name" href="([^"]*)"', 1)) AS l
+    FROM listing_pages p JOIN crawl_runs r USING (run_id)
+    WHERE p.page_kind = 'index' AND p.http_status = 200 AND p.html IS NOT NULL
+      AND r.property_kind = 'apartment' AND r.run_date = {d})),
+lk AS (SELECT link, CASE WHEN len(regexp_extract_all(link, 'X[A-Z0-9]+')) = 1
+                         THEN regexp_extract(link, 'X[A-Z0-9]+') END AS link_id FROM links)"""
+_SHORT = f""", {_LINKS.format(d=_D)},
+c AS (SELECT id, compartments, floor, bathrooms, coalesce(usable_area, built_area) AS usable_area, construction_year,
+        total_price, CASE WHEN coalesce(usable_area, built_area) = 0 THEN NULL
+                          ELSE total_price / coalesce(usable_area, built_area) END AS price_per_sqm,
+        {_FLOOR_POS} AS floor_position, parking_spots FROM h WHERE snapshot_date = {_D}),
+s AS (SELECT DISTINCT c.id, compartments, floor, bathrooms, usable_area, construction_year, total_price,
+        price_per_sqm, lk.link AS website FROM c JOIN lk ON c.id = lk.link_id
+      WHERE {_CRITERIA} AND NOT ({' OR '.join(f"contains(lk.link, '{w}')" for w in presets.EXCLUDED_LOCALITIES)}))
+SELECT CAST(row_number() OVER (ORDER BY price_per_sqm, id, website) AS INTEGER) AS position, * FROM s"""
+SHORTLIST_APARTMENTS_SQL = S.with_history(_SHORT)
+TOP_TEN_APARTMENTS_SQL = S.with_history(f", sl AS (WITH {_SHORT.lstrip(', ')}) SELECT * FROM sl WHERE position <= 10")
+ATTACH_LIVE_LINKS_SQL = S.with_history(f""", {_LINKS.format(d="DATE '2020-09-29'")}
+SELECT DISTINCT l.id, l.snapshot_date, l.total_price, lk.link FROM
+  (SELECT DISTINCT id, snapshot_date, total_price FROM h WHERE snapshot_date = DATE '2020-09-29') l
+  LEFT JOIN lk ON l.id = lk.link_id""")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from casaflow.plans import cleaning, history
+from casaflow.plans import cleaning, history, market
 from tests.conftest import assert_same_rows, rows_of_duck, rows_of_spark
 
 CASES = [
@@ -43,6 +43,20 @@ CASES = [
     (cleaning.verify_total_price, cleaning.VERIFY_TOTAL_PRICE_SQL),
     (cleaning.listing_lookup, cleaning.LISTING_LOOKUP_SQL),
     (cleaning.duplicate_listing_groups, cleaning.DUPLICATE_LISTING_GROUPS_SQL),
+    (market.price_per_area_metrics, market.PRICE_PER_AREA_METRICS_SQL),
+    (market.criteria_filter, market.CRITERIA_FILTER_SQL),
+    (market.top_priced_listings, market.TOP_PRICED_LISTINGS_SQL),
+    (market.cheapest_per_locality, market.CHEAPEST_PER_LOCALITY_SQL),
+    (market.locality_price_stats, market.LOCALITY_PRICE_STATS_SQL),
+    (market.weekly_market_summary, market.WEEKLY_MARKET_SUMMARY_SQL),
+    (market.listing_lifetimes, market.LISTING_LIFETIMES_SQL),
+    (market.weekly_listing_churn, market.WEEKLY_LISTING_CHURN_SQL),
+    (market.price_change_events, market.PRICE_CHANGE_EVENTS_SQL),
+    (market.listing_price_history, market.LISTING_PRICE_HISTORY_SQL),
+    (market.current_listings_upsert, market.CURRENT_LISTINGS_UPSERT_SQL),
+    (market.shortlist_apartments, market.SHORTLIST_APARTMENTS_SQL),
+    (market.top_ten_apartments, market.TOP_TEN_APARTMENTS_SQL),
+    (market.attach_live_links, market.ATTACH_LIVE_LINKS_SQL),
 ]
 
 
