@@ -20,6 +20,7 @@ from casaflow.functions import (
 from casaflow.operators.joins import broadcast_if_small
 from casaflow.plans.history import apartment_history
 from casaflow.sources import pages as P
+from casaflow.sources import snapshots as S
 from casaflow.sources.tables import read_table, write_partitions
 
 FIELD_COLUMNS = ["page_id", "offer_ids", "titles", "price_attrs", "price_texts", "vat_notes", "items", "map_urls"]
@@ -373,3 +374,35 @@ def build_house_snapshot(spark: SparkSession, base_dir: str, run_date=None,
                          output_path: str | None = None) -> DataFrame:
     """The dated 28-column house snapshot of each crawl date (or of ``run_date``)."""
     return build_snapshot(spark, base_dir, "house", run_date, output_path)
+
+
+# --- reference SQL (DuckDB), used by the tests ---------------------------------
+# DuckDB has no HTML parser; the link query below reads the anchor markup with
+# a regular expression, which is enough for the site's generated index pages.
+
+_GOOD = "p.http_status = 200 AND p.html IS NOT NULL"
+
+LATEST_PAGE_FETCH_SQL = f"""
+SELECT url, run_date, page_id, run_id, page_kind, fetched_at, html FROM (
+  SELECT p.*, r.run_date, row_number() OVER (PARTITION BY p.url, r.run_date
+                                              ORDER BY p.fetched_at DESC, p.page_id DESC) AS rn
+  FROM listing_pages p JOIN crawl_runs r USING (run_id) WHERE {_GOOD}) WHERE rn = 1"""
+INDEX_PAGE_COVERAGE_SQL = f"""
+WITH plan AS (SELECT property_kind, run_date, max(max_pages) AS n, min(url_prefix) AS prefix
+              FROM crawl_runs GROUP BY ALL),
+expected AS (SELECT property_kind, run_date, CAST(i AS INTEGER) AS page_no, prefix || CAST(i AS VARCHAR) AS url
+             FROM plan, range(1, 1 + 1000000) t(i) WHERE i <= n),
+good AS (SELECT DISTINCT r.property_kind, r.run_date, p.url FROM listing_pages p JOIN crawl_runs r USING (run_id)
+         WHERE p.page_kind = 'index' AND {_GOOD})
+SELECT e.* FROM expected e ANTI JOIN good g USING (property_kind, run_date, url)"""
+IDS_FROM_URLS_SQL = f"""
+WITH h AS ({S.APARTMENT_HISTORY_SQL}),
+u AS (SELECT website AS url FROM h WHERE website IS NOT NULL
+      UNION SELECT url FROM listing_pages WHERE page_kind = 'detail')
+SELECT url, CAST(len(regexp_extract_all(url, 'X[A-Z0-9]+')) AS INTEGER) AS n,
+       CASE WHEN len(regexp_extract_all(url, 'X[A-Z0-9]+')) = 1 THEN regexp_extract(url, 'X[A-Z0-9]+') END FROM u"""
+EXTRACT_INDEX_LINKS_SQL = f"""
+SELECT DISTINCT run_date, property_kind, replace(l, '&amp;', '&') FROM (
+  SELECT r.run_date, r.property_kind,
+         unnest(regexp_extract_all(p.html, '<a itemprop="name" href="([^"]*)"', 1)) AS l
+  FROM listing_pages p JOIN crawl_runs r USING (run_id) WHERE p.page_kind = 'index' AND {_GOOD})"""

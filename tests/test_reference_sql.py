@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from casaflow.plans import cleaning, history, market
+from casaflow.plans import cleaning, crawl, history, market
 from tests.conftest import assert_same_rows, rows_of_duck, rows_of_spark
 
 CASES = [
@@ -57,6 +57,10 @@ CASES = [
     (market.shortlist_apartments, market.SHORTLIST_APARTMENTS_SQL),
     (market.top_ten_apartments, market.TOP_TEN_APARTMENTS_SQL),
     (market.attach_live_links, market.ATTACH_LIVE_LINKS_SQL),
+    (crawl.latest_page_fetch, crawl.LATEST_PAGE_FETCH_SQL),
+    (crawl.index_page_coverage, crawl.INDEX_PAGE_COVERAGE_SQL),
+    (crawl.ids_from_urls, crawl.IDS_FROM_URLS_SQL),
+    (crawl.extract_index_links, crawl.EXTRACT_INDEX_LINKS_SQL),
 ]
 
 
