@@ -14,14 +14,26 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INT_MIN, INT_MAX = -2147483648, 2147483647
 
 
+def number_or_null(trimmed: Column) -> Column:
+    """Already-trimmed text as a double when it is written as a plain number."""
+    return F.when(trimmed.rlike(NUMBER_PATTERN), trimmed.try_cast("double"))
+
+
+def finite_or_null(d: Column) -> Column:
+    """``d`` unless it is NaN or infinite."""
+    return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
+
+
+def whole_int_or_null(d: Column) -> Column:
+    """``d`` as an int when it is a whole number within INT range."""
+    return F.when(d.between(INT_MIN, INT_MAX), F.when(d == F.floor(d), d.cast("int")))
+
+
 def read_double(c: Column) -> Column:
     """The trimmed text as a finite double, else null."""
-    t = trim_edges(c)
-    d = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
-    return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
+    return finite_or_null(number_or_null(trim_edges(c)))
 
 
 def read_int(c: Column) -> Column:
     """The trimmed text as an int when it is a whole number in INT range."""
-    d = read_double(c)
-    return F.when(d.between(INT_MIN, INT_MAX), F.when(d == F.floor(d), d.cast("int")))
+    return whole_int_or_null(read_double(c))

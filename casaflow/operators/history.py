@@ -108,7 +108,11 @@ CURRENT_STATE_SCHEMA = (
 
 def week_state(h: DataFrame) -> DataFrame:
     """Current-state rows for the weeks in ``h`` (one row per id), before merging."""
-    weekly = weekly_listing_rows(h)
+    return state_from_weekly(weekly_listing_rows(h))
+
+
+def state_from_weekly(weekly: DataFrame) -> DataFrame:
+    """Current-state rows from one-row-per-(id, week) summaries."""
     return weekly.groupBy("id").agg(
         F.min("snapshot_date").alias("first_seen"),
         F.max("snapshot_date").alias("last_seen"),

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casaflow.functions import missing_to_null, parse_mixed_date, read_double, read_int
+from casaflow.functions import missing_to_null, parse_mixed_date, read_double, read_int, trim_edges
+from casaflow.functions.numbers import finite_or_null, number_or_null, whole_int_or_null
 
 APARTMENT_FILE_PATTERN = r"^apartments_[0-9]{4}[-_][0-9]{2}[-_][0-9]{2}\.csv$"
 HOUSE_FILE_PATTERN = r"^houses_[0-9]{4}[-_][0-9]{2}[-_][0-9]{2}\.csv$"
@@ -85,19 +86,32 @@ def aligned_text(raw: DataFrame, columns=APARTMENT_COLUMNS, aliases=APARTMENT_AL
 
 
 def _typed(raw: DataFrame, columns, aliases, keep_loaded_at: bool) -> DataFrame:
+    """Typed columns, built in three narrow projections.
+
+    Step one folds aliases and missing markers into one text column per
+    history column; step two reads numbers from the trimmed text; step three
+    applies the finite and whole-number rules. Each step references the
+    previous one's columns more than once, so Catalyst keeps the steps apart
+    and every generated expression stays small enough for whole-stage codegen.
+    """
+    extra = ["loaded_at"] if keep_loaded_at else []
+    numeric = [n for n, t in columns if t in ("int", "double")]
+    text = raw.select(
+        *[_raw_value(raw, n, aliases).alias(n) for n, t in columns if n not in ("snapshot_date", "source_file")],
+        "date_text", "source_file", *extra)
+    parsed = text.select(
+        *[number_or_null(trim_edges(F.col(n))).alias(n) if n in numeric else F.col(n)
+          for n, t in columns if n not in ("snapshot_date", "source_file")],
+        parse_mixed_date(F.col("date_text")).alias("snapshot_date"), "source_file", *extra)
     exprs = []
     for name, dtype in columns:
-        if name == "snapshot_date":
-            exprs.append(parse_mixed_date(F.col("date_text")).alias(name))
-        elif name == "source_file":
-            exprs.append(F.col("source_file"))
-        elif dtype == "string":
-            exprs.append(_raw_value(raw, name, aliases).alias(name))
+        if dtype == "int":
+            exprs.append(whole_int_or_null(finite_or_null(F.col(name))).alias(name))
+        elif dtype == "double":
+            exprs.append(finite_or_null(F.col(name)).alias(name))
         else:
-            exprs.append(typed_value(_raw_value(raw, name, aliases), dtype).alias(name))
-    if keep_loaded_at:
-        exprs.append(F.col("loaded_at"))
-    return raw.select(*exprs)
+            exprs.append(F.col(name))
+    return parsed.select(*exprs, *extra)
 
 
 def apartment_history(raw: DataFrame, keep_loaded_at: bool = False) -> DataFrame:
