@@ -12,6 +12,7 @@ from casaflow import presets
 from casaflow.functions import file_date_from_name, latest_weekday_on_or_before, missing_to_null, parse_mixed_date
 from casaflow.operators.joins import broadcast_if_small
 from casaflow.sources import snapshots as S
+from casaflow.sources import store
 from casaflow.sources.tables import read_table, write_partitions
 
 APARTMENT_RAW = "apartment_snapshot_rows"
@@ -19,13 +20,19 @@ HOUSE_RAW = "house_snapshot_rows"
 
 
 def apartment_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The typed apartment history H: every apartment snapshot row, typed."""
-    return S.apartment_history(read_table(spark, base_dir, APARTMENT_RAW))
+    """The typed apartment history H: every apartment snapshot row, typed.
+
+    Parsed once per raw table and kept in the history store (see
+    ``sources.store``); jobs read the stored, date-partitioned copy.
+    """
+    return store.stored(spark, f"{base_dir.rstrip('/')}/{APARTMENT_RAW}.parquet", "apartment_history",
+                        lambda s: S.apartment_history(read_table(s, base_dir, APARTMENT_RAW)))
 
 
 def house_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The typed house history: every house snapshot row, typed."""
-    return S.house_history(read_table(spark, base_dir, HOUSE_RAW))
+    """The typed house history: every house snapshot row, typed (stored like H)."""
+    return store.stored(spark, f"{base_dir.rstrip('/')}/{HOUSE_RAW}.parquet", "house_history",
+                        lambda s: S.house_history(read_table(s, base_dir, HOUSE_RAW)))
 
 
 def write_history(history: DataFrame, path: str) -> None:
