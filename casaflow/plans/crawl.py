@@ -21,6 +21,7 @@ from casaflow.operators.joins import broadcast_if_small
 from casaflow.plans.history import apartment_history
 from casaflow.sources import pages as P
 from casaflow.sources import snapshots as S
+from casaflow.sources import store
 from casaflow.sources.tables import read_table, write_partitions
 
 FIELD_COLUMNS = ["page_id", "offer_ids", "titles", "price_attrs", "price_texts", "vat_notes", "items", "map_urls"]
@@ -35,23 +36,46 @@ def latest_good_fetches(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.latest_fetch(P.good_pages(pages_with_runs(spark, base_dir)))
 
 
+PAGE_META = ["page_id", "run_id", "url", "page_kind", "fetched_at", "run_date", "property_kind"]
+
+
+def page_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every good fetch parsed once, with its run context.
+
+    The parse is the costly step of every page job, so its result is kept in
+    the store (see ``sources.store``), partitioned by run date; later page
+    jobs filter this table and read only the dates and columns they need.
+    """
+    base = base_dir.rstrip("/")
+
+    def build(s):
+        good = P.good_pages(pages_with_runs(s, base_dir))
+        return P.extract_fields(good.select(*PAGE_META, "html"), keep=PAGE_META)
+
+    return store.stored(spark, [f"{base}/listing_pages.parquet", f"{base}/crawl_runs.parquet"], "page_fields",
+                        build, partition_col="run_date")
+
+
+def latest_fields(fields: DataFrame) -> DataFrame:
+    """Parsed pages restricted to the latest good fetch per (url, run_date)."""
+    return P.latest_fetch(fields)
+
+
 def latest_page_fetch(spark: SparkSession, base_dir: str) -> DataFrame:
     """One good copy per (url, run_date): the latest fetch."""
     return latest_good_fetches(spark, base_dir).select("url", "run_date", "page_id", "run_id", "page_kind",
                                                        "fetched_at", "html")
 
 
-def index_links(pages: DataFrame) -> DataFrame:
-    """Distinct (run_date, property_kind, url) links of good index pages."""
-    index = P.good_pages(pages).where(F.col("page_kind") == "index")
-    parsed = P.extract_fields(index.select("page_id", "run_date", "property_kind", "html"),
-                              keep=["page_id", "run_date", "property_kind"])
-    return parsed.select("run_date", "property_kind", F.explode("links").alias("url")).distinct()
+def index_links(fields: DataFrame) -> DataFrame:
+    """Distinct (run_date, property_kind, url) links of parsed good index pages."""
+    index = fields.where(F.col("page_kind") == "index")
+    return index.select("run_date", "property_kind", F.explode("links").alias("url")).distinct()
 
 
 def extract_index_links(spark: SparkSession, base_dir: str) -> DataFrame:
     """The distinct detail links found on each crawl date's index pages."""
-    return index_links(pages_with_runs(spark, base_dir))
+    return index_links(page_fields(spark, base_dir))
 
 
 def index_page_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -68,15 +92,14 @@ def index_page_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
         "property_kind", "run_date", F.col("page_no").cast("int"), "url")
 
 
-def detail_fields(pages: DataFrame, keep=("page_id",)) -> DataFrame:
-    detail = P.good_pages(pages).where(F.col("page_kind") == "detail")
-    return P.extract_fields(detail.select(*keep, "html"), keep=list(keep))
+def detail_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parsed good detail pages."""
+    return page_fields(spark, base_dir).where(F.col("page_kind") == "detail")
 
 
 def extract_listing_fields(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each good detail page parsed once into raw field lists."""
-    pages = read_table(spark, base_dir, "listing_pages")
-    return detail_fields(pages).select(*FIELD_COLUMNS)
+    return detail_fields(spark, base_dir).select(*FIELD_COLUMNS)
 
 
 def label_map(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -104,8 +127,9 @@ def attribute_pairs(fields: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _pairs(spark: SparkSession, base_dir: str, latest_only: bool = False) -> DataFrame:
-    pages = latest_good_fetches(spark, base_dir) if latest_only else pages_with_runs(spark, base_dir)
-    fields = detail_fields(pages, keep=("page_id", "run_date", "property_kind", "url"))
+    fields = page_fields(spark, base_dir)
+    fields = latest_fields(fields) if latest_only else fields
+    fields = fields.where(F.col("page_kind") == "detail")
     return attribute_pairs(fields, label_map(spark, base_dir))
 
 
@@ -196,7 +220,7 @@ def geo_from_frames(map_urls: Column) -> dict:
 
 def parse_geo_frames(spark: SparkSession, base_dir: str) -> DataFrame:
     """Offer ID and coordinates read from each detail page's map frames."""
-    fields = detail_fields(read_table(spark, base_dir, "listing_pages")).where(F.size("map_urls") > 0)
+    fields = detail_fields(spark, base_dir).where(F.size("map_urls") > 0)
     g = geo_from_frames(F.col("map_urls"))
     return fields.select("page_id", F.size("map_urls").cast("int").alias("n_frames"), g["frame_id"].alias("frame_id"),
                          g["latitude"].alias("latitude"), g["longitude"].alias("longitude"))
@@ -204,15 +228,14 @@ def parse_geo_frames(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def parse_house_prices(spark: SparkSession, base_dir: str) -> DataFrame:
     """House asking prices read from the price text by the site's scaling rule."""
-    pages = pages_with_runs(spark, base_dir).where(F.col("property_kind") == "house")
-    fields = detail_fields(pages)
+    fields = detail_fields(spark, base_dir).where(F.col("property_kind") == "house")
     text = F.get(F.col("price_texts"), 0)
     return fields.select("page_id", text.alias("price_text"), scaled_usd_price(text).alias("price"))
 
 
 def vat_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each good detail page flagged TVA or Fara TVA from its VAT notes."""
-    fields = detail_fields(read_table(spark, base_dir, "listing_pages"))
+    fields = detail_fields(spark, base_dir)
     return fields.select("page_id", F.size("vat_notes").cast("int").alias("n_notes"),
                          vat_flag(F.col("vat_notes")).alias("vat"))
 
@@ -222,8 +245,7 @@ def quarantine_bad_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     pages = pages_with_runs(spark, base_dir).where(F.col("page_kind") == "detail")
     good = (F.col("http_status") == 200) & F.col("html").isNotNull()
     failed = pages.where(~good).select("page_id", "run_id", "url", F.lit("failed_fetch").alias("reason"))
-    fields = P.extract_fields(pages.where(good).select("page_id", "run_id", "url", "property_kind", "html"),
-                              keep=["page_id", "run_id", "url", "property_kind"])
+    fields = detail_fields(spark, base_dir)
     has_id = F.exists("offer_ids", lambda x: trim_edges(x) != "")
     apt_price = F.exists("price_attrs", lambda x: read_double(x).isNotNull())
     house_price = F.exists("price_texts", lambda x: x.rlike("USD[0-9]"))
@@ -284,25 +306,23 @@ def _converter(kind: str):
     return lambda m: _convert(m["value"], kind)
 
 
-def snapshot_pages(pages: DataFrame, property_kind: str, run_date=None) -> DataFrame:
-    """Latest good detail fetches of one kind that an index page of the same date links to."""
-    pages = pages.where(F.col("property_kind") == property_kind)
+def snapshot_pages(fields: DataFrame, property_kind: str, run_date=None) -> DataFrame:
+    """Latest parsed detail fetches of one kind that an index page of the same date links to."""
+    fields = fields.where(F.col("property_kind") == property_kind)
     if run_date is not None:
-        pages = pages.where(F.col("run_date") == F.lit(run_date))
-    latest = P.latest_fetch(P.good_pages(pages))
-    links = index_links(pages).select("run_date", "url")
+        fields = fields.where(F.col("run_date") == F.lit(run_date))
+    latest = latest_fields(fields)
+    links = index_links(fields).select("run_date", "url")
     return latest.where(F.col("page_kind") == "detail").join(links, ["run_date", "url"], "left_semi")
 
 
-def snapshot_rows(pages: DataFrame, labels: DataFrame, property_kind: str) -> tuple[DataFrame, DataFrame]:
-    """The dated snapshot of one kind, and a report of ids whose pages disagree.
+def snapshot_rows(fields: DataFrame, labels: DataFrame, property_kind: str) -> tuple[DataFrame, DataFrame]:
+    """The dated snapshot of one kind from parsed pages, and a report of ids whose pages disagree.
 
     Page-level values are computed first; then one aggregate per
     (id, snapshot_date) takes each column's smallest non-null value.
     """
     spec = APARTMENT_SPEC if property_kind == "apartment" else HOUSE_SPEC
-    fields = P.extract_fields(pages.select("page_id", "run_date", "url", "property_kind", "html"),
-                              keep=["page_id", "run_date", "url", "property_kind"])
     fields = fields.where(F.col("offer_id").isNotNull() & (F.col("offer_id") != ""))
     kind_labels = labels.where(F.col("property_kind") == property_kind).select("label", "column_name")
     label_array = kind_labels.collect()
@@ -346,7 +366,7 @@ def snapshot_rows(pages: DataFrame, labels: DataFrame, property_kind: str) -> tu
 
 def build_snapshot(spark: SparkSession, base_dir: str, property_kind: str, run_date=None,
                    output_path: str | None = None) -> DataFrame:
-    pages = snapshot_pages(pages_with_runs(spark, base_dir), property_kind, run_date)
+    pages = snapshot_pages(page_fields(spark, base_dir), property_kind, run_date)
     rows, _ = snapshot_rows(pages, label_map(spark, base_dir), property_kind)
     if output_path:
         write_partitions(rows, output_path)
@@ -366,7 +386,7 @@ def build_apartment_snapshot(spark: SparkSession, base_dir: str, run_date=None,
 
 def apartment_snapshot_conflicts(spark: SparkSession, base_dir: str, run_date=None) -> DataFrame:
     """Ids seen on several pages of one date with conflicting attribute values."""
-    pages = snapshot_pages(pages_with_runs(spark, base_dir), "apartment", run_date)
+    pages = snapshot_pages(page_fields(spark, base_dir), "apartment", run_date)
     return snapshot_rows(pages, label_map(spark, base_dir), "apartment")[1]
 
 

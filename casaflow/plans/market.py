@@ -12,7 +12,7 @@ from casaflow.functions import first_number, id_from_url, latest_weekday_on_or_b
 from casaflow.operators import history as HI
 from casaflow.operators.clean import exclude_localities
 from casaflow.operators.rank import number_rows, top_n_with_ties
-from casaflow.plans.crawl import index_links, pages_with_runs
+from casaflow.plans.crawl import index_links, page_fields
 from casaflow.plans.history import apartment_history
 from casaflow.sources import snapshots as S
 
@@ -58,9 +58,9 @@ def criteria_filter(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def live_links(spark: SparkSession, base_dir: str, day) -> DataFrame:
     """Links on the apartment index pages of ``day``, with the offer ID of each."""
-    pages = pages_with_runs(spark, base_dir).where(
+    fields = page_fields(spark, base_dir).where(
         (F.col("property_kind") == "apartment") & (F.col("run_date") == F.lit(day)))
-    return index_links(pages).select(F.col("url").alias("link"), id_from_url(F.col("url")).alias("link_id"))
+    return index_links(fields).select(F.col("url").alias("link"), id_from_url(F.col("url")).alias("link_id"))
 
 
 SHORTLIST_COLUMNS = ["id", "compartments", "floor", "bathrooms", "usable_area", "construction_year", "total_price",

@@ -36,10 +36,15 @@ def _fingerprint(spark: SparkSession, path: str) -> str:
     return hashlib.sha1(key.encode()).hexdigest()[:16]
 
 
-def stored(spark: SparkSession, source_path: str, name: str, build, partition_col: str = "snapshot_date",
+def stored(spark: SparkSession, source_path, name: str, build, partition_col: str = "snapshot_date",
            columns: list[str] | None = None) -> DataFrame:
-    """Read the stored result of ``build(spark)`` for ``source_path``, writing it first if absent."""
-    target = f"{work_dir(spark)}/store/{name}-{_fingerprint(spark, source_path)}"
+    """Read the stored result of ``build(spark)`` for ``source_path``, writing it first if absent.
+
+    ``source_path`` may be one path or a list of the paths the result is built from.
+    """
+    sources = [source_path] if isinstance(source_path, str) else list(source_path)
+    key = hashlib.sha1("|".join(_fingerprint(spark, p) for p in sources).encode()).hexdigest()[:16]
+    target = f"{work_dir(spark)}/store/{name}-{key}"
     jvm, p, fs = _fs(spark, target)
     if target not in _READY and not fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
         df = build(spark)
