@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from casaflow import presets
 from casaflow.functions import (
-    first_digit, first_number, id_from_url, id_match_count, read_double, scaled_usd_price, trim_edges,
-    total_with_vat, vat_flag,
+    first_digit, first_number, id_from_url, id_match_count, read_double, scaled_usd_price, trim_edges, vat_flag,
 )
 from casaflow.operators.joins import broadcast_if_small
 from casaflow.plans.history import apartment_history
@@ -312,7 +311,7 @@ def snapshot_pages(fields: DataFrame, property_kind: str, run_date=None) -> Data
     if run_date is not None:
         fields = fields.where(F.col("run_date") == F.lit(run_date))
     latest = latest_fields(fields)
-    links = index_links(fields).select("run_date", "url")
+    links = index_links(latest).select("run_date", "url")
     return latest.where(F.col("page_kind") == "detail").join(links, ["run_date", "url"], "left_semi")
 
 
@@ -338,7 +337,10 @@ def snapshot_rows(fields: DataFrame, labels: DataFrame, property_kind: str) -> t
         price = F.array_min(F.transform("price_attrs", lambda x: read_double(x)))
     else:
         price = scaled_usd_price(F.get(F.col("price_texts"), 0))
-    geo = geo_from_frames(F.col("map_urls"))
+    frames = F.array_join(F.col("map_urls"), " ")
+    coord = r"/{}/([+-]?[0-9]+\.[0-9]+)"
+    geo = {name: F.nullif(F.regexp_extract(frames, coord.format(seg), 1), F.lit("")).try_cast("double")
+           for name, seg in (("latitude", "lat"), ("longitude", "lon"))}
     page = fields.select(
         F.col("offer_id").alias("id"), F.col("run_date").alias("snapshot_date"),
         F.when(trim_edges(F.get(F.col("titles"), 0)) != "", trim_edges(F.get(F.col("titles"), 0))).alias("title"),
@@ -347,7 +349,7 @@ def snapshot_rows(fields: DataFrame, labels: DataFrame, property_kind: str) -> t
         geo["latitude"].alias("latitude"), geo["longitude"].alias("longitude"),
         *[F.array_sort(F.array_distinct(F.transform(_mapped_to(mapped, c), lambda m: trim_edges(m["value"]))))
           .alias(f"_v_{c}") for c in spec],
-    ).withColumn("total_price", total_with_vat(F.col("price"), F.col("vat")))
+    ).withColumn("total_price", F.when(F.col("vat") == "TVA", F.col("price") * 1.19).otherwise(F.col("price")))
     value_cols = ["title", *spec, "price", "vat", "website", "total_price", "latitude", "longitude"]
     grouped = page.groupBy("id", "snapshot_date").agg(
         *[F.min(c).alias(c) for c in value_cols],
