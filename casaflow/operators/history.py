@@ -164,3 +164,38 @@ def current_view(state: DataFrame) -> DataFrame:
 def current_listings(h: DataFrame) -> DataFrame:
     """One current-state row per listing over the whole history."""
     return current_view(week_state(h))
+
+
+# --- price periods, merged week by week ---------------------------------------
+
+PERIOD_SCHEMA = "id string, valid_from date, valid_to date, total_price double, is_current boolean"
+
+
+def merge_price_week(periods: DataFrame, week: DataFrame) -> DataFrame:
+    """Merge one new week's prices into stored validity periods.
+
+    ``week`` holds the rows of one snapshot date later than every stored
+    date. A listing whose week price equals its current period's price
+    (null equal to null) extends that period; a changed price closes it and
+    opens a new one; a new listing opens its first period; absent listings
+    keep their periods. Only current periods take part in the join, so the
+    work per week is bounded by the live listings. The result is
+    hash-partitioned by id, which is what next week's join needs, so the
+    partition count stays fixed however many weeks are merged.
+    """
+    prices = weekly_listing_rows(week).select("id", F.col("snapshot_date").alias("d"),
+                                              F.col("week_price").alias("p"))
+    current = periods.where("is_current")
+    closed = periods.where("NOT is_current")
+    j = current.join(prices, "id", "full")
+    same = F.col("valid_from").isNotNull() & F.col("d").isNotNull() & F.col("total_price").eqNullSafe(F.col("p"))
+    extended = j.where(same).select("id", "valid_from", F.col("d").alias("valid_to"), "total_price",
+                                    F.lit(True).alias("is_current"))
+    untouched = j.where(F.col("d").isNull()).select("id", "valid_from", "valid_to", "total_price", "is_current")
+    changed = j.where(F.col("valid_from").isNotNull() & F.col("d").isNotNull() & ~same)
+    now_closed = changed.select("id", "valid_from", "valid_to", "total_price", F.lit(False).alias("is_current"))
+    opened = j.where(F.col("d").isNotNull() & ~same).select(
+        "id", F.col("d").alias("valid_from"), F.col("d").alias("valid_to"), F.col("p").alias("total_price"),
+        F.lit(True).alias("is_current"))
+    merged = closed.unionByName(extended).unionByName(untouched).unionByName(now_closed).unionByName(opened)
+    return merged.repartition("id")

@@ -119,6 +119,12 @@ def clean_typed_listings(spark: SparkSession, base_dir: str, output_path: str |
     return out
 
 
+def typed_cleaning_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row count and column types of the typed cleaning's result, one row per column."""
+    return ST.table_profile(typed_clean(apartment_history(spark, base_dir))).select(
+        "column_name", "position", "data_type", "n_rows")
+
+
 def bounded_clean(h: DataFrame) -> DataFrame:
     return C.filter_bounds_keep_null(h.drop("website"))
 

@@ -181,3 +181,18 @@ def test_location_imputation_on_hidden_coordinates(spark, base_dir):
     city = known.agg(F.median("latitude").alias("c")).first()[0]
     base = known.select(F.avg(F.abs(F.col("latitude") - F.lit(city)))).first()[0]
     assert j.e is not None and j.e <= base
+
+
+def test_price_periods_merged_weekly_equal_batch(spark, base_dir):
+    from casaflow.plans.history import apartment_history
+    h = apartment_history(spark, base_dir)
+    periods = spark.createDataFrame([], HI.PERIOD_SCHEMA)
+    for d in sorted(r[0] for r in h.select("snapshot_date").distinct().collect() if r[0] is not None):
+        periods = HI.merge_price_week(periods, h.where(F.col("snapshot_date") == d)).checkpoint()
+    assert {tuple(r) for r in periods.collect()} == {tuple(r) for r in HI.price_periods(h).collect()}
+
+
+def test_typed_cleaning_profile(spark, base_dir):
+    prof = {r.column_name: r for r in cleaning.typed_cleaning_profile(spark, base_dir).collect()}
+    assert prof["height"].data_type == "int" and prof["compartments_rank"].data_type == "int"
+    assert len({r.n_rows for r in prof.values()}) == 1
