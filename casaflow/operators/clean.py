@@ -149,9 +149,10 @@ def fill_constants(df: DataFrame, fills=presets.CONSTANT_FILLS) -> DataFrame:
 
 
 def global_medians(df: DataFrame, columns) -> dict:
-    """Exact medians of ``columns`` over all rows, as one aggregate row."""
-    row = df.agg(*[F.median(c).alias(c) for c in columns]).first()
-    return {c: row[c] for c in columns}
+    """Exact medians of ``columns`` over all rows (bounded or distributed, see ``quantiles``)."""
+    from casaflow.operators.quantiles import column_quantiles
+
+    return {c: q[0] for c, q in column_quantiles(df, columns, [0.5]).items()}
 
 
 def fill_medians(df: DataFrame, columns=presets.MEDIAN_FILLS, medians: dict | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from casaflow.operators.joins import join_null_safe
 from casaflow.session import work_dir
 
 
@@ -31,7 +32,7 @@ def number_rows(df: DataFrame, order: list[Column], group: list[str] | None = No
     w = Window.partitionBy(*group).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1) if group else \
         Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
-    joined = tagged.join(F.broadcast(offsets), ["_task", *group])
+    joined = join_null_safe(tagged, F.broadcast(offsets), ["_task", *group])
     pos = (F.col("_mid") - F.col("_first") + F.col("_offset") + 1).cast("int")
     return joined.withColumn(name, pos).drop("_mid", "_task", "_first", "_offset")
 

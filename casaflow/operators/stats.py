@@ -82,29 +82,27 @@ def iterative_zscore_filter(df: DataFrame, columns, bound: float = 3.0, max_pass
 
 
 def numeric_summary(df: DataFrame, columns=None) -> DataFrame:
-    """Per numeric column: min, quartiles (linear interpolation), median, mean, max, nulls."""
+    """Per numeric column: min, quartiles (linear interpolation), median, mean, max, nulls.
+
+    Min, mean, max and null counts come from one aggregate; the quartiles
+    from ``quantiles.column_quantiles``, which stays distributed for columns
+    with very many distinct values.
+    """
+    from casaflow.operators.quantiles import column_quantiles
+
     columns = columns or numeric_columns(df)
     aggs = []
     for c in columns:
         x = F.col(c).cast("double")
-        aggs += [
-            F.min(x).alias(f"{c}__min"),
-            F.percentile(x, [0.25, 0.5, 0.75]).alias(f"{c}__q"),
-            F.avg(x).alias(f"{c}__mean"),
-            F.max(x).alias(f"{c}__max"),
-            F.count_if(F.col(c).isNull()).alias(f"{c}__na"),
-        ]
-    wide = df.agg(*aggs)
-    rows = F.array(*[
-        F.struct(
-            F.lit(c).alias("column_name"), F.col(f"{c}__min").alias("min"),
-            F.get(F.col(f"{c}__q"), 0).alias("q1"), F.get(F.col(f"{c}__q"), 1).alias("median"),
-            F.col(f"{c}__mean").alias("mean"), F.get(F.col(f"{c}__q"), 2).alias("q3"),
-            F.col(f"{c}__max").alias("max"), F.col(f"{c}__na").alias("n_missing"),
-        )
-        for c in columns
-    ])
-    return wide.select(F.inline(rows))
+        aggs += [F.min(x).alias(f"{c}__min"), F.avg(x).alias(f"{c}__mean"), F.max(x).alias(f"{c}__max"),
+                 F.count_if(F.col(c).isNull()).alias(f"{c}__na")]
+    row = df.agg(*aggs).first()
+    quarts = column_quantiles(df, columns, [0.25, 0.5, 0.75])
+    data = [(c, row[f"{c}__min"], quarts[c][0], quarts[c][1], row[f"{c}__mean"], quarts[c][2], row[f"{c}__max"],
+             row[f"{c}__na"]) for c in columns]
+    return df.sparkSession.createDataFrame(
+        data, "column_name string, min double, q1 double, median double, mean double, q3 double, max double, "
+              "n_missing bigint")
 
 
 def missing_value_counts(df: DataFrame, columns=None) -> DataFrame:

@@ -11,6 +11,8 @@ from casaflow import presets
 from casaflow.functions import first_number, id_from_url, latest_weekday_on_or_before
 from casaflow.operators import history as HI
 from casaflow.operators.clean import exclude_localities
+from casaflow.operators.joins import join_null_safe
+from casaflow.operators.quantiles import grouped_quantiles
 from casaflow.operators.rank import number_rows, top_n_with_ties
 from casaflow.plans.crawl import index_links, page_fields
 from casaflow.plans.history import apartment_history
@@ -127,9 +129,10 @@ def with_locality(h: DataFrame) -> DataFrame:
 def locality_price_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact median price per m² and counts per (snapshot_date, locality)."""
     rows = with_locality(apartment_history(spark, base_dir)).where(F.col("locality").isNotNull())
-    return rows.groupBy("snapshot_date", "locality").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("id").alias("n_ids"),
-        F.median("price_per_sqm").alias("median_price_per_sqm"))
+    keys = ["snapshot_date", "locality"]
+    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("id").alias("n_ids"))
+    medians = grouped_quantiles(rows, "price_per_sqm", [0.5], keys).withColumnRenamed("q_0", "median_price_per_sqm")
+    return join_null_safe(counts, medians, keys).select(*keys, "n_rows", "n_ids", "median_price_per_sqm")
 
 
 def cheapest_per_locality(spark: SparkSession, base_dir: str, n: int = 3,
@@ -146,9 +149,13 @@ def cheapest_per_locality(spark: SparkSession, base_dir: str, n: int = 3,
 def weekly_market_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per week: rows, distinct listings, exact median price per m², mean total price."""
     rows = with_area_metrics(apartment_history(spark, base_dir)).where(F.col("snapshot_date").isNotNull())
-    return rows.groupBy("snapshot_date").agg(
+    counts = rows.groupBy("snapshot_date").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("id").alias("n_ids"),
-        F.median("price_per_sqm").alias("median_price_per_sqm"), F.avg("total_price").alias("mean_total_price"))
+        F.avg("total_price").alias("mean_total_price"))
+    medians = grouped_quantiles(rows, "price_per_sqm", [0.5], ["snapshot_date"]) \
+        .withColumnRenamed("q_0", "median_price_per_sqm")
+    return counts.join(medians, "snapshot_date").select("snapshot_date", "n_rows", "n_ids", "median_price_per_sqm",
+                                                        "mean_total_price")
 
 
 def approx_price_quantiles(spark: SparkSession, base_dir: str, quantiles=QUANTILES,

@@ -196,3 +196,29 @@ def test_typed_cleaning_profile(spark, base_dir):
     prof = {r.column_name: r for r in cleaning.typed_cleaning_profile(spark, base_dir).collect()}
     assert prof["height"].data_type == "int" and prof["compartments_rank"].data_type == "int"
     assert len({r.n_rows for r in prof.values()}) == 1
+
+
+@pytest.mark.parametrize("max_distinct", [0, 10_000_000])
+def test_grouped_quantiles_both_paths(spark, max_distinct):
+    from casaflow.operators.quantiles import global_quantiles, grouped_quantiles
+    rng = random.Random(11)
+    rows = [(rng.choice(["a", "b", None]), rng.choice([None, float(rng.randint(0, 50))])) for _ in range(400)]
+    rows += [("c", None)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    probs = [0.25, 0.5, 0.75]
+
+    def q(xs, p):
+        xs = sorted(xs)
+        if not xs:
+            return None
+        h = 1 + (len(xs) - 1) * p
+        lo, hi = math.floor(h), math.ceil(h)
+        return xs[lo - 1] + (h - lo) * (xs[hi - 1] - xs[lo - 1])
+
+    got = {r.g: (r.q_0, r.q_1, r.q_2) for r in grouped_quantiles(df, "x", probs, ["g"], max_distinct).collect()}
+    for g in ("a", "b", None, "c"):
+        xs = [x for gg, x in rows if gg == g and x is not None]
+        want = tuple(q(xs, p) for p in probs)
+        assert all((a is None and b is None) or abs(a - b) < 1e-9 for a, b in zip(got[g], want)), (g, got[g], want)
+    allx = [x for _, x in rows if x is not None]
+    assert [round(v, 9) for v in global_quantiles(df, "x", probs, max_distinct)] == [round(q(allx, p), 9) for p in probs]
