@@ -306,3 +306,24 @@ ATTACH_LIVE_LINKS_SQL = S.with_history(f""", {_LINKS.format(d="DATE '2020-09-29'
 SELECT DISTINCT l.id, l.snapshot_date, l.total_price, lk.link FROM
   (SELECT DISTINCT id, snapshot_date, total_price FROM h WHERE snapshot_date = DATE '2020-09-29') l
   LEFT JOIN lk ON l.id = lk.link_id""")
+
+
+def house_market_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per week of the house history: rows, distinct listings, median price per m² of usable area, mean price."""
+    from casaflow.plans.history import house_history
+
+    rows = house_history(spark, base_dir).where(F.col("snapshot_date").isNotNull()).withColumn(
+        "price_per_sqm", F.try_divide(F.col("total_price"), F.col("usable_area")))
+    counts = rows.groupBy("snapshot_date").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("id").alias("n_ids"),
+        F.avg("total_price").alias("mean_total_price"))
+    medians = grouped_quantiles(rows, "price_per_sqm", [0.5], ["snapshot_date"]) \
+        .withColumnRenamed("q_0", "median_price_per_sqm")
+    return counts.join(medians, "snapshot_date").select("snapshot_date", "n_rows", "n_ids", "median_price_per_sqm",
+                                                        "mean_total_price")
+
+
+HOUSE_MARKET_SUMMARY_SQL = S.with_history("""
+SELECT snapshot_date, count(*), count(DISTINCT id),
+       median(CASE WHEN usable_area = 0 THEN NULL ELSE total_price / usable_area END), avg(total_price)
+FROM hh WHERE snapshot_date IS NOT NULL GROUP BY ALL""")

@@ -52,6 +52,7 @@ def test_rendered_page_fields(spark):
 
 
 def test_malformed_pages_never_fail(spark):
+    # Deliberately broken markup, made up for the test.
     htmls = [
         detail_page("X1", main="<li>Etaj:<span>Etaj 3 / 10</span><li>Nr. camere:<span>3</span>"),  # unclosed li
         detail_page("X2", vat='<span class="tva">TVA inclus</span><span class="tva">fara TVA</span>'),
@@ -122,14 +123,19 @@ def test_snapshot_from_rendered_pages(spark, crawl_dir):
 
 
 def test_snapshot_write_replaces_only_its_date(spark, crawl_dir):
+    from casaflow.sources.tables import write_partitions
+
     out = tempfile.mkdtemp(prefix="casaflow-snap-")
-    other = spark.createDataFrame([("X9", dt.date(2020, 9, 15))], "id string, snapshot_date date")
+    first = crawl.build_apartment_snapshot(spark, crawl_dir)
+    older = first.limit(1).withColumn("snapshot_date", F.lit(dt.date(2020, 9, 15)))
+    write_partitions(older, out)
     crawl.build_apartment_snapshot(spark, crawl_dir, output_path=out)
-    first = spark.read.parquet(out).count()
     crawl.build_apartment_snapshot(spark, crawl_dir, output_path=out)
-    assert spark.read.parquet(out).count() == first
-    assert [f for f in sorted(os.listdir(out)) if not f.startswith(("_", "."))] == ["snapshot_date=2020-09-22"]
-    assert other.count() == 1
+    stored = spark.read.parquet(out)
+    assert stored.where(F.col("snapshot_date") == dt.date(2020, 9, 22)).count() == first.count()
+    assert stored.where(F.col("snapshot_date") == dt.date(2020, 9, 15)).count() == 1
+    assert [f for f in sorted(os.listdir(out)) if not f.startswith(("_", "."))] == [
+        "snapshot_date=2020-09-15", "snapshot_date=2020-09-22"]
 
 
 # --- page jobs versus plain Python over the stored pages ------------------------
