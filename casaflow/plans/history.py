@@ -25,8 +25,13 @@ def apartment_history(spark: SparkSession, base_dir: str) -> DataFrame:
     Parsed once per raw table and kept in the history store (see
     ``sources.store``); jobs read the stored, date-partitioned copy.
     """
+    return checked_history(spark, base_dir).select(*[c for c, _ in S.APARTMENT_COLUMNS])
+
+
+def checked_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """H with ``loaded_at`` and the quarantine columns, from the one parsing pass kept in the store."""
     return store.stored(spark, f"{base_dir.rstrip('/')}/{APARTMENT_RAW}.parquet", "apartment_history",
-                        lambda s: S.apartment_history(read_table(s, base_dir, APARTMENT_RAW)))
+                        lambda s: S.apartment_history(read_table(s, base_dir, APARTMENT_RAW), with_quality=True))
 
 
 def house_history(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -63,8 +68,13 @@ def snapshot_file_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quarantine_snapshot_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Apartment rows with a present value that cannot be read as its type."""
-    return S.unreadable_values(read_table(spark, base_dir, APARTMENT_RAW))
+    """Apartment rows with a present value that cannot be read as its type.
+
+    The check runs in the same pass that parses the history, so quarantined
+    rows cost nothing extra to find.
+    """
+    return checked_history(spark, base_dir).where(F.col("bad_column").isNotNull()).select(
+        "source_file", "id", "loaded_at", "bad_column", "bad_value")
 
 
 def parse_snapshot_dates(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -85,7 +85,7 @@ def aligned_text(raw: DataFrame, columns=APARTMENT_COLUMNS, aliases=APARTMENT_AL
     return raw.select(*exprs, *[c for c in ("loaded_at",) if c in raw.columns])
 
 
-def _typed(raw: DataFrame, columns, aliases, keep_loaded_at: bool) -> DataFrame:
+def _typed(raw: DataFrame, columns, aliases, keep_loaded_at: bool, with_quality: bool = False) -> DataFrame:
     """Typed columns, built in three narrow projections.
 
     Step one folds aliases and missing markers into one text column per
@@ -93,16 +93,19 @@ def _typed(raw: DataFrame, columns, aliases, keep_loaded_at: bool) -> DataFrame:
     applies the finite and whole-number rules. Each step references the
     previous one's columns more than once, so Catalyst keeps the steps apart
     and every generated expression stays small enough for whole-stage codegen.
+
+    With ``with_quality`` the same pass adds ``bad_column`` and ``bad_value``:
+    the first value (date text first, then numeric columns in order) that is
+    present but unreadable, and its raw text.
     """
-    extra = ["loaded_at"] if keep_loaded_at else []
+    extra = ["loaded_at"] if keep_loaded_at or with_quality else []
     numeric = [n for n, t in columns if t in ("int", "double")]
-    text = raw.select(
-        *[_raw_value(raw, n, aliases).alias(n) for n, t in columns if n not in ("snapshot_date", "source_file")],
-        "date_text", "source_file", *extra)
+    texts = [n for n, t in columns if n not in ("snapshot_date", "source_file")]
+    text = raw.select(*[_raw_value(raw, n, aliases).alias(n) for n in texts], "date_text", "source_file", *extra)
+    carry = [F.col(n).alias(f"_t_{n}") for n in numeric] + [F.col("date_text")] if with_quality else []
     parsed = text.select(
-        *[number_or_null(trim_edges(F.col(n))).alias(n) if n in numeric else F.col(n)
-          for n, t in columns if n not in ("snapshot_date", "source_file")],
-        parse_mixed_date(F.col("date_text")).alias("snapshot_date"), "source_file", *extra)
+        *[number_or_null(trim_edges(F.col(n))).alias(n) if n in numeric else F.col(n) for n in texts],
+        parse_mixed_date(F.col("date_text")).alias("snapshot_date"), "source_file", *extra, *carry)
     exprs = []
     for name, dtype in columns:
         if dtype == "int":
@@ -111,17 +114,29 @@ def _typed(raw: DataFrame, columns, aliases, keep_loaded_at: bool) -> DataFrame:
             exprs.append(finite_or_null(F.col(name)).alias(name))
         else:
             exprs.append(F.col(name))
-    return parsed.select(*exprs, *extra)
-
-
-def apartment_history(raw: DataFrame, keep_loaded_at: bool = False) -> DataFrame:
+    typed = parsed.select(*exprs, *extra, *([f"_t_{n}" for n in numeric] + ["date_text"] if with_quality else []))
+    if not with_quality:
+        return typed
+    checks = [F.struct(F.lit("date_text").alias("column"), F.col("date_text").alias("value"),
+                       F.col("snapshot_date").isNull().alias("bad"))]
+    checks += [F.struct(F.lit(n).alias("column"), F.col(f"_t_{n}").alias("value"),
+                        (F.col(f"_t_{n}").isNotNull() & F.col(n).isNull()).alias("bad")) for n in numeric]
+    first_bad = F.get(F.filter(F.array(*checks), lambda x: x["bad"]), 0)
+    flagged = typed.withColumn("_bad", first_bad)
+    return flagged.select(*[n for n, _ in columns], *extra, F.col("_bad.column").alias("bad_column"),
+                          F.col("_bad.value").alias("bad_value"))
+
+
+def apartment_history(raw: DataFrame, keep_loaded_at: bool = False, with_quality: bool = False) -> DataFrame:
     """The typed apartment history H from raw apartment snapshot rows.
 
     Rows of files that are not apartment snapshots are skipped. Every other
-    input row gives exactly one output row; repeated rows stay.
+    input row gives exactly one output row; repeated rows stay. With
+    ``with_quality`` the rows also carry ``loaded_at``, ``bad_column`` and
+    ``bad_value`` (see ``_typed``).
     """
     rows = raw.where(F.col("source_file").rlike(APARTMENT_FILE_PATTERN))
-    return _typed(rows, APARTMENT_COLUMNS, APARTMENT_ALIASES, keep_loaded_at)
+    return _typed(rows, APARTMENT_COLUMNS, APARTMENT_ALIASES, keep_loaded_at, with_quality)
 
 
 def house_history(raw: DataFrame, keep_loaded_at: bool = False) -> DataFrame:
@@ -130,28 +145,6 @@ def house_history(raw: DataFrame, keep_loaded_at: bool = False) -> DataFrame:
     return _typed(rows, HOUSE_COLUMNS, {}, keep_loaded_at)
 
 
-def unreadable_values(raw: DataFrame) -> DataFrame:
-    """Apartment rows holding a value that is present but cannot be read.
-
-    The first bad column is reported, checking the date text first and then
-    the numeric columns in snapshot order; one output row per bad input row.
-    """
-    rows = raw.where(F.col("source_file").rlike(APARTMENT_FILE_PATTERN))
-    checks = [("date_text", F.col("date_text"), parse_mixed_date(F.col("date_text")).isNull())]
-    for name in APARTMENT_NUMERIC:
-        dtype = dict(APARTMENT_COLUMNS)[name]
-        text = _raw_value(rows, name, APARTMENT_ALIASES)
-        checks.append((name, text, text.isNotNull() & typed_value(text, dtype).isNull()))
-    flagged = F.array(*[F.struct(F.lit(n).alias("column"), v.alias("value"), b.alias("bad")) for n, v, b in checks])
-    first_bad = F.get(F.filter(flagged, lambda x: x["bad"]), 0)
-    return (
-        rows.select("source_file", "id", "loaded_at", first_bad.alias("_bad"))
-        .select("source_file", "id", "loaded_at", F.col("_bad.column").alias("bad_column"),
-                F.col("_bad.value").alias("bad_value"))
-        .where(F.col("bad_column").isNotNull())
-    )
-
-
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) for the typed histories, used by the tests
 # as an independent statement of the same rules. Each constant is the body of

@@ -6,22 +6,41 @@ needs a history writes it, partitioned by snapshot_date, into the shared work
 folder (``spark.checkpoint.dir``); later jobs read that table, so their filters
 reach the Parquet scan and date filters prune partitions. The store key
 includes the raw table's path, size and modification time, so a changed raw
-table gets a fresh copy. Each copy is written under a unique attempt folder
+table, a changed result schema or changed parsing code gets a fresh copy. Each copy is written under a unique attempt folder
 and renamed into place, so concurrent writers never expose a partial table.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from casaflow.session import work_dir
 
 _READY: dict[str, str] = {}
 
 
+def _code_version() -> str:
+    """Hash of the parsing code (``functions`` and ``sources``), part of every store key."""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    digest = hashlib.sha1()
+    for sub in ("functions", "sources"):
+        folder = os.path.join(root, sub)
+        for name in sorted(os.listdir(folder)):
+            if name.endswith(".py"):
+                with open(os.path.join(folder, name), "rb") as fh:
+                    digest.update(name.encode() + fh.read())
+    return digest.hexdigest()[:16]
+
+
+CODE_VERSION = _code_version()
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -43,22 +62,18 @@ def stored(spark: SparkSession, source_path, name: str, build, partition_col: st
     ``source_path`` may be one path or a list of the paths the result is built from.
     """
     sources = [source_path] if isinstance(source_path, str) else list(source_path)
-    key = hashlib.sha1("|".join(_fingerprint(spark, p) for p in sources).encode()).hexdigest()[:16]
+    plan = build(spark)
+    schema_json = plan.schema.json()
+    parts = [_fingerprint(spark, p) for p in sources] + [schema_json, CODE_VERSION]
+    key = hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
     target = f"{work_dir(spark)}/store/{name}-{key}"
     jvm, p, fs = _fs(spark, target)
     if target not in _READY and not fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
-        df = build(spark)
-        schema = df.schema
         attempt = f"{target}.attempt-{uuid.uuid4().hex[:12]}"
-        df.write.mode("overwrite").partitionBy(partition_col).parquet(attempt)
+        plan.write.mode("overwrite").partitionBy(partition_col).parquet(attempt)
         _, ap, _ = _fs(spark, attempt)
         if not fs.exists(p):
             fs.rename(ap, p)
-        _READY[target] = schema.json()
-    elif target not in _READY:
-        _READY[target] = build(spark).schema.json()
-    from pyspark.sql.types import StructType
-
-    schema = StructType.fromJson(__import__("json").loads(_READY[target]))
-    out = spark.read.schema(schema).parquet(target)
-    return out.select(*(columns or schema.fieldNames()))
+    _READY[target] = schema_json
+    out = spark.read.schema(StructType.fromJson(json.loads(schema_json))).parquet(target)
+    return out.select(*(columns or plan.schema.fieldNames()))
