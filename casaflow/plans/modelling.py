@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from casaflow import presets
 from casaflow.operators import clean as C
+from casaflow.operators.joins import broadcast_if_small
 from casaflow.plans.cleaning import imputed, statistical_clean
 from casaflow.plans.history import apartment_history
 from casaflow.plans.market import locality
@@ -74,8 +75,7 @@ def location_imputation(spark: SparkSession, base_dir: str) -> DataFrame:
               .agg(F.median("latitude").alias("loc_lat"), F.median("longitude").alias("loc_lon")))
     city = known.agg(F.median("latitude").alias("lat"), F.median("longitude").alias("lon")).first()
     target = h.where(~both).select("id", "snapshot_date", "source_file", "locality")
-    j = target.join(own, "id", "left").join(F.broadcast(by_loc) if by_loc.count() < 100_000 else by_loc,
-                                            "locality", "left")
+    j = target.join(own, "id", "left").join(broadcast_if_small(by_loc, 100_000), "locality", "left")
     method = (F.when(F.col("own_lat").isNotNull(), "own_weeks").when(F.col("loc_lat").isNotNull(), "locality")
               .otherwise("city"))
     return j.select(

@@ -323,3 +323,95 @@ def test_floor_text_matches_python(spark, base_dir, parsed_pages):
         want.add((v, first("[0-9]", v), first("[0-9]+", before), first("[0-9]+", after) if sep else None, n))
     got = {tuple(r) for r in crawl.floor_from_text(spark, base_dir).collect()}
     assert got == want
+
+
+def _snapshot_python(pages, labels, kind):
+    """The snapshot rule restated in plain Python over parsed pages."""
+    good = [p for p in pages if p["good"] and p["pkind"] == kind]
+    best = {}
+    for p in good:
+        k = (p["url"], p["run_date"])
+        if k not in best or (p["fetched"], p["page_id"]) > (best[k]["fetched"], best[k]["page_id"]):
+            best[k] = p
+    latest = list(best.values())
+    linked = {(p["run_date"], u) for p in latest if p["kind"] == "index" for u in p["f"]["links"]}
+    spec = crawl.APARTMENT_SPEC if kind == "apartment" else crawl.HOUSE_SPEC
+    ws = " \t\r\n"
+
+    def first(pattern, s):
+        m = re.search(pattern, s) if s is not None else None
+        return m.group(0) if m else None
+
+    def convert(v, how):
+        if v is None:
+            return None
+        if how == "text":
+            t = v.strip(ws)
+            return t or None
+        if how == "floor":
+            n = first("[0-9]+", v.partition("/")[0])
+            return int(n) if n else None
+        n = first("[0-9]+", v)
+        return None if n is None else (int(n) if how == "int" else float(n))
+
+    rows = defaultdict(list)
+    for p in latest:
+        if p["kind"] != "detail" or (p["run_date"], p["url"]) not in linked:
+            continue
+        f = p["f"]
+        oid = f["offer_ids"][0].strip() if f["offer_ids"] else None
+        if not oid:
+            continue
+        vals = {c: [] for c in spec}
+        for _, label, value in f["items"]:
+            col = labels.get((label, kind))
+            if col in spec:
+                c = convert(value, spec[col])
+                if c is not None:
+                    vals[col].append(c)
+        rec = {c: (min(v) if v else None) for c, v in vals.items()}
+        title = f["titles"][0].strip(ws) if f["titles"] else None
+        rec["title"] = title or None
+        if kind == "apartment":
+            prices = []
+            for a in f["price_attrs"]:
+                t = a.strip(ws)
+                if re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", t):
+                    prices.append(float(t))
+            price = min(prices) if prices else None
+        else:
+            text = f["price_texts"][0] if f["price_texts"] else None
+            m = re.search(r"USD([0-9]+\.[0-9]+)", text) if text else None
+            price = None
+            if m:
+                price = float(m.group(1)) * 1000
+                price = round(price * 1000 if price < 10000 else price, 2)
+        vat = "TVA" if any("TVA" in n for n in f["vat_notes"]) else "Fara TVA"
+        frames = " ".join(f["map_urls"])
+        lat = re.search(r"/lat/([+-]?[0-9]+\.[0-9]+)", frames)
+        lon = re.search(r"/lon/([+-]?[0-9]+\.[0-9]+)", frames)
+        rec.update(price=price, vat=vat, website=p["url"],
+                   total_price=None if price is None else (price * 1.19 if vat == "TVA" else price),
+                   latitude=float(lat.group(1)) if lat else None, longitude=float(lon.group(1)) if lon else None)
+        rows[(oid, p["run_date"])].append(rec)
+    out = {}
+    for key, recs in rows.items():
+        merged = {}
+        for c in recs[0]:
+            present = [r[c] for r in recs if r[c] is not None]
+            merged[c] = min(present) if present else None
+        out[key] = merged
+    return out
+
+
+@pytest.mark.parametrize("kind", ["apartment", "house"])
+def test_snapshot_build_matches_python(spark, base_dir, parsed_pages, kind):
+    pages, labels = parsed_pages
+    want = _snapshot_python(pages, labels, kind)
+    job = crawl.build_apartment_snapshot if kind == "apartment" else crawl.build_house_snapshot
+    got = {(r.id, r.snapshot_date): r.asDict() for r in job(spark, base_dir).collect()}
+    assert set(got) == set(want)
+    for key, rec in want.items():
+        for c, v in rec.items():
+            g = got[key][c]
+            assert (g is None and v is None) or (isinstance(v, float) and abs(g - v) < 1e-6) or g == v, (key, c, g, v)
