@@ -131,6 +131,12 @@ def _type_name(dt: T.DataType) -> str:
 def _as_text(c: str, dt: T.DataType):
     if isinstance(dt, T.DateType):
         return F.date_format(F.col(c), "yyyy-MM-dd")
+    if isinstance(dt, (T.DoubleType, T.FloatType)):
+        # Whole numbers up to 1e16 are written out in full ('10000000.0'), as
+        # the shortest round-trip form does; Spark's own cast would give '1.0E7'.
+        x = F.col(c)
+        whole = (F.abs(x) >= 1e7) & (F.abs(x) < 1e16) & (x == F.floor(x))
+        return F.when(whole, F.concat(x.cast("bigint").cast("string"), F.lit(".0"))).otherwise(x.cast("string"))
     return F.col(c).cast("string")
 
 

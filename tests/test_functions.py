@@ -154,3 +154,8 @@ def test_locality_from_url(spark):
     urls = ["https://x.example/vanzare/cluj-napoca/manastur/2-camere-X1", "https://x.example/cluj-napoca/nolocal",
             None]
     assert col_values(spark, urls, locality) == ["manastur", None, None]
+
+
+def test_profile_writes_doubles_in_shortest_form(spark):
+    df = spark.createDataFrame([(1e7,), (12.5,), (20.0,)], "x double")
+    assert ST.table_profile(df).first().samples == ["12.5", "20.0", "10000000.0"]
