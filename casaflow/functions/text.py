@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import Column
@@ -58,3 +59,8 @@ def id_from_url(url: Column) -> Column:
     """The offer ID inside a URL, null unless exactly one ID occurs."""
     matches = F.regexp_extract_all(url, F.lit(OFFER_ID_PATTERN), 0)
     return F.when(F.size(matches) == 1, F.get(matches, 0))
+
+
+def split_part_or_null(c: Column, sep: str, index: int) -> Column:
+    """The ``index``-th (0-based) piece of ``c`` split on the literal ``sep``; null when absent."""
+    return F.get(F.split(c, re.escape(sep)), index)
