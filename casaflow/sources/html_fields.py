@@ -17,6 +17,9 @@ VOID_TAGS = frozenset(
     "area base br col embed hr img input link meta param source track wbr keygen".split()
 )
 
+# Characters trimmed from both ends of labels and values: space, tab, CR, LF.
+EDGE_WHITESPACE = " \t\r\n"
+
 MAIN_LIST_CLASS = "lista-tabelara"
 BUILDING_LIST_CLASS = "lista-tabelara mobile-list"
 
@@ -65,7 +68,8 @@ class PageFieldParser(HTMLParser):
         text = "".join(parts)
         if field == "item":
             label, sep, value = text.partition(":")
-            self.fields["items"].append((extra, label.strip(), value.strip() if sep else None))
+            self.fields["items"].append((extra, label.strip(EDGE_WHITESPACE),
+                                         value.strip(EDGE_WHITESPACE) if sep else None))
         else:
             self.fields[field].append(text)
 

@@ -68,7 +68,8 @@ def extract_fields(pages: DataFrame, keep: list[str] | None = None) -> DataFrame
         for batch in batches:
             out = {c: batch[c] for c in keep}
             parsed = [parse(h) for h in batch["html"]]
-            out["offer_id"] = [p["offer_ids"][0].strip() if p["offer_ids"] else None for p in parsed]
+            edge = html_fields.EDGE_WHITESPACE
+            out["offer_id"] = [p["offer_ids"][0].strip(edge) if p["offer_ids"] else None for p in parsed]
             for f in FIELD_ARRAYS:
                 out[f] = [p[f] for p in parsed]
             out["item_lists"] = [[i[0] for i in p["items"]] for p in parsed]

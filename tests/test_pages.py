@@ -243,7 +243,7 @@ def _pairs_python(pages, labels, latest_only=False):
         if p["kind"] != "detail":
             continue
         f = p["f"]
-        offer = f["offer_ids"][0].strip() if f["offer_ids"] else None
+        offer = f["offer_ids"][0].strip(" \t\r\n") if f["offer_ids"] else None
         pos = Counter()
         for lst, label, value in f["items"]:
             pos[lst] += 1
@@ -359,7 +359,7 @@ def _snapshot_python(pages, labels, kind):
         if p["kind"] != "detail" or (p["run_date"], p["url"]) not in linked:
             continue
         f = p["f"]
-        oid = f["offer_ids"][0].strip() if f["offer_ids"] else None
+        oid = f["offer_ids"][0].strip(ws) if f["offer_ids"] else None
         if not oid:
             continue
         vals = {c: [] for c in spec}
