@@ -536,3 +536,77 @@ SELECT snapshot_date, latitude, longitude, rooms, usable_area, floor, count(DIST
 FROM h WHERE snapshot_date IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL AND rooms IS NOT NULL
   AND usable_area IS NOT NULL AND floor IS NOT NULL
 GROUP BY ALL HAVING count(DISTINCT id) >= 2""")
+
+# Output columns named as the job names them.
+TRIM_TEXT_COLUMNS_SQL = S.sql_named(TRIM_TEXT_COLUMNS_SQL, [
+    'id', 'snapshot_date', 'source_file', 'title', 'compartments', 'comfort', 'height_code', 'structure', 'type',
+    'vat', 'website'
+])
+NORMALIZE_LAYOUT_COMFORT_SQL = S.sql_named(NORMALIZE_LAYOUT_COMFORT_SQL, [
+    'id', 'snapshot_date', 'source_file', 'compartments', 'compartments_rank', 'comfort', 'comfort_rank'
+])
+CATEGORY_COUNTS_SQL = S.sql_named(CATEGORY_COUNTS_SQL, ['column_name', 'value', 'level_rank', 'n'])
+LABEL_HOUSES_BY_KEYWORDS_SQL = S.sql_named(LABEL_HOUSES_BY_KEYWORDS_SQL, [
+    'id', 'snapshot_date', 'source_file', 'title', 'type'
+])
+CLASSIFY_BUILDING_TYPE_SQL = S.sql_named(CLASSIFY_BUILDING_TYPE_SQL, [
+    'id', 'snapshot_date', 'source_file', 'type', 'type_rule'
+])
+KEYWORD_TITLE_FILTER_SQL = S.sql_named(KEYWORD_TITLE_FILTER_SQL, ['id', 'snapshot_date', 'title', 'source_file'])
+EXCLUDE_LOCALITIES_SQL = S.sql_named(EXCLUDE_LOCALITIES_SQL, ['id', 'snapshot_date', 'website', 'source_file'])
+OUTLIER_AUDIT_SQL = S.sql_named(OUTLIER_AUDIT_SQL, [
+    'check', 'position', 'id', 'snapshot_date', 'value', 'source_file'
+])
+CLEAN_TYPED_LISTINGS_SQL = S.sql_named(CLEAN_TYPED_LISTINGS_SQL, [
+    'id', 'title', 'snapshot_date', 'compartments', 'compartments_rank', 'comfort', 'comfort_rank', 'floor',
+    'bathrooms', 'kitchens', 'rooms', 'built_area', 'usable_area', 'total_usable_area', 'construction_year',
+    'balconies', 'garages', 'parking_spots', 'height', 'structure', 'type', 'price', 'vat', 'total_price',
+    'latitude', 'longitude'
+])
+CLEAN_BOUNDED_LISTINGS_SQL = S.sql_named(CLEAN_BOUNDED_LISTINGS_SQL, [
+    'id', 'title', 'snapshot_date', 'compartments', 'comfort', 'floor', 'bathrooms', 'kitchens', 'rooms',
+    'built_area', 'usable_area', 'total_usable_area', 'construction_year', 'balconies', 'garages',
+    'parking_spots', 'height_code', 'structure', 'type', 'price', 'vat', 'total_price', 'latitude', 'longitude',
+    'source_file'
+])
+CLEAN_STATISTICAL_LISTINGS_SQL = S.sql_named(CLEAN_STATISTICAL_LISTINGS_SQL, [
+    'id', 'title', 'snapshot_date', 'compartments', 'compartments_rank', 'comfort', 'comfort_rank', 'floor',
+    'bathrooms', 'kitchens', 'rooms', 'built_area', 'usable_area', 'total_usable_area', 'construction_year',
+    'balconies', 'garages', 'parking_spots', 'height', 'structure', 'type', 'price', 'vat', 'total_price',
+    'latitude', 'longitude'
+])
+HOLDOUT_SPLIT_SQL = S.sql_named(HOLDOUT_SPLIT_SQL, [
+    'id', 'snapshot_date', 'price', 'latitude', 'longitude', 'source_file', 'holdout'
+])
+IMPUTE_LISTINGS_SQL = S.sql_named(IMPUTE_LISTINGS_SQL, [
+    'id', 'snapshot_date', 'floor', 'bathrooms', 'kitchens', 'rooms', 'built_area', 'usable_area',
+    'total_usable_area', 'construction_year', 'balconies', 'garages', 'parking_spots', 'height', 'source_file'
+])
+ZSCORE_OUTLIER_FILTER_SQL = S.sql_named(ZSCORE_OUTLIER_FILTER_SQL, [
+    'id', 'snapshot_date', 'total_price', 'usable_area', 'rooms', 'source_file'
+])
+STANDARDIZE_COLUMNS_SQL = S.sql_named(STANDARDIZE_COLUMNS_SQL, [
+    'id', 'snapshot_date', 'source_file', 'z_total_price', 'z_usable_area', 'z_rooms'
+])
+FILL_TEXT_MODE_SQL = S.sql_named(FILL_TEXT_MODE_SQL, [
+    'id', 'snapshot_date', 'source_file', 'compartments', 'comfort', 'structure', 'type'
+])
+DROP_SPARSE_ROWS_SQL = S.sql_named(DROP_SPARSE_ROWS_SQL, ['id', 'snapshot_date', 'source_file', 'n_missing'])
+DROP_SPARSE_COLUMNS_SQL = S.sql_named(DROP_SPARSE_COLUMNS_SQL, ['column_name', 'share_missing', 'kept'])
+COORDINATES_FROM_OTHER_WEEKS_SQL = S.sql_named(COORDINATES_FROM_OTHER_WEEKS_SQL, [
+    'id', 'snapshot_date', 'source_file', 'latitude', 'longitude', 'filled'
+])
+MISSING_VALUE_COUNTS_SQL = S.sql_named(MISSING_VALUE_COUNTS_SQL, ['column_name', 'n_rows', 'n_missing', 'share'])
+NUMERIC_SUMMARY_SQL = S.sql_named(NUMERIC_SUMMARY_SQL, [
+    'column_name', 'min', 'q1', 'median', 'mean', 'q3', 'max', 'n_missing'
+])
+HEIGHT_STOREYS_SQL = S.sql_named(HEIGHT_STOREYS_SQL, ['height_code', 'first_number', 'all_numbers', 'n_rows'])
+VERIFY_TOTAL_PRICE_SQL = S.sql_named(VERIFY_TOTAL_PRICE_SQL, [
+    'id', 'snapshot_date', 'source_file', 'price', 'vat', 'total_price', 'expected_total'
+])
+LISTING_LOOKUP_SQL = S.sql_named(LISTING_LOOKUP_SQL, [
+    'id', 'snapshot_date', 'rooms', 'balconies', 'total_price', 'source_file'
+])
+DUPLICATE_LISTING_GROUPS_SQL = S.sql_named(DUPLICATE_LISTING_GROUPS_SQL, [
+    'snapshot_date', 'latitude', 'longitude', 'rooms', 'usable_area', 'floor', 'n_ids', 'ids'
+])

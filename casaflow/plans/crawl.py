@@ -428,3 +428,11 @@ SELECT DISTINCT run_date, property_kind, replace(l, '&amp;', '&') FROM (
   SELECT r.run_date, r.property_kind,
          unnest(regexp_extract_all(p.html, '<a itemprop="name" href="([^"]*)"', 1)) AS l
   FROM listing_pages p JOIN crawl_runs r USING (run_id) WHERE p.page_kind = 'index' AND {_GOOD})"""
+
+# Output columns named as the job names them.
+LATEST_PAGE_FETCH_SQL = S.sql_named(LATEST_PAGE_FETCH_SQL, [
+    'url', 'run_date', 'page_id', 'run_id', 'page_kind', 'fetched_at', 'html'
+])
+INDEX_PAGE_COVERAGE_SQL = S.sql_named(INDEX_PAGE_COVERAGE_SQL, ['property_kind', 'run_date', 'page_no', 'url'])
+IDS_FROM_URLS_SQL = S.sql_named(IDS_FROM_URLS_SQL, ['url', 'n_matches', 'offer_id'])
+EXTRACT_INDEX_LINKS_SQL = S.sql_named(EXTRACT_INDEX_LINKS_SQL, ['run_date', 'property_kind', 'url'])

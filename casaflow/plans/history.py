@@ -238,3 +238,24 @@ SELECT {', '.join(exprs)} FROM h LEFT JOIN w ON h.id = w.listing_id""")
 
 
 APPLY_VALUE_CORRECTIONS_SQL = _corrections_sql()
+
+# Output columns named as the job names them.
+LOAD_APARTMENT_HISTORY_SQL = S.sql_named(LOAD_APARTMENT_HISTORY_SQL, S.APARTMENT_COLUMN_NAMES)
+LOAD_HOUSE_HISTORY_SQL = S.sql_named(LOAD_HOUSE_HISTORY_SQL, S.HOUSE_COLUMN_NAMES)
+DEDUPE_SNAPSHOT_ROWS_SQL = S.sql_named(DEDUPE_SNAPSHOT_ROWS_SQL, S.APARTMENT_COLUMN_NAMES)
+LATEST_WEEKLY_SNAPSHOT_SQL = S.sql_named(LATEST_WEEKLY_SNAPSHOT_SQL, S.APARTMENT_COLUMN_NAMES)
+SNAPSHOT_CALENDAR_SQL = S.sql_named(SNAPSHOT_CALENDAR_SQL, ['day', 'weekday', 'file_key', 'iso_key', 'n_rows'])
+PARSE_SNAPSHOT_DATES_SQL = S.sql_named(PARSE_SNAPSHOT_DATES_SQL, ['date_text', 'parsed'])
+UNION_PROPERTY_HISTORIES_SQL = S.sql_named(UNION_PROPERTY_HISTORIES_SQL, [
+    'property_kind', 'id', 'title', 'snapshot_date', 'bathrooms', 'balconies', 'kitchens', 'rooms', 'usable_area',
+    'construction_year', 'garages', 'parking_spots', 'height_code', 'structure', 'type', 'price', 'vat',
+    'website', 'total_price', 'latitude', 'longitude', 'source_file'
+])
+SNAPSHOT_FILE_INVENTORY_SQL = S.sql_named(SNAPSHOT_FILE_INVENTORY_SQL, [
+    'table_name', 'source_file', 'property_kind', 'file_date', 'n_rows', 'n_ids', 'old_headers', 'has_website',
+    'first_loaded', 'last_loaded'
+])
+QUARANTINE_SNAPSHOT_ROWS_SQL = S.sql_named(QUARANTINE_SNAPSHOT_ROWS_SQL, [
+    'source_file', 'id', 'loaded_at', 'bad_column', 'bad_value'
+])
+APPLY_VALUE_CORRECTIONS_SQL = S.sql_named(APPLY_VALUE_CORRECTIONS_SQL, S.APARTMENT_COLUMN_NAMES)

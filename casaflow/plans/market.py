@@ -327,3 +327,49 @@ HOUSE_MARKET_SUMMARY_SQL = S.with_history("""
 SELECT snapshot_date, count(*), count(DISTINCT id),
        median(CASE WHEN usable_area = 0 THEN NULL ELSE total_price / usable_area END), avg(total_price)
 FROM hh WHERE snapshot_date IS NOT NULL GROUP BY ALL""")
+
+# Output columns named as the job names them.
+PRICE_PER_AREA_METRICS_SQL = S.sql_named(PRICE_PER_AREA_METRICS_SQL, [
+    'id', 'snapshot_date', 'source_file', 'area', 'floor_position', 'price_per_sqm'
+])
+CRITERIA_FILTER_SQL = S.sql_named(CRITERIA_FILTER_SQL, [
+    'id', 'snapshot_date', 'usable_area', 'construction_year', 'parking_spots', 'total_price', 'floor_position',
+    'source_file'
+])
+TOP_PRICED_LISTINGS_SQL = S.sql_named(TOP_PRICED_LISTINGS_SQL, [
+    'id', 'snapshot_date', 'total_price', 'rank', 'source_file'
+])
+CHEAPEST_PER_LOCALITY_SQL = S.sql_named(CHEAPEST_PER_LOCALITY_SQL, [
+    'locality', 'rank', 'id', 'price_per_sqm', 'source_file'
+])
+LOCALITY_PRICE_STATS_SQL = S.sql_named(LOCALITY_PRICE_STATS_SQL, [
+    'snapshot_date', 'locality', 'n_rows', 'n_ids', 'median_price_per_sqm'
+])
+WEEKLY_MARKET_SUMMARY_SQL = S.sql_named(WEEKLY_MARKET_SUMMARY_SQL, [
+    'snapshot_date', 'n_rows', 'n_ids', 'median_price_per_sqm', 'mean_total_price'
+])
+LISTING_LIFETIMES_SQL = S.sql_named(LISTING_LIFETIMES_SQL, [
+    'id', 'first_seen', 'last_seen', 'weeks_seen', 'weeks_absent'
+])
+WEEKLY_LISTING_CHURN_SQL = S.sql_named(WEEKLY_LISTING_CHURN_SQL, ['snapshot_date', 'n_active', 'n_new', 'n_removed'])
+PRICE_CHANGE_EVENTS_SQL = S.sql_named(PRICE_CHANGE_EVENTS_SQL, [
+    'id', 'from_date', 'to_date', 'old_price', 'new_price', 'change_pct'
+])
+LISTING_PRICE_HISTORY_SQL = S.sql_named(LISTING_PRICE_HISTORY_SQL, [
+    'id', 'valid_from', 'valid_to', 'total_price', 'is_current'
+])
+CURRENT_LISTINGS_UPSERT_SQL = S.sql_named(CURRENT_LISTINGS_UPSERT_SQL, [
+    'id', 'first_seen', 'last_seen', 'weeks_seen', 'is_active', 'latest_total_price', 'latest_website'
+])
+SHORTLIST_APARTMENTS_SQL = S.sql_named(SHORTLIST_APARTMENTS_SQL, [
+    'position', 'id', 'compartments', 'floor', 'bathrooms', 'usable_area', 'construction_year', 'total_price',
+    'price_per_sqm', 'website'
+])
+TOP_TEN_APARTMENTS_SQL = S.sql_named(TOP_TEN_APARTMENTS_SQL, [
+    'position', 'id', 'compartments', 'floor', 'bathrooms', 'usable_area', 'construction_year', 'total_price',
+    'price_per_sqm', 'website'
+])
+ATTACH_LIVE_LINKS_SQL = S.sql_named(ATTACH_LIVE_LINKS_SQL, ['id', 'snapshot_date', 'total_price', 'link'])
+HOUSE_MARKET_SUMMARY_SQL = S.sql_named(HOUSE_MARKET_SUMMARY_SQL, [
+    'snapshot_date', 'n_rows', 'n_ids', 'median_price_per_sqm', 'mean_total_price'
+])

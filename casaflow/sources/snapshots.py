@@ -209,6 +209,8 @@ APARTMENT_HISTORY_SQL = _sql_history("apartment_snapshot_rows", APARTMENT_COLUMN
 # Body of ``hh``: the typed house history.
 HOUSE_HISTORY_SQL = _sql_history("house_snapshot_rows", HOUSE_COLUMNS, {}, HOUSE_FILE_PATTERN)
 
+APARTMENT_COLUMN_NAMES = [c for c, _ in APARTMENT_COLUMNS]
+HOUSE_COLUMN_NAMES = [c for c, _ in HOUSE_COLUMNS]
 APARTMENT_COLUMN_LIST = ", ".join(c for c, _ in APARTMENT_COLUMNS)
 HOUSE_COLUMN_LIST = ", ".join(c for c, _ in HOUSE_COLUMNS)
 
@@ -232,3 +234,9 @@ def sql_latest_weekday(as_of: str, weekday_sunday0: int = 2) -> str:
     """DuckDB expression: the latest given weekday (Sunday = 0) on or before ``as_of``."""
     d = f"DATE '{as_of}'"
     return f"({d} - CAST((dayofweek({d}) + 7 - {weekday_sunday0}) % 7 AS INTEGER))"
+
+
+def sql_named(sql: str, columns) -> str:
+    """Wrap a DuckDB query so its output columns carry ``columns``' names, in order."""
+    names = ", ".join(f'"{c}"' for c in columns)
+    return f"SELECT * FROM ({sql}) AS named_result({names})"
