@@ -21,7 +21,7 @@ from casaflow.plans.history import apartment_history
 from casaflow.sources import pages as P
 from casaflow.sources import snapshots as S
 from casaflow.sources import store
-from casaflow.sources.tables import read_table, write_partitions
+from casaflow.sources.tables import read_table, spread_for_parsing, write_partitions
 
 FIELD_COLUMNS = ["page_id", "offer_ids", "titles", "price_attrs", "price_texts", "vat_notes", "items", "map_urls"]
 
@@ -49,7 +49,7 @@ def page_fields(spark: SparkSession, base_dir: str) -> DataFrame:
 
     def build(s):
         good = P.good_pages(pages_with_runs(s, base_dir))
-        return P.extract_fields(good.select(*PAGE_META, "html"), keep=PAGE_META)
+        return P.extract_fields(spread_for_parsing(good.select(*PAGE_META, "html")), keep=PAGE_META)
 
     return store.stored(spark, [f"{base}/listing_pages.parquet", f"{base}/crawl_runs.parquet"], "page_fields",
                         build, partition_col="run_date")

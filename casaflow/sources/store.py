@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from casaflow.session import work_dir
 
 _READY: dict[str, str] = {}
+_SCHEMAS: dict[tuple, str] = {}
 
 
 def _code_version() -> str:
@@ -62,18 +63,24 @@ def stored(spark: SparkSession, source_path, name: str, build, partition_col: st
     ``source_path`` may be one path or a list of the paths the result is built from.
     """
     sources = [source_path] if isinstance(source_path, str) else list(source_path)
-    plan = build(spark)
-    schema_json = plan.schema.json()
-    parts = [_fingerprint(spark, p) for p in sources] + [schema_json, CODE_VERSION]
-    key = hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+    prints = tuple(_fingerprint(spark, p) for p in sources)
+    plan = None
+    schema_json = _SCHEMAS.get((name, prints))
+    if schema_json is None:
+        plan = build(spark)
+        schema_json = _SCHEMAS[(name, prints)] = plan.schema.json()
+    key = hashlib.sha1("|".join([*prints, schema_json, CODE_VERSION]).encode()).hexdigest()[:16]
     target = f"{work_dir(spark)}/store/{name}-{key}"
-    jvm, p, fs = _fs(spark, target)
-    if target not in _READY and not fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
-        attempt = f"{target}.attempt-{uuid.uuid4().hex[:12]}"
-        plan.write.mode("overwrite").partitionBy(partition_col).parquet(attempt)
-        _, ap, _ = _fs(spark, attempt)
-        if not fs.exists(p):
-            fs.rename(ap, p)
-    _READY[target] = schema_json
-    out = spark.read.schema(StructType.fromJson(json.loads(schema_json))).parquet(target)
-    return out.select(*(columns or plan.schema.fieldNames()))
+    if target not in _READY:
+        jvm, p, fs = _fs(spark, target)
+        if not fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
+            plan = plan or build(spark)
+            attempt = f"{target}.attempt-{uuid.uuid4().hex[:12]}"
+            plan.write.mode("overwrite").partitionBy(partition_col).parquet(attempt)
+            _, ap, _ = _fs(spark, attempt)
+            if not fs.exists(p):
+                fs.rename(ap, p)
+        _READY[target] = schema_json
+    schema = StructType.fromJson(json.loads(schema_json))
+    out = spark.read.schema(schema).parquet(target)
+    return out.select(*(columns or schema.fieldNames()))

@@ -26,3 +26,14 @@ def write_partitions(df: DataFrame, path: str, partition_col: str = "snapshot_da
         .format(fmt)
         .save(path)
     )
+
+
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """``df`` spread over the cluster's cores when its scan yields fewer partitions.
+
+    Parsing text is CPU-bound, and a single large or unsplittable file would
+    otherwise be parsed by one task. Large inputs already arrive in many
+    partitions and are returned unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

@@ -70,7 +70,7 @@ def test_job_matches_reference_sql(spark, base_dir, duck, job, sql):
     df = job(spark, base_dir)
     got = rows_of_spark(df)
     want = rows_of_duck(duck, sql)
-    assert len(df.columns) == len(duck.execute(sql).description)
+    assert df.columns == [d[0] for d in duck.execute(sql).description]
     assert_same_rows(got, want)
 
 
