@@ -14,7 +14,6 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casaflow import presets
 from casaflow.operators import clean as C
 from casaflow.operators.joins import broadcast_if_small
 from casaflow.plans.cleaning import imputed, statistical_clean

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from casaflow import functions as FN
+from casaflow.functions import text as TX
 from casaflow.operators import clean as C
 from casaflow.operators import stats as ST
 from casaflow.operators.rank import top_n_with_ties
@@ -159,3 +160,10 @@ def test_locality_from_url(spark):
 def test_profile_writes_doubles_in_shortest_form(spark):
     df = spark.createDataFrame([(1e7,), (12.5,), (20.0,)], "x double")
     assert ST.table_profile(df).first().samples == ["12.5", "20.0", "10000000.0"]
+
+
+def test_split_part_or_null(spark):
+    df = spark.createDataFrame([("a:b:c",), ("a",), (None,)], "x string")
+    got = [tuple(r) for r in df.select(TX.split_part_or_null(F.col("x"), ":", 0),
+                                       TX.split_part_or_null(F.col("x"), ":", 1)).collect()]
+    assert got == [("a", "b"), ("a", None), (None, None)]
