@@ -244,7 +244,7 @@ def iterative_outlier_removal(spark: SparkSession, base_dir: str, cols=Z_COLUMNS
     h = apartment_history(spark, base_dir).select("id", "snapshot_date", "total_price", "usable_area", "rooms",
                                                   "source_file")
     complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
-    rows = h.where(complete).persist()
+    rows = h.where(complete)
     kept, passes = ST.iterative_zscore_filter(rows, list(cols))
     return kept.withColumn("pass_count", F.lit(passes).cast("int"))
 
