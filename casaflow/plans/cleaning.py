@@ -363,7 +363,7 @@ def duplicate_listing_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     return D.duplicate_clusters(D.fingerprint_groups(apartment_history(spark, base_dir)))
 
 
-# --- reference SQL (DuckDB), used by the tests ---------------------------------
+# --- DuckDB statements of the same results, used by the tests ---
 
 def _case(col: str, mapping: dict) -> str:
     return "CASE " + " ".join(f"WHEN {col} = '{k}' THEN '{v}'" for k, v in mapping.items()) + " END"

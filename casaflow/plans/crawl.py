@@ -398,7 +398,7 @@ def build_house_snapshot(spark: SparkSession, base_dir: str, run_date=None,
     return build_snapshot(spark, base_dir, "house", run_date, output_path)
 
 
-# --- reference SQL (DuckDB), used by the tests ---------------------------------
+# --- DuckDB statements of the same results, used by the tests ---
 # DuckDB has no HTML parser; the link query below reads the anchor markup with
 # a regular expression, which is enough for the site's generated index pages.
 

@@ -156,7 +156,7 @@ def apply_value_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
     return apply_corrections(apartment_history(spark, base_dir), read_table(spark, base_dir, "value_corrections"))
 
 
-# --- reference SQL (DuckDB), used by the tests ---------------------------------
+# --- DuckDB statements of the same results, used by the tests ---
 
 _COLS = S.APARTMENT_COLUMN_LIST
 

@@ -215,7 +215,7 @@ def attach_live_links(spark: SparkSession, base_dir: str, d: str = "2020-09-29")
         "id", "snapshot_date", "total_price", "link").distinct()
 
 
-# --- reference SQL (DuckDB), used by the tests ---------------------------------
+# --- DuckDB statements of the same results, used by the tests ---
 
 _D = S.sql_latest_weekday(presets.DEFAULT_AS_OF)
 _FLOOR_POS = f"CAST({S.sql_first_number('height_code')} - floor AS INTEGER)"

@@ -146,7 +146,7 @@ def house_history(raw: DataFrame, keep_loaded_at: bool = False) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) for the typed histories, used by the tests
+# DuckDB statements for the typed histories, used by the tests
 # as an independent statement of the same rules. Each constant is the body of
 # a common table expression over the raw table of the same name.
 

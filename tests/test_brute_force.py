@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against plain-Python computations or held-out accuracy."""
+"""Jobs without DuckDB statement, checked against plain-Python computations or held-out accuracy."""
 
 from __future__ import annotations
 

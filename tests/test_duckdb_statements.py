@@ -1,4 +1,4 @@
-"""Each job compared with its DuckDB reference SQL over the same stored tables."""
+"""Each job compared with its DuckDB statement over the same stored tables."""
 
 from __future__ import annotations
 
@@ -66,7 +66,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, base_dir, duck, job, sql):
+def test_job_matches_duckdb_statement(spark, base_dir, duck, job, sql):
     df = job(spark, base_dir)
     got = rows_of_spark(df)
     want = rows_of_duck(duck, sql)
@@ -83,7 +83,7 @@ FORCED = [
 
 
 @pytest.mark.parametrize("job,sql", FORCED, ids=[c[0].__name__ for c in FORCED])
-def test_distributed_quantiles_match_reference_sql(spark, base_dir, duck, job, sql, monkeypatch):
+def test_distributed_quantiles_match_duckdb_statement(spark, base_dir, duck, job, sql, monkeypatch):
     from casaflow.operators import quantiles
 
     monkeypatch.setattr(quantiles, "DEFAULT_MAX_DISTINCT", 0)
