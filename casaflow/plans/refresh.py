@@ -6,8 +6,9 @@ Steps, each writing to a folder under ``output_root``:
    that date's partition of ``snapshots/apartments`` (a rerun replaces it);
 2. add the snapshot to the typed history ``history`` (dynamic partition
    overwrite, so only that date's partition is rewritten);
-3. merge the week into the current-listings state ``current/v=<date>``
-   (an idempotent, order-free merge);
+3. merge the week into the latest stored current-listings state and write
+   it as ``current/v=<date>`` (an idempotent, order-free merge; the first
+   run builds the state from the history);
 4. publish the shortlist and the top ten of that date.
 """
 
@@ -53,6 +54,29 @@ def shortlist_of(rows: DataFrame, links: DataFrame) -> DataFrame:
     return joined.select(*SHORTLIST_COLUMNS).distinct()
 
 
+def _stored_versions(spark: SparkSession, folder: str) -> list[str]:
+    """Committed ``v=<date>`` versions under ``folder``, oldest first."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    found = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found.append(name[2:])
+    return sorted(found)
+
+
+def previous_state(spark: SparkSession, base_dir: str, root: str, day: dt.date) -> DataFrame:
+    """The current-listings state before ``day``: the latest stored version, else rebuilt from the history."""
+    earlier = [v for v in _stored_versions(spark, f"{root}/current") if v < day.isoformat()]
+    if earlier:
+        return spark.read.schema(HI.CURRENT_STATE_SCHEMA).parquet(f"{root}/current/v={earlier[-1]}")
+    return HI.week_state(apartment_history(spark, base_dir).where(F.col("snapshot_date") < F.lit(day)))
+
+
 def weekly_refresh(spark: SparkSession, base_dir: str, run_date=None, output_root: str | None = None) -> DataFrame:
     """Run the weekly refresh for ``run_date`` (default: the latest apartment crawl).
 
@@ -67,8 +91,7 @@ def weekly_refresh(spark: SparkSession, base_dir: str, run_date=None, output_roo
                                    .where(F.col("snapshot_date") == F.lit(day)))
     history = apartment_history(spark, base_dir).where(F.col("snapshot_date") != F.lit(day)).unionByName(new_rows)
     write_partitions(new_rows, f"{root}/history")
-    previous = apartment_history(spark, base_dir).where(F.col("snapshot_date") < F.lit(day))
-    state = HI.merge_state(HI.week_state(previous), HI.week_state(new_rows))
+    state = HI.merge_state(previous_state(spark, base_dir, root, day), HI.week_state(new_rows))
     state.write.mode("overwrite").parquet(f"{root}/current/v={day.isoformat()}")
     current = HI.current_view(spark.read.parquet(f"{root}/current/v={day.isoformat()}"))
     short = number_rows(shortlist_of(new_rows, live_links(spark, base_dir, day)), shortlist_order())
