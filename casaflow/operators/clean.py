@@ -205,3 +205,18 @@ def drop_sparse_columns(df: DataFrame, max_missing: float = 0.3, columns=None) -
     """``df`` without the columns that are more than ``max_missing`` null."""
     report = sparse_column_report(df, max_missing, columns).where(~F.col("kept")).collect()
     return df.drop(*[r["column_name"] for r in report])
+
+
+def usual_positions(h: DataFrame) -> DataFrame:
+    """Per id, the (latitude, longitude) pair found in most of its rows; ties to the smaller pair.
+
+    Pairs are counted with map-side aggregation, so a listing with very many
+    rows adds only one row per distinct pair and map task to the shuffle.
+    Output columns: id, usual_latitude, usual_longitude.
+    """
+    both = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    counts = h.where(both).groupBy("id", "latitude", "longitude").agg(F.count(F.lit(1)).alias("n"))
+    best = counts.groupBy("id").agg(F.min(F.struct((-F.col("n")).alias("neg_n"), "latitude", "longitude"))
+                                    .alias("best"))
+    return best.select("id", F.col("best.latitude").alias("usual_latitude"),
+                       F.col("best.longitude").alias("usual_longitude"))

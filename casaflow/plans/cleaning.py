@@ -292,16 +292,12 @@ def coordinates_from_other_weeks(spark: SparkSession, base_dir: str) -> DataFram
     """
     h = apartment_history(spark, base_dir)
     both = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-    counts = h.where(both).groupBy("id", "latitude", "longitude").agg(F.count(F.lit(1)).alias("n"))
-    best = counts.groupBy("id").agg(F.min(F.struct((-F.col("n")).alias("neg"), "latitude", "longitude"))
-                                    .alias("best")).select("id", F.col("best.latitude").alias("u_lat"),
-                                                           F.col("best.longitude").alias("u_lon"))
-    j = h.select(*KEYS, "latitude", "longitude").join(best, "id", "left")
-    fill = ~both & F.col("u_lat").isNotNull()
+    j = h.select(*KEYS, "latitude", "longitude").join(C.usual_positions(h), "id", "left")
+    fill = ~both & F.col("usual_latitude").isNotNull()
     return j.select(
         "id", "snapshot_date", "source_file",
-        F.when(fill, F.col("u_lat")).otherwise(F.col("latitude")).alias("latitude"),
-        F.when(fill, F.col("u_lon")).otherwise(F.col("longitude")).alias("longitude"),
+        F.when(fill, F.col("usual_latitude")).otherwise(F.col("latitude")).alias("latitude"),
+        F.when(fill, F.col("usual_longitude")).otherwise(F.col("longitude")).alias("longitude"),
         fill.alias("filled"),
     )
 

@@ -67,9 +67,7 @@ def location_imputation(spark: SparkSession, base_dir: str) -> DataFrame:
     h = apartment_history(spark, base_dir).withColumn("locality", locality(F.col("website")))
     both = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     known = h.where(both)
-    own = (known.groupBy("id", "latitude", "longitude").agg(F.count(F.lit(1)).alias("n"))
-           .groupBy("id").agg(F.min(F.struct((-F.col("n")).alias("k"), "latitude", "longitude")).alias("b"))
-           .select("id", F.col("b.latitude").alias("own_lat"), F.col("b.longitude").alias("own_lon")))
+    own = C.usual_positions(known).withColumnsRenamed({"usual_latitude": "own_lat", "usual_longitude": "own_lon"})
     by_loc = (known.where(F.col("locality").isNotNull()).groupBy("locality")
               .agg(F.median("latitude").alias("loc_lat"), F.median("longitude").alias("loc_lon")))
     city = known.agg(F.median("latitude").alias("lat"), F.median("longitude").alias("lon")).first()
