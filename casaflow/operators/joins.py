@@ -24,3 +24,28 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str
     r = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
     cond = [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys]
     return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
+def hot_keys(df: DataFrame, key: str, min_rows: int) -> list:
+    """Values of ``key`` held by at least ``min_rows`` rows (at most rows / min_rows of them)."""
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_rows)
+    return [r[0] for r in counts.select(key).collect()]
+
+
+def skew_split_join(left: DataFrame, right: DataFrame, key: str, how: str = "left",
+                    hot_rows: int = 5_000_000) -> DataFrame:
+    """Join ``left`` to ``right`` (one row per key) with hot keys handled apart.
+
+    Keys of ``left`` holding at least ``hot_rows`` rows would put all their
+    rows into one shuffle task. Their rows are joined to the matching right
+    rows by broadcast (one right row per hot key, so the broadcast is at most
+    rows / hot_rows rows), the remaining rows by an ordinary shuffle join.
+    Every row is kept; the two parts are unioned.
+    """
+    hot = hot_keys(left, key, hot_rows)
+    if not hot:
+        return left.join(right, key, how)
+    is_hot = F.col(key).isin(hot)
+    hot_part = left.where(is_hot).join(F.broadcast(right.where(is_hot)), key, how)
+    cold_part = left.where(~is_hot | F.col(key).isNull()).join(right.where(~is_hot), key, how)
+    return hot_part.unionByName(cold_part)

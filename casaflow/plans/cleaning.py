@@ -12,6 +12,7 @@ from casaflow.functions import all_numbers, first_number, trim_edges
 from casaflow.operators import clean as C
 from casaflow.operators import dedupe as D
 from casaflow.operators import stats as ST
+from casaflow.operators.joins import skew_split_join
 from casaflow.operators.rank import number_rows
 from casaflow.plans.history import apartment_history
 from casaflow.sources import snapshots as S
@@ -287,12 +288,12 @@ def coordinates_from_other_weeks(spark: SparkSession, base_dir: str) -> DataFram
     """Missing coordinates filled from the position the listing carries most often.
 
     Positions are counted per (id, latitude, longitude) with map-side
-    aggregation; the best per id is one aggregate row, joined back on id
-    (AQE splits the join for a hot id).
+    aggregation; the best per id is one aggregate row, joined back on id with
+    hot ids (very many rows) handled by broadcast (``skew_split_join``).
     """
     h = apartment_history(spark, base_dir)
     both = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-    j = h.select(*KEYS, "latitude", "longitude").join(C.usual_positions(h), "id", "left")
+    j = skew_split_join(h.select(*KEYS, "latitude", "longitude"), C.usual_positions(h), "id")
     fill = ~both & F.col("usual_latitude").isNotNull()
     return j.select(
         "id", "snapshot_date", "source_file",

@@ -222,3 +222,13 @@ def test_grouped_quantiles_both_paths(spark, max_distinct):
         assert all((a is None and b is None) or abs(a - b) < 1e-9 for a, b in zip(got[g], want)), (g, got[g], want)
     allx = [x for _, x in rows if x is not None]
     assert [round(v, 9) for v in global_quantiles(df, "x", probs, max_distinct)] == [round(q(allx, p), 9) for p in probs]
+
+
+def test_skew_split_join_keeps_every_row(spark):
+    from casaflow.operators.joins import skew_split_join
+
+    left = spark.createDataFrame([("hot", i) for i in range(50)] + [("a", 1), ("b", 2), (None, 3)], "k string, v int")
+    right = spark.createDataFrame([("hot", "H"), ("a", "A"), ("c", "C")], "k string, w string")
+    plain = sorted(map(tuple, left.join(right, "k", "left").collect()), key=str)
+    split = sorted(map(tuple, skew_split_join(left, right, "k", hot_rows=10).collect()), key=str)
+    assert split == plain and len(split) == 53
