@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from casaflow import presets
 from casaflow.functions import file_date_from_name, latest_weekday_on_or_before, missing_to_null, parse_mixed_date
-from casaflow.operators.joins import broadcast_if_small
+from casaflow.operators.joins import skew_split_join
 from casaflow.sources import snapshots as S
 from casaflow.sources import store
 from casaflow.sources.tables import read_table, write_partitions
@@ -138,12 +138,17 @@ def apply_corrections(h: DataFrame, corrections: DataFrame) -> DataFrame:
     """H with analysts' overrides applied to every row of the named listings.
 
     Corrections are pivoted to one row per listing (a handful of notes per
-    listing) and joined to H, broadcast when their count is small.
+    listing) and joined to H: by broadcast when there are few, otherwise by a
+    shuffle join with hot listings split out (``skew_split_join``).
     """
     latest = latest_corrections(corrections)
     wide = latest.groupBy("listing_id").agg(
         *[F.max(F.when(F.col("column_name") == c, F.col("value"))).alias(f"_c_{c}") for c, _ in CORRECTABLE])
-    joined = h.join(broadcast_if_small(wide), h["id"] == wide["listing_id"], "left")
+    wide = wide.withColumnRenamed("listing_id", "id")
+    if wide.limit(1_000_001).count() <= 1_000_000:
+        joined = h.join(F.broadcast(wide), "id", "left")
+    else:
+        joined = skew_split_join(h, wide, "id")
     return joined.select(*[
         F.when(F.col(f"_c_{c}").isNotNull(), S.typed_value(F.col(f"_c_{c}"), t)).otherwise(F.col(c)).alias(c)
         if c in dict(CORRECTABLE) else F.col(c)
