@@ -373,3 +373,33 @@ ATTACH_LIVE_LINKS_SQL = S.sql_named(ATTACH_LIVE_LINKS_SQL, ['id', 'snapshot_date
 HOUSE_MARKET_SUMMARY_SQL = S.sql_named(HOUSE_MARKET_SUMMARY_SQL, [
     'snapshot_date', 'n_rows', 'n_ids', 'median_price_per_sqm', 'mean_total_price'
 ])
+
+
+def locality_price_trend(spark: SparkSession, base_dir: str, min_rows: int = 5) -> DataFrame:
+    """Week-over-week change of each locality's median price per m².
+
+    One row per (locality, week) that has a previous snapshot week of the same
+    locality, both weeks holding at least ``min_rows`` rows. The per-locality
+    window sees one row per week, so no group grows with the data.
+    """
+    stats = locality_price_stats(spark, base_dir).where(F.col("n_rows") >= min_rows)
+    w = Window.partitionBy("locality").orderBy("snapshot_date")
+    prev = stats.select(
+        "locality", "snapshot_date", "median_price_per_sqm",
+        F.lag("snapshot_date").over(w).alias("previous_date"),
+        F.lag("median_price_per_sqm").over(w).alias("previous_median"))
+    change = F.when(F.col("previous_median") != 0, (F.col("median_price_per_sqm") - F.col("previous_median"))
+                    / F.col("previous_median") * 100)
+    return prev.where(F.col("previous_date").isNotNull()).select(
+        "locality", "snapshot_date", "previous_date", "previous_median", "median_price_per_sqm",
+        change.alias("change_pct"))
+
+
+LOCALITY_PRICE_TREND_SQL = S.sql_named(S.with_history(f""", {_METRICS},
+st AS (SELECT snapshot_date, locality, count(*) AS n, median(price_per_sqm) AS med FROM m
+       WHERE locality IS NOT NULL GROUP BY ALL HAVING count(*) >= 5),
+l AS (SELECT locality, snapshot_date, med, lag(snapshot_date) OVER (PARTITION BY locality ORDER BY snapshot_date) AS pd,
+             lag(med) OVER (PARTITION BY locality ORDER BY snapshot_date) AS pm FROM st)
+SELECT locality, snapshot_date, pd, pm, med, CASE WHEN pm <> 0 THEN (med - pm) / pm * 100 END FROM l
+WHERE pd IS NOT NULL"""), ["locality", "snapshot_date", "previous_date", "previous_median", "median_price_per_sqm",
+                           "change_pct"])

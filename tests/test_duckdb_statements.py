@@ -58,6 +58,7 @@ CASES = [
     (market.top_ten_apartments, market.TOP_TEN_APARTMENTS_SQL),
     (market.attach_live_links, market.ATTACH_LIVE_LINKS_SQL),
     (market.house_market_summary, market.HOUSE_MARKET_SUMMARY_SQL),
+    (market.locality_price_trend, market.LOCALITY_PRICE_TREND_SQL),
     (crawl.latest_page_fetch, crawl.LATEST_PAGE_FETCH_SQL),
     (crawl.index_page_coverage, crawl.INDEX_PAGE_COVERAGE_SQL),
     (crawl.ids_from_urls, crawl.IDS_FROM_URLS_SQL),
