@@ -415,3 +415,11 @@ def test_snapshot_build_matches_python(spark, base_dir, parsed_pages, kind):
         for c, v in rec.items():
             g = got[key][c]
             assert (g is None and v is None) or (isinstance(v, float) and abs(g - v) < 1e-6) or g == v, (key, c, g, v)
+
+
+def test_snapshot_conflicts_are_attribute_conflicts(spark, base_dir):
+    snap = {(r.snapshot_date, r.id, r.column_name, tuple(r["values"]))
+            for r in crawl.apartment_snapshot_conflicts(spark, base_dir).collect()}
+    attrs = {(r.run_date, r.offer_id, r.column_name, tuple(r["values"]))
+             for r in crawl.attribute_conflicts(spark, base_dir).collect()}
+    assert snap and snap <= attrs
