@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -36,18 +38,21 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "casaf
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    On a cluster this is ``spark.checkpoint.dir``, which must name storage all
-    executors share. Only when the setting is absent (a local session) is a
-    fresh folder under the system temp directory taken and registered.
+    This is ``spark.checkpoint.dir`` or the folder given to ``setCheckpointDir``; on a cluster it must
+    name storage that all executors share, and leaving it unset there is an error. A session on one
+    machine takes a new temporary folder instead.
     """
     sc = spark.sparkContext
-    path = sc.getConf().get("spark.checkpoint.dir", None) or _LOCAL_WORK.get(id(sc))
+    path = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="casaflow-")
-        _LOCAL_WORK[id(sc)] = path
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
-_LOCAL_WORK: dict[int, str] = {}
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A new path below the shared work folder for one run's intermediate table."""
+    return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}"
