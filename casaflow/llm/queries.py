@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from casaflow.llm import byte_pairs, packing, token_codes
+from casaflow.llm import byte_pairs, line_dedup, packing, sharding, surrogates, token_codes
 from casaflow.llm.tokens import default_tokenizer
 from casaflow.session import scratch_path
 from casaflow.sources.tables import read_table
@@ -34,3 +35,20 @@ def byte_pair_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     with open(default_tokenizer("byte_bpe_50k.tiktoken"), "rb") as ranks:
         lines = ranks.read().splitlines()
     return byte_pairs.encode_and_decode(read_table(spark, tables, "documents"), lines)
+
+
+def size_shards(spark: SparkSession, tables: str) -> DataFrame:
+    """Deal all documents into eight shards of nearly equal bytes."""
+    sharded = sharding.shard_by_size(read_table(spark, tables, "documents"), 8)
+    return sharded.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents with the lines taken out that repeat earlier runs of three lines."""
+    return line_dedup.remove_repeated_lines(read_table(spark, tables, "documents"))
+
+
+def documents_with_surrogates(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents with personal data replaced; the key comes from SURROGATE_KEY where that is set."""
+    return surrogates.replace_personal_data(read_table(spark, tables, "documents"), os.environ.get("SURROGATE_KEY", "surrogate"))
