@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casaflow.llm import byte_pairs, line_dedup, packing, sharding, surrogates, token_codes
+from casaflow.llm import byte_pairs, line_dedup, near_dedup, packing, sharding, surrogates, token_codes
 from casaflow.llm.tokens import default_tokenizer
 from casaflow.session import scratch_path
 from casaflow.sources.tables import read_table
@@ -52,3 +52,8 @@ def documents_without_repeated_lines(spark: SparkSession, tables: str) -> DataFr
 def documents_with_surrogates(spark: SparkSession, tables: str) -> DataFrame:
     """All documents with personal data replaced; the key comes from SURROGATE_KEY where that is set."""
     return surrogates.replace_personal_data(read_table(spark, tables, "documents"), os.environ.get("SURROGATE_KEY", "surrogate"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Group all documents whose distinct two-word shingles agree to 80 percent or more."""
+    return near_dedup.near_duplicate_groups(read_table(spark, tables, "documents"), near_dedup.Rule(words=2))

@@ -86,12 +86,12 @@ def _surrogate(entity: Column, attempt: Column, key: str) -> Column:
     def pick(letters: str, i: Column) -> Column:
         return F.substr(F.lit(letters), draw(i, len(letters)) + 1, F.lit(1))
 
-    def same_format(text: Column, first_digit: int = 0) -> Column:
+    def same_format(text: Column) -> Column:
         """Each digit and letter replaced by another of its sort; the rest stays."""
         digits, small, capital = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
         hexadecimal = text.rlike("^[0-9a-fA-F]{32,}$")
         return F.array_join(F.transform(F.split(text, ""), lambda c, i: (
-            F.when(i < first_digit, c).when(c.rlike("[0-9]"), pick(digits, i))
+            F.when(c.rlike("[0-9]"), pick(digits, i))
             .when(c.rlike(r"\p{Lu}"), F.when(hexadecimal, pick("ABCDEF", i)).otherwise(pick(capital, i)))
             .when(c.rlike(r"\p{L}"), F.when(hexadecimal, pick("abcdef", i)).otherwise(pick(small, i))).otherwise(c))), "")
 
