@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casaflow.llm import byte_pairs, line_dedup, near_dedup, packing, sharding, surrogates, token_codes
+from casaflow.llm import byte_pairs, line_dedup, near_dedup, packing, sharding, surrogates, token_codes, vector_graph
 from casaflow.llm.tokens import default_tokenizer
 from casaflow.session import scratch_path
 from casaflow.sources.tables import read_table
@@ -57,3 +57,8 @@ def documents_with_surrogates(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Group all documents whose distinct two-word shingles agree to 80 percent or more."""
     return near_dedup.near_duplicate_groups(read_table(spark, tables, "documents"), near_dedup.Rule(words=2))
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth vector."""
+    return vector_graph.nearest(read_table(spark, tables, "embeddings"), F.col("vec_id") % 100 == 0, 10)
