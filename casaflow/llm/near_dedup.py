@@ -3,12 +3,15 @@
 A document's set holds its distinct runs of consecutive words. MinHash samples of the set are cut into
 bands; documents that agree in a band are candidates. The same samples, folded into a bitmap by parity
 (an odd sketch), estimate a pair's similarity from the population count of the XOR of two bitmaps, and
-pairs that are clearly too far apart end there. All others are compared on their full sets.
+pairs that are clearly too far apart end there. A wider bitmap folds in the whole set: its XOR never has
+more bits than the sets have different shingles, so it rules out pairs without error. All others are
+compared on their full sets.
 
 Work is bounded in large groups. Documents with equal sets are one node. Each band first links its
-documents to one of them, and confirmed links are contracted to components. Then only documents outside
-the largest component of a band meet the band's other components. So a group of thousands of near copies
-costs a few comparisons a document, while every pair that may connect two components is still compared.
+documents to the one that shares most bands with others, and confirmed links are contracted to components.
+Then only documents outside the largest component of a band meet the band's other components. So a group
+of thousands of near copies costs a few comparisons a document, while every pair that may connect two
+components is still compared.
 """
 
 from __future__ import annotations
@@ -28,8 +31,12 @@ from casaflow.llm.bytes_of_text import LOWER, hash_spans, mix, text_slices, word
 from casaflow.llm.identity import KEY, with_key
 from casaflow.operators.components import connected_components
 
-#: Bits of an odd sketch, in words of 64.
+#: Words of 64 bits in the odd sketch of a set's samples, and in that of the whole set.
 SKETCH_WORDS = 4
+SET_WORDS = 16
+SAMPLE_BITS = [f"sample_bits{i}" for i in range(SKETCH_WORDS)]
+SET_BITS = [f"set_bits{i}" for i in range(SET_WORDS)]
+SKETCH = ["n_shingles", *SAMPLE_BITS, *SET_BITS]
 
 
 @dataclass(frozen=True)
@@ -76,41 +83,41 @@ def shingles(data: np.ndarray, offsets: np.ndarray, words: int) -> list[np.ndarr
     return found
 
 
-def sketch(found: np.ndarray, rule: Rule) -> tuple[np.ndarray, np.ndarray]:
-    """Band hashes and odd sketch of a set that isn't empty."""
-    samples = rule.bands * rule.band_samples
-    seeds = mix(np.arange(1, samples + 1, dtype=np.uint64))
+def odd_sketch(values: np.ndarray, words: int) -> np.ndarray:
+    """A bitmap of 64 * words bits, in which each value flips one."""
+    parity = np.bincount((values % np.uint64(64 * words)).astype(np.int64), minlength=64 * words) & 1
+    return np.packbits(parity.astype(np.uint8), bitorder="little").view(np.int64)
+
+
+def samples_of(found: np.ndarray, rule: Rule) -> np.ndarray:
+    """MinHash samples of a set that isn't empty, one for each hash function."""
+    seeds = mix(np.arange(1, rule.bands * rule.band_samples + 1, dtype=np.uint64))
     factors, shifts = (seeds >> np.uint64(32)).astype(np.uint32) | np.uint32(1), seeds.astype(np.uint32)
-    low = np.full(samples, np.iinfo(np.uint32).max, np.uint32)
+    low = np.full(len(seeds), np.iinfo(np.uint32).max, np.uint32)
     short = (found >> np.uint64(32)).astype(np.uint32)
     for i in range(0, len(short), 4096):
         low = np.minimum(low, (short[None, i:i + 4096] * factors[:, None] + shifts[:, None]).min(1))
-    of_sample = mix(low.astype(np.uint64) + (np.arange(samples, dtype=np.uint64) << np.uint64(32)))
-    bands = of_sample.reshape(rule.bands, rule.band_samples)
-    keys = reduce(lambda x, y: mix(x * np.uint64(3) + y), bands.T)
-    parity = np.bincount((of_sample % np.uint64(64 * SKETCH_WORDS)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
-    return keys, np.packbits(parity.astype(np.uint8), bitorder="little").view(np.int64)
+    return mix(low.astype(np.uint64) + (np.arange(len(seeds), dtype=np.uint64) << np.uint64(32)))
 
 
 def signatures(documents: DataFrame, rule: Rule) -> DataFrame:
-    """For each document its set's size, two hashes of the whole set, its odd sketch and its band keys."""
-    names = [f"bits{i}" for i in range(SKETCH_WORDS)]
-
+    """For each document its set's size, two hashes of the whole set, its odd sketches and its band keys."""
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        empty = (np.zeros(0, np.uint64), np.zeros(SKETCH_WORDS, np.int64))
         for batch in batches:
             for rows, data, offsets in text_slices(batch, "text"):
                 sets = shingles(data, offsets, rule.words)
-                made = [sketch(found, rule) if len(found) else empty for found in sets]
-                bits = np.array([b for _, b in made])
+                samples = [samples_of(x, rule) if len(x) else x for x in sets]
+                bits = np.array([np.r_[odd_sketch(x, SKETCH_WORDS), odd_sketch(y, SET_WORDS)] for x, y in zip(samples, sets, strict=True)])
+                keys = [reduce(lambda x, y: mix(x * np.uint64(3) + y), x.reshape(-1, rule.band_samples).T) if len(x) else x for x in samples]
                 yield pa.RecordBatch.from_pydict({
-                    **{name: rows.column(name) for name in KEY}, "n_shingles": np.array([len(x) for x in sets], np.int64),
+                    **{name: rows.column(name) for name in KEY},
                     "set_sum": np.array([x.sum(dtype=np.uint64) for x in sets], np.uint64).view(np.int64),
                     "set_mix": np.array([mix(x).sum(dtype=np.uint64) for x in sets], np.uint64).view(np.int64),
-                    **{name: bits[:, i] for i, name in enumerate(names)},
-                    "bands": pa.array([keys.view(np.int64) for keys, _ in made], pa.list_(pa.int64()))})
+                    "n_shingles": np.array([len(x) for x in sets], np.int64),
+                    **{name: bits[:, i] for i, name in enumerate([*SAMPLE_BITS, *SET_BITS])},
+                    "bands": pa.array([x.view(np.int64) for x in keys], pa.list_(pa.int64()))})
 
-    longs = ", ".join(f"{name} bigint" for name in (*KEY, "n_shingles", "set_sum", "set_mix", *names))
+    longs = ", ".join(f"{name} bigint" for name in (*KEY, "set_sum", "set_mix", *SKETCH))
     return documents.select(*KEY, "text").mapInArrow(compute, f"{longs}, bands array<bigint>")
 
 
@@ -146,23 +153,25 @@ def near_duplicate_groups(documents: DataFrame, rule: Rule = Rule()) -> DataFram
     signed = signatures(keyed, rule).checkpoint()
     # Documents with equal sets are one node, named by its smallest document.
     same = ["n_shingles", "set_sum", "set_mix"]
-    bits = [f"bits{i}" for i in range(SKETCH_WORDS)]
-    filled = signed.where(F.col("n_shingles") > 0)
-    nodes = (filled.groupBy(*same).agg(F.min(F.struct(*KEY, *bits, "bands")).alias("first")).select(*same, "first.*")
+    nodes = (signed.where(F.col("n_shingles") > 0).groupBy(*same)
+             .agg(F.min(F.struct(*KEY, *SAMPLE_BITS, *SET_BITS, "bands")).alias("first")).select(*same, "first.*")
              .withColumn("node", F.monotonically_increasing_id()).checkpoint())
+    sketches = nodes.select("node", *SKETCH)
     members = nodes.select("node", F.explode("bands").alias("band"))
-    hubs = members.groupBy("band").agg(F.min("node").alias("hub"), F.count("node").alias("n")).where(F.col("n") > 1)
-    shared = members.join(hubs.select("band", "hub"), "band").checkpoint()
-
-    sketches = nodes.select("node", *bits)
-    star = shared.where(F.col("node") != F.col("hub")).select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
-    star = (star.join(sketches.select(F.col("node").alias("a"), *[F.col(x).alias(f"a_{x}") for x in bits]), "a")
-            .join(sketches.select(F.col("node").alias("b"), *[F.col(x).alias(f"b_{x}") for x in bits]), "b")
-            .where(_may_be_near(rule, "a_", "b_")).select("a", "b").checkpoint())
+    sizes = members.groupBy("band").agg(F.count("node").alias("size")).where(F.col("size") > 1)
+    shared = members.join(sizes, "band").checkpoint()
+    weights = shared.groupBy("node").agg(F.sum("size").alias("weight"))
+    hubs = shared.join(weights, "node").groupBy("band").agg(F.max(F.struct("weight", "node")).alias("hub"))
+
+    star = (shared.join(hubs.select("band", F.col("hub.node").alias("hub")), "band").where(F.col("node") != F.col("hub"))
+            .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
+    star = (star.join(_renamed(sketches, "x_"), F.col("a") == F.col("x_node")).join(_renamed(sketches, "y_"), F.col("b") == F.col("y_node"))
+            .where(_may_be_near(rule)).select("a", "b").checkpoint())
     links = confirmed(star, nodes, keyed, rule).checkpoint()
     parts = connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
 
-    rest = _pairs_between_parts(shared, parts, sketches, rule).join(star, ["a", "b"], "left_anti").checkpoint()
+    # A band of two holds no pair that its star has not compared.
+    rest = _pairs_between_parts(shared.where(F.col("size") > 2), parts, sketches, rule).join(star, ["a", "b"], "left_anti").checkpoint()
     more = confirmed(rest, nodes, keyed, rule)
     every = links.unionByName(more).select(F.col("a").alias("src"), F.col("b").alias("dst"))
     groups = connected_components(every)
@@ -179,10 +188,18 @@ def near_duplicate_groups(documents: DataFrame, rule: Rule = Rule()) -> DataFram
                     (F.col(KEY[0]) == F.col("component")).alias("kept")))
 
 
-def _may_be_near(rule: Rule, left: str, right: str) -> Column:
-    """Whether two odd sketches differ in few enough bits."""
-    bits = [F.bit_count(F.col(f"{left}bits{i}").bitwiseXOR(F.col(f"{right}bits{i}"))) for i in range(SKETCH_WORDS)]
-    return reduce(add, bits) <= rule.most_bits
+def _renamed(rows: DataFrame, prefix: str) -> DataFrame:
+    return rows.select(*[F.col(name).alias(prefix + name) for name in rows.columns])
+
+
+def _may_be_near(rule: Rule) -> Column:
+    """Whether the sketches of x and y allow a similarity that makes a link."""
+    def differing(names: list[str]) -> Column:
+        return reduce(add, [F.bit_count(F.col(f"x_{name}").bitwiseXOR(F.col(f"y_{name}"))) for name in names])
+
+    # At a similarity of p percent, (100 - p) / (100 + p) of both sets' shingles are in one set only.
+    both = F.col("x_n_shingles") + F.col("y_n_shingles")
+    return ((100 + rule.percent) * differing(SET_BITS) <= (100 - rule.percent) * both) & (differing(SAMPLE_BITS) <= rule.most_bits)
 
 
 def _pairs_between_parts(shared: DataFrame, parts: DataFrame, sketches: DataFrame, rule: Rule) -> DataFrame:
@@ -197,9 +214,8 @@ def _pairs_between_parts(shared: DataFrame, parts: DataFrame, sketches: DataFram
     largest = (sizes.groupBy("band").agg(F.max(F.struct("n", "part")).alias("top"), F.count("part").alias("parts"))
                .where(F.col("parts") > 1).select("band", F.col("top.part").alias("largest")))
     mixed = placed.join(largest, "band").join(sketches, "node")
-    left = mixed.where(F.col("part") != F.col("largest")).select(*[F.col(x).alias(f"x_{x}") for x in mixed.columns])
-    right = mixed.select(*[F.col(x).alias(f"y_{x}") for x in mixed.columns])
+    left, right = _renamed(mixed.where(F.col("part") != F.col("largest")), "x_"), _renamed(mixed, "y_")
     once = (F.col("y_part") == F.col("y_largest")) | (F.col("x_node") < F.col("y_node"))
     return (left.join(right, (F.col("x_band") == F.col("y_band")) & (F.col("x_part") != F.col("y_part")) & once
-                      & _may_be_near(rule, "x_", "y_"))
+                      & _may_be_near(rule))
             .select(F.least("x_node", "y_node").alias("a"), F.greatest("x_node", "y_node").alias("b")).distinct())
