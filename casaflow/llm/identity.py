@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 #: Names of the two identity columns; operators drop them before they return.
 KEY = ("_doc", "_text_hash")
+#: Stands for a null doc_id.
+NO_ID = -(1 << 63)
 
 
 def with_key(documents: DataFrame) -> DataFrame:
@@ -16,7 +18,7 @@ def with_key(documents: DataFrame) -> DataFrame:
     A null doc_id orders before all others.
     """
     return documents.withColumns({
-        KEY[0]: F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-(1 << 63))),
+        KEY[0]: F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)),
         KEY[1]: F.xxhash64("text")})
 
 

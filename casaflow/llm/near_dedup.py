@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casaflow.llm.bytes_of_text import LOWER, hash_spans, mix, text_slices, word_spans
-from casaflow.llm.identity import KEY, with_key
+from casaflow.llm.identity import KEY, NO_ID, with_key
 from casaflow.operators.components import connected_components
 
 #: Words of 64 bits in the odd sketch of a set's samples, and in that of the whole set.
@@ -141,15 +141,8 @@ def confirmed(pairs: DataFrame, nodes: DataFrame, documents: DataFrame, rule: Ru
     return (both.where(100 * common >= rule.percent * (F.size("set_a") + F.size("set_b") - common)).select("a", "b"))
 
 
-def near_duplicate_groups(documents: DataFrame, rule: Rule = Rule()) -> DataFrame:
-    """One row per document: doc_id, n_shingles, component_id and kept.
-
-    ``component_id`` is the smallest doc_id reachable over links, and ``kept`` says whether it is the
-    row's own. Words are separated by ASCII white space, and A-Z count as a-z. Null and wordless texts
-    have no shingles and no links. Rows that share a doc_id are one document if their texts are equal,
-    and differ otherwise. A null doc_id stays null and orders first.
-    """
-    keyed = with_key(documents.select("doc_id", "text"))
+def _first_of_group(keyed: DataFrame, rule: Rule) -> DataFrame:
+    """Each document's identity, the size of its set, and the smallest identity reachable over links."""
     signed = signatures(keyed, rule).checkpoint()
     # Documents with equal sets are one node, named by its smallest document.
     same = ["n_shingles", "set_sum", "set_mix"]
@@ -177,15 +170,36 @@ def near_duplicate_groups(documents: DataFrame, rule: Rule = Rule()) -> DataFram
     groups = connected_components(every)
 
     labelled = nodes.join(groups.withColumnRenamed("v", "node"), "node", "left").select(
-        *same, KEY[0], F.coalesce("label", "node").alias("label"))
-    smallest = labelled.groupBy("label").agg(F.min(KEY[0]).alias("component"))
-    components = labelled.join(smallest, "label").select(*same, "component")
-    null_id = F.lit(-(1 << 63))
+        *same, F.struct(*KEY).alias("own"), F.coalesce("label", "node").alias("label"))
+    firsts = labelled.groupBy("label").agg(F.min("own").alias("first"))
+    components = labelled.join(firsts, "label").select(*same, "first")
     return (signed.select(*KEY, *same).join(components, same, "left")
-            .withColumn("component", F.coalesce("component", KEY[0]))
-            .select(F.nullif(F.col(KEY[0]), null_id).alias("doc_id"), "n_shingles",
-                    F.nullif(F.col("component"), null_id).alias("component_id"),
-                    (F.col(KEY[0]) == F.col("component")).alias("kept")))
+            .select(*KEY, "n_shingles", F.coalesce("first", F.struct(*KEY)).alias("first")))
+
+
+def near_duplicate_groups(documents: DataFrame, rule: Rule = Rule()) -> DataFrame:
+    """One row per document: doc_id, n_shingles, component_id and kept.
+
+    ``component_id`` is the smallest doc_id reachable over links, and ``kept`` says whether it is the
+    row's own. Words are separated by ASCII white space, and A-Z count as a-z. Null and wordless texts
+    have no shingles and no links. Rows that share a doc_id are one document if their texts are equal,
+    and differ otherwise. A null doc_id stays null and orders first.
+    """
+    own, first = F.col(KEY[0]), F.col("first")[KEY[0]]
+    no_id = F.lit(NO_ID)
+    return _first_of_group(with_key(documents.select("doc_id", "text")), rule).select(
+        F.nullif(own, no_id).alias("doc_id"), "n_shingles", F.nullif(first, no_id).alias("component_id"), (own == first).alias("kept"))
+
+
+def drop_near_duplicates(documents: DataFrame, rule: Rule = Rule()) -> DataFrame:
+    """``documents`` with one row left of each group: the smallest by doc_id, then by a hash of the text.
+
+    All columns pass through, and documents without words stay.
+    """
+    keyed = with_key(documents)
+    groups = _first_of_group(keyed.select(*KEY, "text"), rule)
+    firsts = groups.where(F.struct(*KEY) == F.col("first")).select(*KEY).distinct()
+    return keyed.join(firsts, list(KEY), "left_semi").dropDuplicates(list(KEY)).select(*documents.columns)
 
 
 def _renamed(rows: DataFrame, prefix: str) -> DataFrame:

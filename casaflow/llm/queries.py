@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casaflow.llm import byte_pairs, line_dedup, near_dedup, packing, sharding, surrogates, token_codes, vector_graph
+from casaflow.llm import byte_pairs, line_dedup, near_dedup, packing, quality_rules, sharding, span_dedup, surrogates, token_codes, vector_graph
 from casaflow.llm.tokens import default_tokenizer
 from casaflow.session import scratch_path
 from casaflow.sources.tables import read_table
@@ -62,3 +62,15 @@ def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """The ten nearest other vectors of every hundredth vector."""
     return vector_graph.nearest(read_table(spark, tables, "embeddings"), F.col("vec_id") % 100 == 0, 10)
+
+
+def judged_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Judge the quality of all documents by rules whose accuracies are estimated from all their votes."""
+    measured = quality_rules.measure(read_table(spark, tables, "documents"), ["doc_id"]).checkpoint()
+    judged = quality_rules.judge(measured, quality_rules.fit(measured))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality")
+
+
+def documents_without_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents with the passages cut out that repeat earlier ones."""
+    return span_dedup.remove_repeated_passages(read_table(spark, tables, "documents"))
