@@ -1,9 +1,10 @@
 """Judge document quality by weak supervision: rules vote or abstain, and their accuracies are estimated.
 
 Each rule looks at one measure of a text and votes for good or bad quality, or abstains between its two
-thresholds. Expectation-maximisation over the counts of all vote patterns of the corpus estimates how
-often each rule is right and how many documents are good, without labels. A document's posterior
-probability of being good then weighs its votes by those accuracies, instead of asking it to pass all.
+thresholds. Expectation-maximisation over the counts of all vote patterns of the corpus estimates, without
+labels, how many documents are good and how often each rule casts each vote on good and on bad ones. A
+document's posterior probability of being good then weighs its votes by those accuracies, instead of
+asking it to pass all.
 """
 
 from __future__ import annotations
@@ -29,6 +30,9 @@ _SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _CAPITALS = (np.arange(256) >= ord("A")) & (np.arange(256) <= ord("Z"))
 _LETTERS = _CAPITALS | ((np.arange(256) >= ord("a")) & (np.arange(256) <= ord("z"))) | (np.arange(256) >= 128)
 _ENDS = np.isin(np.arange(256), list(b".!?:;,"))
+#: A rule blames at most this share of good documents. Without a bound, rules that often vote together could
+#: pass for the quality itself, and the documents that only one rule catches for good ones.
+MOST_BLAMED = 0.02
 #: Bytes that don't continue a character.
 _CHARACTERS = (np.arange(256) & 0xC0) != 0x80
 
@@ -55,13 +59,11 @@ class VotingRule:
 
 RULES = [
     VotingRule("symbols", "n_symbols / greatest(n_words, 1)", 0.02, 0.2),
-    VotingRule("repeated_words", "n_repeat_words / greatest(n_words, 1)", 0.01, 0.1),
-    VotingRule("repeated_lines", "n_dup_lines / greatest(n_lines, 1)", 0.05, 0.3),
+    VotingRule("repeated_lines", "n_dup_lines / greatest(n_lines, 1)", 0.2, 0.6),
     VotingRule("capitals", "n_capitals / greatest(n_letters, 1)", 0.15, 0.5),
     VotingRule("distinct_words", "n_distinct_words / greatest(sqrt(n_words), 1)", 3.0, 1.5),
     VotingRule("word_length", "abs(word_chars / greatest(n_words, 1) - 6.5)", 3.0, 4.5),
     VotingRule("punctuation", "n_marks / greatest(n_words, 1)", 0.4, 0.8),
-    VotingRule("length", "n_words", 50, 15),
 ]
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
@@ -133,37 +135,38 @@ def base_failed() -> Column:
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The estimated share of good documents, and how often each rule's votes are right."""
+    """The log odds of good quality before any vote, and what each rule's good, missing or bad vote adds."""
 
-    good_share: float
-    accuracies: tuple[float, ...]
+    prior: float
+    weights: tuple[tuple[float, float, float], ...]
 
     def probability(self, votes: list[Column]) -> Column:
         """Posterior probability of good quality, given the rules' votes."""
-        odds = F.lit(log(self.good_share / (1 - self.good_share)))
-        for vote, right in zip(votes, self.accuracies, strict=True):
-            odds = odds + vote * F.lit(log(right / (1 - right)))
+        odds = F.lit(self.prior)
+        for vote, (good, none, bad) in zip(votes, self.weights, strict=True):
+            odds = odds + F.when(vote > 0, good).when(vote < 0, bad).otherwise(none)
         return 1 / (1 + F.exp(-odds))
 
 
 def fit_votes(patterns: np.ndarray, counts: np.ndarray, tolerance: float = 1e-6) -> LabelModel:
     """Expectation-maximisation over distinct vote patterns (rows of 1, -1 and 0) and their counts.
 
-    Every rule is taken to be right more often than not, which tells good from bad without a label. One
-    smoothing vote each way keeps accuracies off 0 and 1. Ends when no estimate moves by ``tolerance``.
+    A rule may miss most bad documents and still be right whenever it votes bad, so its votes are estimated
+    for good and bad documents apart. The start takes documents without a bad vote as good, which tells the
+    two classes apart without a label. A smoothing vote of each sort keeps shares off zero. Ends when no
+    estimate moves by ``tolerance``.
     """
-    right = np.full(patterns.shape[1], 0.8)
-    share = 0.5
+    cast = np.stack([patterns > 0, patterns == 0, patterns < 0], 2).astype(float)
+    good = np.where((patterns < 0).any(1), 0.1, 0.9)
     while True:
-        odds = log(share / (1 - share)) + patterns @ np.log(right / (1 - right))
-        good = 1 / (1 + np.exp(-odds))
-        agrees = np.where(patterns > 0, good[:, None], 1 - good[:, None]) * (patterns != 0) * counts[:, None]
-        votes = ((patterns != 0) * counts[:, None]).sum(0)
-        before = np.r_[right, share]
-        right = np.clip((agrees.sum(0) + 4) / (votes + 5), 0.55, 0.99)
-        share = float(np.clip((good @ counts + 1) / (counts.sum() + 2), 0.01, 0.99))
-        if np.abs(np.r_[right, share] - before).max() < tolerance:
-            return LabelModel(share, tuple(right.tolist()))
+        of_good = ((good * counts) @ cast.reshape(len(cast), -1)).reshape(-1, 3) + 1
+        of_bad = (((1 - good) * counts) @ cast.reshape(len(cast), -1)).reshape(-1, 3) + 1
+        of_good[:, 2] = np.minimum(of_good[:, 2], MOST_BLAMED * of_good.sum(1))
+        weights = np.log(of_good / of_good.sum(1, keepdims=True)) - np.log(of_bad / of_bad.sum(1, keepdims=True))
+        prior = log((good @ counts + 1) / ((1 - good) @ counts + 1))
+        before, good = good, 1 / (1 + np.exp(-prior - np.einsum("prv,rv->p", cast, weights)))
+        if np.abs(good - before).max(initial=0) < tolerance:
+            return LabelModel(prior, tuple(map(tuple, weights.tolist())))
 
 
 def fit(measured: DataFrame, rules: list[VotingRule] = RULES) -> LabelModel:

@@ -21,10 +21,10 @@ from casaflow.llm.bytes_of_text import hash_spans, mix, text_slices, word_spans
 from casaflow.llm.identity import KEY, position, with_key
 
 #: A span holds at least so many sentences and words. Shorter repetitions are ordinary language.
-SPAN_SENTENCES = 3
-SPAN_WORDS = 20
+SPAN_SENTENCES = 2
+SPAN_WORDS = 16
 #: One word in so many ends a sentence without a mark.
-ANCHOR_WORDS = 16
+ANCHOR_WORDS = 10
 
 _END_MARKS = np.isin(np.arange(256), list(b".!?"))
 
@@ -91,7 +91,7 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     partial aggregation, and the join after it can be split where a span is frequent.
     """
     keyed = with_key(documents)
-    spans = sentence_spans(keyed).checkpoint()
+    spans = sentence_spans(keyed)
     repeated = (spans.groupBy("span").agg(F.count("*").alias("n")).where(F.col("n") > 1).select("span"))
     # Few spans repeat, so their exact first places are found among those rows alone.
     again = spans.join(repeated, "span").withColumn("at", position("sentence")).checkpoint()
