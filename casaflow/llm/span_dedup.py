@@ -24,7 +24,7 @@ from casaflow.llm.identity import KEY, position, with_key
 SPAN_SENTENCES = 2
 SPAN_WORDS = 16
 #: One word in so many ends a sentence without a mark.
-ANCHOR_WORDS = 10
+ANCHOR_WORDS = 12
 
 _END_MARKS = np.isin(np.arange(256), list(b".!?"))
 
