@@ -71,7 +71,7 @@ def shingles(data: np.ndarray, offsets: np.ndarray, words: int) -> list[np.ndarr
     starts, ends, first = word_spans(lower, offsets)
     hashes = hash_spans(lower, starts, ends)
     runs = hashes.copy()
-    for k in range(1, words):
+    for k in range(1, min(words, len(hashes))):
         runs[:len(hashes) - k] = mix(runs[:len(hashes) - k] * np.uint64(3) + hashes[k:])
     found = []
     for a, b in zip(first[:-1], first[1:], strict=True):
