@@ -12,9 +12,10 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 
 from casaflow.plans import cleaning, crawl, history, market, modelling, refresh
-from casaflow.session import local_session
+from casaflow.session import job_session
 
 MODULES = (history, cleaning, market, crawl, modelling, refresh)
 
@@ -29,6 +30,14 @@ def jobs() -> dict:
     return found
 
 
+def parameter(text: str):
+    """A parameter's value: numbers, lists and other JSON by their type, anything else as text."""
+    try:
+        return json.loads(text)
+    except ValueError:
+        return text
+
+
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="casaflow", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", nargs="?")
@@ -42,8 +51,8 @@ def main(argv=None) -> None:
     if args.list or not args.job:
         print("\n".join(sorted(table)))
         return
-    kwargs = dict(p.split("=", 1) for p in args.param)
-    spark = local_session()
+    kwargs = {name: parameter(value) for name, value in (p.split("=", 1) for p in args.param)}
+    spark = job_session()
     df = table[args.job](spark, args.base_dir, **kwargs)
     if args.out:
         df.write.mode("overwrite").parquet(args.out)

@@ -59,7 +59,7 @@ def zscore_filter(df: DataFrame, columns, bound: float = 3.0) -> DataFrame:
     return df.where(zscore_condition(columns, mean_sd(df, columns), bound))
 
 
-def iterative_zscore_filter(df: DataFrame, columns, bound: float = 3.0, max_passes: int = 100) -> tuple[DataFrame, int]:
+def iterative_zscore_filter(df: DataFrame, columns, bound: float = 3.0) -> tuple[DataFrame, int]:
     """Repeat the z-score filter until a pass drops no row.
 
     Each pass adds its bounds to the filter of the previous passes, so the
@@ -70,7 +70,7 @@ def iterative_zscore_filter(df: DataFrame, columns, bound: float = 3.0, max_pass
     current = df
     count = current.count()
     passes = 0
-    while passes < max_passes:
+    while True:
         passes += 1
         stats = mean_sd(current, columns)
         nxt = current.where(zscore_condition(columns, stats, bound))
@@ -78,7 +78,6 @@ def iterative_zscore_filter(df: DataFrame, columns, bound: float = 3.0, max_pass
         if n == count:
             return current, passes
         current, count = nxt, n
-    return current, passes
 
 
 def numeric_summary(df: DataFrame, columns=None) -> DataFrame:

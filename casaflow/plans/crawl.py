@@ -82,7 +82,7 @@ def index_page_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     runs = read_table(spark, base_dir, "crawl_runs")
     plan = runs.groupBy("property_kind", "run_date").agg(F.max("max_pages").alias("max_pages"),
                                                          F.min("url_prefix").alias("url_prefix"))
-    expected = plan.select("property_kind", "run_date", "url_prefix",
+    expected = plan.where(F.col("max_pages") >= 1).select("property_kind", "run_date", "url_prefix",
                            F.explode(F.sequence(F.lit(1), F.col("max_pages"))).alias("page_no"))
     expected = expected.withColumn("url", F.concat(F.col("url_prefix"), F.col("page_no").cast("string")))
     good = (P.good_pages(pages_with_runs(spark, base_dir)).where(F.col("page_kind") == "index")
@@ -173,9 +173,9 @@ def pivot_listing_attributes(spark: SparkSession, base_dir: str) -> DataFrame:
     aggs = []
     for c in APARTMENT_ATTRIBUTES:
         hit = F.when(F.col("column_name") == c, v)
-        aggs += [F.min(hit).alias(c), F.count_distinct(hit).alias(f"_n_{c}")]
+        aggs += [F.min(hit).alias(c), F.max(hit).alias(f"_max_{c}")]
     wide = pairs.groupBy("run_date", "offer_id").agg(*aggs)
-    n_conf = reduce(lambda a, b: a + b, [(F.col(f"_n_{c}") >= 2).cast("int") for c in APARTMENT_ATTRIBUTES])
+    n_conf = reduce(lambda a, b: a + b, [F.coalesce(F.col(c) != F.col(f"_max_{c}"), F.lit(False)).cast("int") for c in APARTMENT_ATTRIBUTES])
     return wide.select("run_date", "offer_id", *APARTMENT_ATTRIBUTES, n_conf.alias("n_conflicts"))
 
 

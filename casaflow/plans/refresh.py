@@ -7,14 +7,15 @@ Steps, each writing to a folder under ``output_root``:
 2. add the snapshot to the typed history ``history`` (dynamic partition
    overwrite, so only that date's partition is rewritten);
 3. merge the week into the latest stored current-listings state and write
-   it as ``current/v=<date>`` (an idempotent, order-free merge; the first
-   run builds the state from the history);
+   it as ``current/v=<date>`` (an idempotent, order-free merge; weeks of the
+   history since that state are merged, too);
 4. publish the shortlist and the top ten of that date.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,11 +71,13 @@ def _stored_versions(spark: SparkSession, folder: str) -> list[str]:
 
 
 def previous_state(spark: SparkSession, base_dir: str, root: str, day: dt.date) -> DataFrame:
-    """The current-listings state before ``day``: the latest stored version, else rebuilt from the history."""
+    """The current-listings state before ``day``: the latest stored version and the history's weeks since then."""
+    weeks = apartment_history(spark, base_dir).where(F.col("snapshot_date") < F.lit(day))
     earlier = [v for v in _stored_versions(spark, f"{root}/current") if v < day.isoformat()]
-    if earlier:
-        return spark.read.schema(HI.CURRENT_STATE_SCHEMA).parquet(f"{root}/current/v={earlier[-1]}")
-    return HI.week_state(apartment_history(spark, base_dir).where(F.col("snapshot_date") < F.lit(day)))
+    if not earlier:
+        return HI.week_state(weeks)
+    stored = spark.read.schema(HI.CURRENT_STATE_SCHEMA).parquet(f"{root}/current/v={earlier[-1]}")
+    return HI.merge_state(stored, HI.week_state(weeks.where(F.col("snapshot_date") > F.lit(dt.date.fromisoformat(earlier[-1])))))
 
 
 def weekly_refresh(spark: SparkSession, base_dir: str, run_date=None, output_root: str | None = None) -> DataFrame:
@@ -85,7 +88,8 @@ def weekly_refresh(spark: SparkSession, base_dir: str, run_date=None, output_roo
     day = run_date or latest_run_date(spark, base_dir)
     if isinstance(day, str):
         day = dt.date.fromisoformat(day)
-    root = output_root or f"{work_dir(spark)}/refresh"
+    # Each dataset has a state of its own.
+    root = output_root or f"{work_dir(spark)}/refresh-{hashlib.sha1(base_dir.rstrip('/').encode()).hexdigest()[:16]}"
     snapshot = crawl.build_apartment_snapshot(spark, base_dir, day, output_path=f"{root}/snapshots/apartments")
     new_rows = snapshot_as_history(spark.read.parquet(f"{root}/snapshots/apartments")
                                    .where(F.col("snapshot_date") == F.lit(day)))

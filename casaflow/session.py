@@ -6,6 +6,7 @@ import re
 import tempfile
 import uuid
 
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 # Settings every job here relies on: ANSI mode (bad casts are caught with
@@ -35,6 +36,16 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "casaf
     return builder.getOrCreate()
 
 
+def job_session(app: str = "casaflow") -> SparkSession:
+    """A session on the master that spark-submit names, or a local one where there is none."""
+    if not SparkConf().contains("spark.master"):
+        return local_session(app=app)
+    builder = SparkSession.builder.appName(app)
+    for key, value in DEFAULT_CONF.items():
+        builder = builder.config(key, value)
+    return builder.getOrCreate()
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 

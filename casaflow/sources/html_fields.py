@@ -54,24 +54,26 @@ class PageFieldParser(HTMLParser):
         return any(pred(e) for e in self.stack)
 
     def _start_capture(self, element: _Element, field: str, extra=None):
-        buf = [field, [], extra]
+        # The field's place is taken now, so that nested elements stay in document order.
+        found = self.fields["items" if field == "item" else field]
+        buf = [field, [], extra, found, len(found)]
+        found.append(None)
         element.captures.append(buf)
         self.open_texts.append(buf)
 
     def _close(self, element: _Element):
         for buf in element.captures:
             self._finish(buf)
-            self.open_texts.remove(buf)
+        self.open_texts = [buf for buf in self.open_texts if not any(buf is own for own in element.captures)]
 
     def _finish(self, buf):
-        field, parts, extra = buf
+        field, parts, extra, found, place = buf
         text = "".join(parts)
         if field == "item":
             label, sep, value = text.partition(":")
-            self.fields["items"].append((extra, label.strip(EDGE_WHITESPACE),
-                                         value.strip(EDGE_WHITESPACE) if sep else None))
+            found[place] = (extra, label.strip(EDGE_WHITESPACE), value.strip(EDGE_WHITESPACE) if sep else None)
         else:
-            self.fields[field].append(text)
+            found[place] = text
 
     def _pop_to(self, index: int):
         while len(self.stack) > index:
@@ -111,11 +113,9 @@ class PageFieldParser(HTMLParser):
             for e in reversed(self.stack):
                 if e.tag == "ul":
                     cls = e.attrs.get("class")
-                    if cls == MAIN_LIST_CLASS:
-                        self._start_capture(element, "item", "main")
-                    elif cls == BUILDING_LIST_CLASS:
-                        self._start_capture(element, "item", "building")
-                    break
+                    if cls in (MAIN_LIST_CLASS, BUILDING_LIST_CLASS):
+                        self._start_capture(element, "item", "main" if cls == MAIN_LIST_CLASS else "building")
+                        break
         self.stack.append(element)
 
     def handle_startendtag(self, tag, attrs_list):
@@ -133,11 +133,11 @@ class PageFieldParser(HTMLParser):
         for buf in self.open_texts:
             buf[1].append(data)
 
+    def parse_marked_section(self, i, report=1):
+        """Read ``<![...]>`` as a comment, as browsers do; the base class raises on unknown sections."""
+        return self.parse_bogus_comment(i)
+
     def finish(self) -> dict:
-        try:
-            self.close()
-        except Exception:
-            pass
         self._pop_to(0)
         return self.fields
 
@@ -148,6 +148,7 @@ def parse_page(html: str | None) -> dict:
     if html:
         try:
             parser.feed(html)
-        except Exception:
-            pass
+            parser.close()
+        except (AssertionError, ValueError):
+            pass  # what was read before the fault is kept, and nothing is read twice
     return parser.finish()

@@ -14,8 +14,8 @@ from __future__ import annotations
 
 import hashlib
 import json
-import os
 import uuid
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -28,14 +28,12 @@ _SCHEMAS: dict[tuple, str] = {}
 
 def _code_version() -> str:
     """Hash of the parsing code (``functions`` and ``sources``), part of every store key."""
-    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     digest = hashlib.sha1()
     for sub in ("functions", "sources"):
-        folder = os.path.join(root, sub)
-        for name in sorted(os.listdir(folder)):
-            if name.endswith(".py"):
-                with open(os.path.join(folder, name), "rb") as fh:
-                    digest.update(name.encode() + fh.read())
+        # Works for a package in a zip file, too.
+        for file in sorted((resources.files("casaflow") / sub).iterdir(), key=lambda file: file.name):
+            if file.name.endswith(".py"):
+                digest.update(file.name.encode() + file.read_bytes())
     return digest.hexdigest()[:16]
 
 
@@ -76,7 +74,8 @@ def stored(spark: SparkSession, source_path, name: str, build, partition_col: st
         if not fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
             plan = plan or build(spark)
             attempt = f"{target}.attempt-{uuid.uuid4().hex[:12]}"
-            plan.write.mode("overwrite").partitionBy(partition_col).parquet(attempt)
+            # Only a static overwrite leaves the _SUCCESS file that later sessions look for.
+            plan.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(partition_col).parquet(attempt)
             _, ap, _ = _fs(spark, attempt)
             if not fs.exists(p):
                 fs.rename(ap, p)
