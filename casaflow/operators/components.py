@@ -17,6 +17,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges never becomes one group; each round is checkpointed.
     """
     edges = _larger_first(edges.select("src", "dst")).checkpoint()
+    before = _summary(edges)
     while True:
         both = edges.union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
         nearest = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("low"))
@@ -27,10 +28,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         small = (joined.where(F.col("dst") != F.col("low")).select(F.col("dst").alias("src"), F.col("low").alias("dst"))
                  .union(nearest.select("src", F.col("low").alias("dst"))))
         small = _larger_first(small).checkpoint()
-        if _same(edges, small):
+        after = _summary(small)
+        if after == before:
             stars = small.select(F.col("src").alias("v"), F.col("dst").alias("label"))
             return stars.union(small.select(F.col("dst").alias("v"), F.col("dst").alias("label")).distinct())
-        edges = small
+        edges, before = small, after
 
 
 def _larger_first(edges: DataFrame) -> DataFrame:
@@ -38,10 +40,7 @@ def _larger_first(edges: DataFrame) -> DataFrame:
             .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct())
 
 
-def _same(before: DataFrame, after: DataFrame) -> bool:
-    """Whether two sets of edges are equal, by their counts and sums of two hashes."""
-    def summary(edges: DataFrame) -> tuple:
-        hashes = [F.sum(F.xxhash64("src", "dst", F.lit(seed)).cast("decimal(38,0)")) for seed in (1, 2)]
-        return tuple(edges.agg(F.count("src"), *hashes).first())
-
-    return summary(before) == summary(after)
+def _summary(edges: DataFrame) -> tuple:
+    """Count and sums of two hashes, which tell sets of edges apart."""
+    hashes = [F.sum(F.xxhash64("src", "dst", F.lit(seed)).cast("decimal(38,0)")) for seed in (1, 2)]
+    return tuple(edges.agg(F.count("src"), *hashes).first())
