@@ -165,12 +165,14 @@ def _first_of_group(keyed: DataFrame, rule: Rule) -> DataFrame:
 
     # A band of two holds no pair that its star has not compared.
     rest = _pairs_between_parts(shared.where(F.col("size") > 2), parts, sketches, rule).join(star, ["a", "b"], "left_anti").checkpoint()
-    more = confirmed(rest, nodes, keyed, rule)
-    every = links.unionByName(more).select(F.col("a").alias("src"), F.col("b").alias("dst"))
-    groups = connected_components(every)
-
-    labelled = nodes.join(groups.withColumnRenamed("v", "node"), "node", "left").select(
-        *same, F.struct(*KEY).alias("own"), F.coalesce("label", "node").alias("label"))
+    placed = nodes.select("node", *same, F.struct(*KEY).alias("own")).join(parts.withColumnRenamed("v", "node"), "node", "left")
+    labelled = placed.withColumn("label", F.coalesce("label", "node"))
+    if not rest.isEmpty():
+        # What these links connect are whole components, so only components are nodes here.
+        part = labelled.select("node", "label")
+        bridges = (confirmed(rest, nodes, keyed, rule).join(part.toDF("a", "src"), "a").join(part.toDF("b", "dst"), "b").select("src", "dst"))
+        wholes = connected_components(bridges).toDF("label", "whole")
+        labelled = labelled.join(wholes, "label", "left").withColumn("label", F.coalesce("whole", "label"))
     firsts = labelled.groupBy("label").agg(F.min("own").alias("first"))
     components = labelled.join(firsts, "label").select(*same, "first")
     return (signed.select(*KEY, *same).join(components, same, "left")
