@@ -15,7 +15,7 @@ from casaflow.operators.joins import join_null_safe
 from casaflow.operators.quantiles import grouped_quantiles
 from casaflow.operators.rank import number_rows, top_n_with_ties
 from casaflow.plans.crawl import index_links, page_fields
-from casaflow.plans.history import apartment_history
+from casaflow.plans.history import apartment_history, house_history
 from casaflow.sources import snapshots as S
 
 QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9)
@@ -58,10 +58,10 @@ def criteria_filter(spark: SparkSession, base_dir: str) -> DataFrame:
                                       "total_price", "floor_position", "source_file")
 
 
-def live_links(spark: SparkSession, base_dir: str, day) -> DataFrame:
-    """Links on the apartment index pages of ``day``, with the offer ID of each."""
+def live_links(spark: SparkSession, base_dir: str, day, kind: str = "apartment") -> DataFrame:
+    """Links on the index pages of ``day`` for one kind of property, with the offer ID of each."""
     fields = page_fields(spark, base_dir).where(
-        (F.col("property_kind") == "apartment") & (F.col("run_date") == F.lit(day)))
+        (F.col("property_kind") == kind) & (F.col("run_date") == F.lit(day)))
     return index_links(fields).select(F.col("url").alias("link"), id_from_url(F.col("url")).alias("link_id"))
 
 
@@ -104,6 +104,38 @@ def top_ten_apartments(spark: SparkSession, base_dir: str, as_of: str = presets.
     return top.withColumn("position", F.row_number().over(w).cast("int")).select("position", *SHORTLIST_COLUMNS)
 
 
+HOUSE_SHORTLIST_COLUMNS = ["id", "rooms", "bathrooms", "land_area", "usable_area", "construction_year", "total_price",
+                           "price_per_sqm", "website"]
+
+
+def land_area_sqm(text: Column) -> Column:
+    """Square metres in a land area text: its first number, times 100 where it is given in ares ("ari")."""
+    number = F.nullif(F.regexp_extract(text, "[0-9]+", 0), F.lit("")).cast("double")
+    return number * F.when(F.lower(text).contains("ari"), 100.0).otherwise(1.0)
+
+
+def house_shortlist(spark: SparkSession, base_dir: str, as_of: str = presets.DEFAULT_AS_OF,
+                    max_total_price: float | None = None) -> DataFrame:
+    """The latest snapshot's recent houses with land that are still online, cheapest per m² first.
+
+    ``max_total_price`` keeps only cheaper ones. A house with several live links has a row for each.
+    """
+    d = snapshot_day(as_of)
+    rows = house_history(spark, base_dir).where(
+        (F.col("snapshot_date") == F.lit(d)) & (F.col("usable_area") > presets.MIN_USABLE_AREA)
+        & (F.col("construction_year") > presets.MIN_CONSTRUCTION_YEAR) & F.col("total_price").isNotNull())
+    if max_total_price is not None:
+        rows = rows.where(F.col("total_price") < max_total_price)
+    rows = (rows.withColumns({"land_area": land_area_sqm(F.col("land_area")),
+                              "price_per_sqm": F.col("total_price") / F.col("usable_area")})
+            .where(F.col("land_area") > 0).select(*HOUSE_SHORTLIST_COLUMNS[:-1]).distinct())
+    links = exclude_localities(live_links(spark, base_dir, d, "house"), column="link").distinct()
+    found = rows.join(links, rows["id"] == links["link_id"]).withColumn("website", F.col("link"))
+    first = ["price_per_sqm", "id", "website"]
+    order = [F.col(c).asc() for c in [*first, *[c for c in HOUSE_SHORTLIST_COLUMNS if c not in first]]]
+    return number_rows(found.select(*HOUSE_SHORTLIST_COLUMNS), order).select("position", *HOUSE_SHORTLIST_COLUMNS)
+
+
 def top_priced_listings(spark: SparkSession, base_dir: str, n: int = 10,
                         as_of: str = presets.DEFAULT_AS_OF) -> DataFrame:
     """The ``n`` most expensive rows of the latest snapshot, ties at the boundary kept."""
