@@ -15,7 +15,7 @@ from casaflow.operators.joins import join_null_safe
 from casaflow.operators.quantiles import grouped_quantiles
 from casaflow.operators.rank import number_rows, top_n_with_ties
 from casaflow.plans.crawl import index_links, page_fields
-from casaflow.plans.history import apartment_history, house_history
+from casaflow.plans.history import apartment_history, house_history, union_property_histories
 from casaflow.sources import snapshots as S
 
 QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9)
@@ -435,3 +435,26 @@ l AS (SELECT locality, snapshot_date, med, lag(snapshot_date) OVER (PARTITION BY
 SELECT locality, snapshot_date, pd, pm, med, CASE WHEN pm <> 0 THEN (med - pm) / pm * 100 END FROM l
 WHERE pd IS NOT NULL"""), ["locality", "snapshot_date", "previous_date", "previous_median", "median_price_per_sqm",
                            "change_pct"])
+
+
+def asking_price_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly price index per kind of property, from listings priced both in a week and in the one before.
+
+    ``change`` is the geometric mean of their price ratios, so a changing mix of listings doesn't move the
+    index. It starts at 100 and stays where no listing can be compared. A listing's price is its smallest of
+    the week.
+    """
+    weeks = (union_property_histories(spark, base_dir)
+             .where(F.col("id").isNotNull() & F.col("snapshot_date").isNotNull() & (F.col("total_price") > 0))
+             .groupBy("property_kind", "id", "snapshot_date").agg(F.min("total_price").alias("price")))
+    by_date = Window.partitionBy("property_kind").orderBy("snapshot_date")
+    dates = (weeks.select("property_kind", "snapshot_date").distinct()
+             .withColumn("date_before", F.lag("snapshot_date").over(by_date)))
+    own = Window.partitionBy("property_kind", "id").orderBy("snapshot_date")
+    ratios = weeks.select("property_kind", "snapshot_date", F.lag("snapshot_date").over(own).alias("own_before"),
+                          F.log(F.col("price") / F.lag("price").over(own)).alias("log_ratio"))
+    matched = F.when(F.col("own_before") == F.col("date_before"), F.col("log_ratio"))
+    changes = (ratios.join(dates, ["property_kind", "snapshot_date"]).groupBy("property_kind", "snapshot_date")
+               .agg(F.count(matched).alias("n_matched"), F.avg(matched).alias("log_change")))
+    return changes.select("property_kind", "snapshot_date", "n_matched", F.exp("log_change").alias("change"),
+                          (100 * F.exp(F.sum(F.coalesce("log_change", F.lit(0.0))).over(by_date))).alias("price_index"))

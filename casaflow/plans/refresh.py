@@ -71,13 +71,16 @@ def _stored_versions(spark: SparkSession, folder: str) -> list[str]:
 
 
 def previous_state(spark: SparkSession, base_dir: str, root: str, day: dt.date) -> DataFrame:
-    """The current-listings state before ``day``: the latest stored version and the history's weeks since then."""
+    """The current-listings state before ``day``: the latest stored version and the history's weeks since then.
+
+    The stored version's own week counts, too: the history may list apartments whose pages that crawl missed.
+    """
     weeks = apartment_history(spark, base_dir).where(F.col("snapshot_date") < F.lit(day))
     earlier = [v for v in _stored_versions(spark, f"{root}/current") if v < day.isoformat()]
     if not earlier:
         return HI.week_state(weeks)
     stored = spark.read.schema(HI.CURRENT_STATE_SCHEMA).parquet(f"{root}/current/v={earlier[-1]}")
-    return HI.merge_state(stored, HI.week_state(weeks.where(F.col("snapshot_date") > F.lit(dt.date.fromisoformat(earlier[-1])))))
+    return HI.merge_state(stored, HI.week_state(weeks.where(F.col("snapshot_date") >= F.lit(dt.date.fromisoformat(earlier[-1])))))
 
 
 def weekly_refresh(spark: SparkSession, base_dir: str, run_date=None, output_root: str | None = None) -> DataFrame:
