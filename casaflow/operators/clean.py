@@ -149,7 +149,7 @@ def fill_constants(df: DataFrame, fills=presets.CONSTANT_FILLS) -> DataFrame:
 
 
 def global_medians(df: DataFrame, columns) -> dict:
-    """Exact medians of ``columns`` over all rows (bounded or distributed, see ``quantiles``)."""
+    """Exact medians of ``columns`` over all rows."""
     from casaflow.operators.quantiles import column_quantiles
 
     return {c: q[0] for c, q in column_quantiles(df, columns, [0.5]).items()}
@@ -165,10 +165,13 @@ def fill_medians(df: DataFrame, columns=presets.MEDIAN_FILLS, medians: dict | No
 def fill_modes(df: DataFrame, columns) -> DataFrame:
     """Missing values become the column's most frequent value (ties: smallest).
 
-    The modes come from one aggregate row, so no group is gathered anywhere.
+    Rows are counted per value first, so no task gathers the values of a column.
     """
-    row = df.agg(*[F.mode(c, True).alias(c) for c in columns]).first()
-    return df.withColumns({c: F.coalesce(F.col(c), F.lit(row[c]).cast(df.schema[c].dataType)) for c in columns})
+    entries = F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("string").alias("value")) for c in columns])
+    counts = (df.select(F.inline(entries)).where(F.col("value").isNotNull())
+              .groupBy("name", "value").agg(F.count(F.lit(1)).alias("n")))
+    modes = dict(counts.groupBy("name").agg(F.min_by("value", F.struct(-F.col("n"), "value"))).collect())
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(modes.get(c)).cast(df.schema[c].dataType)) for c in columns})
 
 
 def missing_count(columns) -> Column:

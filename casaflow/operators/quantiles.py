@@ -1,105 +1,63 @@
-"""Exact quantiles (linear interpolation) that stay distributed for huge groups.
+"""Exact quantiles (linear interpolation) that no task gathers a group for.
 
-Spark's ``percentile`` and ``median`` keep a map of every distinct value of a
-group in the task that finishes the group. That is fine for areas, years and
-counts, but a continuous measure over a week of a very large history would
-not fit. ``grouped_quantiles`` first measures the largest distinct count of
-any group (an approximate count, one aggregate); below ``max_distinct`` it
-uses ``percentile``; above it, it numbers each group's values in order with
-``rank.number_rows`` (range-partitioned, no group gathered in one task) and
-reads the two neighbouring order statistics of each quantile.
-
-The quantile of sorted values x1..xn at p is the value at 1-based position
-1 + (n - 1) p, interpolated between its neighbours.
+Rows are counted per distinct value first, so a value that repeats very often is one row. The counts are
+range-partitioned in order, and running totals within each range and over the ranges give the positions
+that each value covers. The quantile of sorted values x1..xn at p is the value at 1-based position
+1 + (n - 1) p, interpolated between its neighbours. One method serves every size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casaflow.operators.joins import broadcast_if_small, join_null_safe
-from casaflow.operators.rank import number_rows
-
-DEFAULT_MAX_DISTINCT = 2_000_000
-
-
-def _largest_group(df: DataFrame, col: str, group: list[str]) -> int:
-    counts = df.groupBy(*group).agg(F.approx_count_distinct(col, 0.05).alias("d")) if group else \
-        df.agg(F.approx_count_distinct(col, 0.05).alias("d"))
-    return counts.agg(F.max("d")).first()[0] or 0
-
+from casaflow.operators.joins import join_null_safe
+from casaflow.session import work_dir
 
-def grouped_quantiles(df: DataFrame, col: str, probs, group: list[str] | None = None,
-                      max_distinct: int | None = None) -> DataFrame:
-    """One row per group with ``q_<i>`` columns, the exact quantiles of ``col`` at ``probs``.
 
-    Nulls are ignored; a group with no values gets nulls. Groups are the
-    distinct values of ``group`` among all rows (an empty list means one
-    global row).
-    """
-    max_distinct = DEFAULT_MAX_DISTINCT if max_distinct is None else max_distinct
-    group = list(group or [])
-    probs = [float(p) for p in probs]
-    names = [f"q_{i}" for i in range(len(probs))]
-    values = df.select(*group, F.col(col).cast("double").alias("_v"))
-    if _largest_group(values.where(F.col("_v").isNotNull()), "_v", group) <= max_distinct:
-        agg = [F.percentile("_v", probs).alias("_q")]
-        out = values.groupBy(*group).agg(*agg) if group else values.agg(*agg)
-        return out.select(*group, *[F.get(F.col("_q"), i).alias(n) for i, n in enumerate(names)])
-    present = values.where(F.col("_v").isNotNull())
-    ranked = number_rows(present, [F.col("_v")], group=group, name="_pos")
-    sizes = present.groupBy(*group).agg(F.count(F.lit(1)).alias("_n")) if group else \
-        present.agg(F.count(F.lit(1)).alias("_n"))
-    wanted = sizes.select(*group, "_n", F.explode(F.array(*[
-        F.struct(F.lit(i).alias("i"), (F.lit(1.0) + (F.col("_n") - 1) * F.lit(p)).alias("h")) for i, p in
-        enumerate(probs)])).alias("w"))
-    wanted = wanted.select(*group, F.col("w.i").alias("i"), F.col("w.h").alias("h"))
-    targets = wanted.select(*group, "i", "h", F.explode(F.array_distinct(F.array(
-        F.floor("h").cast("int"), F.ceil("h").cast("int")))).alias("_pos"))
-    targets = broadcast_if_small(targets, 1_000_000)
-    picked = join_null_safe(ranked, targets, [*group, "_pos"])
-    per_q = picked.groupBy(*group, "i", "h").agg(
-        F.min_by("_v", "_pos").alias("lo"), F.max_by("_v", "_pos").alias("hi"))
-    per_q = per_q.select(*group, "i", (F.col("lo") + (F.col("h") - F.floor("h")) * (F.col("hi") - F.col("lo")))
-                         .alias("q"))
-    wide = per_q.groupBy(*group).agg(*[F.max(F.when(F.col("i") == i, F.col("q"))).alias(n)
-                                       for i, n in enumerate(names)])
-    if group:
-        return join_null_safe(values.select(*group).distinct(), wide, group, "left")
-    return _global_row(values, wide, names)
+def quantiles_of_counts(counts: DataFrame, probs, group: list[str]) -> DataFrame:
+    """``q_<i>`` columns per group, from distinct values ``value`` that stand for ``n_rows`` rows each."""
+    work_dir(counts.sparkSession)
+    # The checkpoint fixes which task holds which range; ranges ascend with the task's number.
+    ranged = (counts.repartitionByRange(*[F.col(g) for g in group], F.col("value"))
+              .withColumn("_range", F.spark_partition_id()).checkpoint())
+    before = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = (ranged.groupBy("_range", *group).agg(F.sum("n_rows").alias("_in_range"))
+              .select("_range", *group, F.coalesce(F.sum("_in_range").over(before), F.lit(0)).alias("_before"),
+                      F.sum("_in_range").over(Window.partitionBy(*group)).alias("_n")))
+    within = Window.partitionBy("_range", *group).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    placed = (join_null_safe(ranged.withColumn("_running", F.sum("n_rows").over(within)), ranges, ["_range", *group])
+              .withColumn("_last", F.col("_before") + F.col("_running")))
 
+    def quantile(p: float) -> Column:
+        place = 1 + (F.col("_n") - 1) * F.lit(p)
+        low, high = F.floor(place), F.ceil(place)
 
-def _global_row(values: DataFrame, wide: DataFrame, names) -> DataFrame:
-    row = wide.first()
-    spark = values.sparkSession
-    return spark.createDataFrame([tuple(row[n] if row else None for n in names)],
-                                 ", ".join(f"{n} double" for n in names))
+        def value_at(position: Column) -> Column:
+            return F.max(F.when((F.col("_last") - F.col("n_rows") < position) & (position <= F.col("_last")), F.col("value")))
 
+        share = F.max(place - low)
+        return F.when(share == 0, value_at(low)).otherwise((1 - share) * value_at(low) + share * value_at(high))
 
-def global_quantiles(df: DataFrame, col: str, probs, max_distinct: int | None = None) -> list:
-    """Exact quantiles of ``col`` over all rows, as Python floats (or None)."""
-    row = grouped_quantiles(df, col, probs, [], max_distinct).first()
-    return [row[f"q_{i}"] for i in range(len(probs))]
+    return placed.groupBy(*group).agg(*[quantile(float(p)).alias(f"q_{i}") for i, p in enumerate(probs)])
 
 
-def column_quantiles(df: DataFrame, cols, probs, max_distinct: int | None = None) -> dict:
-    """``{column: [quantiles]}`` over all rows for several columns.
+def grouped_quantiles(df: DataFrame, col: str, probs, group: list[str] | None = None) -> DataFrame:
+    """One row per group with ``q_<i>`` columns, the exact quantiles of ``col`` at ``probs``.
 
-    One aggregate measures every column's distinct count; the columns within
-    the bound share one ``percentile`` aggregate, the others are computed
-    with distributed positions one by one.
+    Nulls are ignored; a group with no values gets nulls. Groups are the distinct values of ``group``
+    among all rows (an empty list means one global row).
     """
-    max_distinct = DEFAULT_MAX_DISTINCT if max_distinct is None else max_distinct
-    cols = list(cols)
-    probs = [float(p) for p in probs]
-    distinct = df.agg(*[F.approx_count_distinct(F.col(c), 0.05).alias(c) for c in cols]).first()
-    small = [c for c in cols if (distinct[c] or 0) <= max_distinct]
-    out = {}
-    if small:
-        row = df.agg(*[F.percentile(F.col(c).cast("double"), probs).alias(c) for c in small]).first()
-        out.update({c: list(row[c]) if row[c] is not None else [None] * len(probs) for c in small})
-    for c in cols:
-        if c not in out:
-            out[c] = global_quantiles(df, c, probs, max_distinct)
-    return out
+    group = list(group or [])
+    values = df.select(*group, F.col(col).cast("double").alias("value"))
+    counts = values.where(F.col("value").isNotNull()).groupBy(*group, "value").agg(F.count(F.lit(1)).alias("n_rows"))
+    found = quantiles_of_counts(counts, probs, group)
+    return join_null_safe(values.select(*group).distinct(), found, group, "left") if group else found
+
+
+def column_quantiles(df: DataFrame, cols, probs) -> dict:
+    """``{column: [quantiles]}`` over all rows for several columns, found in one pass (None without values)."""
+    cols, probs = list(cols), list(probs)
+    entries = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("number")) for c in cols])
+    found = grouped_quantiles(df.select(F.inline(entries)), "number", probs, ["column_name"]).collect()
+    return {c: [None] * len(probs) for c in cols} | {r[0]: list(r[1:]) for r in found}

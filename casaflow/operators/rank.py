@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casaflow.operators.joins import join_null_safe
+from casaflow.operators.joins import broadcast_if_small, join_null_safe
 from casaflow.session import work_dir
 
 
@@ -18,8 +18,9 @@ def number_rows(df: DataFrame, order: list[Column], group: list[str] | None = No
     ``group + order``, each row takes ``monotonically_increasing_id`` (whose
     low bits count rows within a task), and the sorted result is checkpointed
     so the ids are fixed. A small table of per-(task, group) counts, at most
-    tasks + groups rows, gives each task's starting offset; it is broadcast
-    back. ``order`` must be a total order for positions to be deterministic.
+    tasks + groups rows, gives each task's starting offset and is joined back.
+    Positions are bigint. ``order`` must be a total order for them to be
+    deterministic.
     """
     group = group or []
     keys = [F.col(g) for g in group] + list(order)
@@ -32,8 +33,8 @@ def number_rows(df: DataFrame, order: list[Column], group: list[str] | None = No
     w = Window.partitionBy(*group).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1) if group else \
         Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0))).drop("_n")
-    joined = join_null_safe(tagged, F.broadcast(offsets), ["_task", *group])
-    pos = (F.col("_mid") - F.col("_first") + F.col("_offset") + 1).cast("int")
+    joined = join_null_safe(tagged, broadcast_if_small(offsets), ["_task", *group])
+    pos = (F.col("_mid") - F.col("_first") + F.col("_offset") + 1)
     return joined.withColumn(name, pos).drop("_mid", "_task", "_first", "_offset")
 
 

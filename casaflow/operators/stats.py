@@ -84,8 +84,7 @@ def numeric_summary(df: DataFrame, columns=None) -> DataFrame:
     """Per numeric column: min, quartiles (linear interpolation), median, mean, max, nulls.
 
     Min, mean, max and null counts come from one aggregate; the quartiles
-    from ``quantiles.column_quantiles``, which stays distributed for columns
-    with very many distinct values.
+    from ``quantiles.column_quantiles``.
     """
     from casaflow.operators.quantiles import column_quantiles
 

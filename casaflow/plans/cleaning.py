@@ -79,7 +79,7 @@ def audit_rows(h: DataFrame, checks=presets.AUDIT_CHECKS) -> DataFrame:
     order = [F.col("value").desc(), F.col("id").asc(), F.col("snapshot_date").asc_nulls_first(),
              F.col("source_file").asc()]
     numbered = number_rows(failed, order, group=["check"])
-    return numbered.select("check", "position", "id", "snapshot_date", "value", "source_file")
+    return numbered.select("check", F.col("position").cast("int"), "id", "snapshot_date", "value", "source_file")
 
 
 def outlier_audit(spark: SparkSession, base_dir: str) -> DataFrame:

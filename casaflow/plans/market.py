@@ -93,7 +93,7 @@ def shortlist_candidates(spark: SparkSession, base_dir: str, as_of: str = preset
 def shortlist_apartments(spark: SparkSession, base_dir: str, as_of: str = presets.DEFAULT_AS_OF) -> DataFrame:
     """The latest snapshot's qualifying apartments still online, cheapest per m² first."""
     numbered = number_rows(shortlist_candidates(spark, base_dir, as_of), shortlist_order())
-    return numbered.select("position", *SHORTLIST_COLUMNS)
+    return numbered.select(F.col("position").cast("int"), *SHORTLIST_COLUMNS)
 
 
 def top_ten_apartments(spark: SparkSession, base_dir: str, as_of: str = presets.DEFAULT_AS_OF,
@@ -133,7 +133,8 @@ def house_shortlist(spark: SparkSession, base_dir: str, as_of: str = presets.DEF
     found = rows.join(links, rows["id"] == links["link_id"]).withColumn("website", F.col("link"))
     first = ["price_per_sqm", "id", "website"]
     order = [F.col(c).asc() for c in [*first, *[c for c in HOUSE_SHORTLIST_COLUMNS if c not in first]]]
-    return number_rows(found.select(*HOUSE_SHORTLIST_COLUMNS), order).select("position", *HOUSE_SHORTLIST_COLUMNS)
+    return number_rows(found.select(*HOUSE_SHORTLIST_COLUMNS), order).select(
+        F.col("position").cast("int"), *HOUSE_SHORTLIST_COLUMNS)
 
 
 def top_priced_listings(spark: SparkSession, base_dir: str, n: int = 10,

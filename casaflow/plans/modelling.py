@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from casaflow.operators import clean as C
 from casaflow.operators.joins import broadcast_if_small
 from casaflow.plans.cleaning import imputed, statistical_clean
+from casaflow.operators.quantiles import column_quantiles, grouped_quantiles
 from casaflow.plans.history import apartment_history
 from casaflow.plans.market import locality
 
@@ -40,11 +41,12 @@ def price_model(train: DataFrame, seed: int = 7, trees: int = 40, depth: int = 8
 
 
 def holdout_features(h: DataFrame) -> DataFrame:
-    """Hold-out rows lacking a price, imputed and encoded like the cleaned rows."""
-    base = h.drop("website")
-    filled = imputed(base)
-    missing = filled.where(F.col("price").isNull())
-    return C.normalize_layout_comfort(missing)
+    """Hold-out rows lacking a price, imputed and encoded like the cleaned rows, at known or predicted places."""
+    filled = imputed(h)
+    found = predicted_locations(filled).withColumns({"latitude": F.col("predicted_latitude"), "longitude": F.col("predicted_longitude")})
+    known = filled.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    missing = known.unionByName(found.select(*filled.columns)).where(F.col("price").isNull())
+    return C.normalize_layout_comfort(missing.drop("website"))
 
 
 def price_prediction(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -58,26 +60,32 @@ def price_prediction(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def location_imputation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Predicted coordinates for history rows lacking latitude or longitude.
+    """Predicted coordinates for history rows lacking latitude or longitude, see ``predicted_locations``."""
+    return predicted_locations(apartment_history(spark, base_dir)).select(
+        "id", "snapshot_date", "source_file", "predicted_latitude", "predicted_longitude", "method")
+
+
+def predicted_locations(h: DataFrame) -> DataFrame:
+    """The rows of ``h`` that lack latitude or longitude, with predicted ones and the method used.
 
     Methods in order: ``own_weeks`` (the listing's most frequent position in
     other weeks), ``locality`` (median position of rows with the same URL
     locality), ``city`` (median of all positions).
     """
-    h = apartment_history(spark, base_dir).withColumn("locality", locality(F.col("website")))
+    h = h.withColumn("locality", locality(F.col("website")))
     both = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     known = h.where(both)
     own = C.usual_positions(known).withColumnsRenamed({"usual_latitude": "own_lat", "usual_longitude": "own_lon"})
-    by_loc = (known.where(F.col("locality").isNotNull()).groupBy("locality")
-              .agg(F.median("latitude").alias("loc_lat"), F.median("longitude").alias("loc_lon")))
-    city = known.agg(F.median("latitude").alias("lat"), F.median("longitude").alias("lon")).first()
-    target = h.where(~both).select("id", "snapshot_date", "source_file", "locality")
-    j = target.join(own, "id", "left").join(broadcast_if_small(by_loc, 100_000), "locality", "left")
+    placed = known.where(F.col("locality").isNotNull())
+    by_loc = (grouped_quantiles(placed, "latitude", [0.5], ["locality"]).withColumnRenamed("q_0", "loc_lat")
+              .join(grouped_quantiles(placed, "longitude", [0.5], ["locality"]).withColumnRenamed("q_0", "loc_lon"), "locality"))
+    city = column_quantiles(known, ["latitude", "longitude"], [0.5])
+    j = h.where(~both).join(own, "id", "left").join(broadcast_if_small(by_loc, 100_000), "locality", "left")
     method = (F.when(F.col("own_lat").isNotNull(), "own_weeks").when(F.col("loc_lat").isNotNull(), "locality")
               .otherwise("city"))
     return j.select(
-        "id", "snapshot_date", "source_file",
-        F.coalesce("own_lat", "loc_lat", F.lit(city["lat"])).alias("predicted_latitude"),
-        F.coalesce("own_lon", "loc_lon", F.lit(city["lon"])).alias("predicted_longitude"),
+        *h.columns,
+        F.coalesce("own_lat", "loc_lat", F.lit(city["latitude"][0]).cast("double")).alias("predicted_latitude"),
+        F.coalesce("own_lon", "loc_lon", F.lit(city["longitude"][0]).cast("double")).alias("predicted_longitude"),
         method.alias("method"),
-    )
+    ).drop("locality")

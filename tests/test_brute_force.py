@@ -198,9 +198,8 @@ def test_typed_cleaning_profile(spark, base_dir):
     assert len({r.n_rows for r in prof.values()}) == 1
 
 
-@pytest.mark.parametrize("max_distinct", [0, 10_000_000])
-def test_grouped_quantiles_both_paths(spark, max_distinct):
-    from casaflow.operators.quantiles import global_quantiles, grouped_quantiles
+def test_quantiles_equal_sorted_lists(spark):
+    from casaflow.operators.quantiles import column_quantiles, grouped_quantiles
     rng = random.Random(11)
     rows = [(rng.choice(["a", "b", None]), rng.choice([None, float(rng.randint(0, 50))])) for _ in range(400)]
     rows += [("c", None)]
@@ -215,13 +214,21 @@ def test_grouped_quantiles_both_paths(spark, max_distinct):
         lo, hi = math.floor(h), math.ceil(h)
         return xs[lo - 1] + (h - lo) * (xs[hi - 1] - xs[lo - 1])
 
-    got = {r.g: (r.q_0, r.q_1, r.q_2) for r in grouped_quantiles(df, "x", probs, ["g"], max_distinct).collect()}
+    got = {r.g: (r.q_0, r.q_1, r.q_2) for r in grouped_quantiles(df, "x", probs, ["g"]).collect()}
     for g in ("a", "b", None, "c"):
         xs = [x for gg, x in rows if gg == g and x is not None]
         want = tuple(q(xs, p) for p in probs)
         assert all((a is None and b is None) or abs(a - b) < 1e-9 for a, b in zip(got[g], want)), (g, got[g], want)
     allx = [x for _, x in rows if x is not None]
-    assert [round(v, 9) for v in global_quantiles(df, "x", probs, max_distinct)] == [round(q(allx, p), 9) for p in probs]
+    assert [round(v, 9) for v in column_quantiles(df, ["x"], probs)["x"]] == [round(q(allx, p), 9) for p in probs]
+    assert column_quantiles(df.where("false"), ["x"], probs) == {"x": [None] * 3}
+
+
+def test_quantiles_past_the_integer_range(spark):
+    from casaflow.operators.quantiles import quantiles_of_counts
+
+    counts = spark.createDataFrame([(1.0, 3_000_000_000), (2.0, 3_000_000_000), (9.0, 1)], "value double, n_rows bigint")
+    assert tuple(quantiles_of_counts(counts, [0.0, 0.49, 0.5, 0.9, 1.0], []).first()) == (1.0, 1.0, 2.0, 2.0, 9.0)
 
 
 def test_skew_split_join_keeps_every_row(spark):

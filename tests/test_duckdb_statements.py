@@ -73,19 +73,3 @@ def test_job_matches_duckdb_statement(spark, base_dir, duck, job, sql):
     want = rows_of_duck(duck, sql)
     assert df.columns == [d[0] for d in duck.execute(sql).description]
     assert_same_rows(got, want)
-
-
-FORCED = [
-    (market.weekly_market_summary, market.WEEKLY_MARKET_SUMMARY_SQL),
-    (market.locality_price_stats, market.LOCALITY_PRICE_STATS_SQL),
-    (cleaning.impute_listings, cleaning.IMPUTE_LISTINGS_SQL),
-    (cleaning.numeric_summary, cleaning.NUMERIC_SUMMARY_SQL),
-]
-
-
-@pytest.mark.parametrize("job,sql", FORCED, ids=[c[0].__name__ for c in FORCED])
-def test_distributed_quantiles_match_duckdb_statement(spark, base_dir, duck, job, sql, monkeypatch):
-    from casaflow.operators import quantiles
-
-    monkeypatch.setattr(quantiles, "DEFAULT_MAX_DISTINCT", 0)
-    assert_same_rows(rows_of_spark(job(spark, base_dir)), rows_of_duck(duck, sql))
