@@ -206,8 +206,8 @@ def sparse_column_report(df: DataFrame, max_missing: float = 0.3, columns=None)
 
 def drop_sparse_columns(df: DataFrame, max_missing: float = 0.3, columns=None) -> DataFrame:
     """``df`` without the columns that are more than ``max_missing`` null."""
-    report = sparse_column_report(df, max_missing, columns).where(~F.col("kept")).collect()
-    return df.drop(*[r["column_name"] for r in report])
+    report = sparse_column_report(df, max_missing, columns).collect()
+    return df.drop(*[r["column_name"] for r in report if not r["kept"]])
 
 
 def usual_positions(h: DataFrame) -> DataFrame:

@@ -15,8 +15,9 @@ from casaflow.operators import stats as ST
 from casaflow.operators.joins import skew_split_join
 from casaflow.operators.rank import number_rows
 from casaflow.plans.history import apartment_history
+from casaflow.session import scratch_path
 from casaflow.sources import snapshots as S
-from casaflow.sources.tables import write_partitions
+from casaflow.sources.tables import write_tables
 
 KEYS = ["id", "snapshot_date", "source_file"]
 TEXT_COLUMNS = ["title", "compartments", "comfort", "height_code", "structure", "type", "vat", "website"]
@@ -111,19 +112,23 @@ TYPED_CLEAN_COLUMNS = ["id", "title", "snapshot_date", "compartments", "compartm
 def clean_typed_listings(spark: SparkSession, base_dir: str, output_path: str | None = None) -> DataFrame:
     """H cleaned by type: trimmed text, encoded levels, numeric height, zero-filled parking, likely houses.
 
-    With ``output_path`` the result is also written there, partitioned by
-    snapshot date.
+    ``cleaned`` and ``profile`` (rows and column types) are written below
+    ``output_path``, or else below a new work folder.
     """
-    out = typed_clean(apartment_history(spark, base_dir))
-    if output_path:
-        write_partitions(out, output_path)
-    return out
+    cleaned = typed_clean(apartment_history(spark, base_dir))
+    folder = output_path or scratch_path(spark, "typed-cleaning")
+    stored = write_tables({"cleaned": cleaned}, folder)["cleaned"]
+    write_tables({"profile": column_types(stored)}, folder)
+    return stored
+
+
+def column_types(df: DataFrame) -> DataFrame:
+    return ST.table_profile(df).select("column_name", "position", "data_type", "n_rows")
 
 
 def typed_cleaning_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row count and column types of the typed cleaning's result, one row per column."""
-    return ST.table_profile(typed_clean(apartment_history(spark, base_dir))).select(
-        "column_name", "position", "data_type", "n_rows")
+    return column_types(typed_clean(apartment_history(spark, base_dir)))
 
 
 def bounded_clean(h: DataFrame) -> DataFrame:
@@ -133,13 +138,10 @@ def bounded_clean(h: DataFrame) -> DataFrame:
 def clean_bounded_listings(spark: SparkSession, base_dir: str, output_path: str | None = None) -> DataFrame:
     """H without implausible counts and years, missing values kept.
 
-    With ``output_path`` the cleaned table is written there; the summaries
-    before and after and the audit lists come from ``bounded_cleaning_report``.
+    The tables of ``bounded_cleaning_report`` are written below ``output_path``,
+    or else below a new work folder.
     """
-    out = bounded_clean(apartment_history(spark, base_dir))
-    if output_path:
-        write_partitions(out, output_path)
-    return out
+    return write_tables(bounded_cleaning_report(spark, base_dir), output_path or scratch_path(spark, "bounded-cleaning"))["cleaned"]
 
 
 def bounded_cleaning_report(spark: SparkSession, base_dir: str) -> dict:
@@ -183,19 +185,17 @@ def statistical_clean(h: DataFrame) -> dict:
 def clean_statistical_listings(spark: SparkSession, base_dir: str, output_path: str | None = None) -> DataFrame:
     """H cleaned by statistics: hold-out set aside, imputed, z-score outliers dropped, categories cleaned.
 
-    With ``output_path`` the hold-out and the cleaned table are written to
-    ``<output_path>/holdout`` and ``<output_path>/cleaned``.
+    ``holdout``, ``cleaned`` and the tables of ``statistical_cleaning_report``
+    are written below ``output_path``, or else below a new work folder.
     """
-    parts = statistical_clean(apartment_history(spark, base_dir))
-    if output_path:
-        write_partitions(parts["holdout"], f"{output_path}/holdout")
-        write_partitions(parts["cleaned"], f"{output_path}/cleaned")
-    return parts["cleaned"]
+    folder = output_path or scratch_path(spark, "statistical-cleaning")
+    cleaned = write_tables(statistical_clean(apartment_history(spark, base_dir)), folder)["cleaned"]
+    write_tables(statistical_cleaning_report(cleaned), folder)
+    return cleaned
 
 
-def statistical_cleaning_report(spark: SparkSession, base_dir: str) -> dict:
+def statistical_cleaning_report(cleaned: DataFrame) -> dict:
     """Category counts and the count of rows still missing comfort after the statistical cleaning."""
-    cleaned = statistical_clean(apartment_history(spark, base_dir))["cleaned"]
     return {
         "category_counts": ST.category_counts(cleaned, {"compartments": "compartments_rank",
                                                         "comfort": "comfort_rank"}),
@@ -206,17 +206,13 @@ def statistical_cleaning_report(spark: SparkSession, base_dir: str) -> dict:
 def holdout_split(spark: SparkSession, base_dir: str, output_path: str | None = None) -> DataFrame:
     """Every H row flagged ``holdout`` when price or latitude is missing.
 
-    With ``output_path`` the two halves are written to ``holdout`` and
-    ``modelling`` below it.
+    The two halves are written to ``holdout`` and ``modelling`` below
+    ``output_path``, or else below a new work folder.
     """
-    h = apartment_history(spark, base_dir)
-    out = C.holdout_flag(h).select("id", "snapshot_date", "price", "latitude", "longitude", "source_file",
-                                   "holdout")
-    if output_path:
-        flagged = C.holdout_flag(h)
-        write_partitions(flagged.where("holdout").drop("holdout"), f"{output_path}/holdout")
-        write_partitions(flagged.where("NOT holdout").drop("holdout"), f"{output_path}/modelling")
-    return out
+    flagged = C.holdout_flag(apartment_history(spark, base_dir))
+    write_tables({"holdout": flagged.where("holdout").drop("holdout"), "modelling": flagged.where("NOT holdout").drop("holdout")},
+                 output_path or scratch_path(spark, "holdout-split"))
+    return flagged.select("id", "snapshot_date", "price", "latitude", "longitude", "source_file", "holdout")
 
 
 def impute_listings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -269,18 +265,14 @@ def drop_sparse_columns(spark: SparkSession, base_dir: str, max_missing: float =
                         output_path: str | None = None) -> DataFrame:
     """Per column, its null share after sparse rows are dropped and whether it is kept.
 
-    With ``output_path`` the kept rows are written there without the dropped
-    columns.
+    The kept rows are written without the dropped columns to ``listings`` below
+    ``output_path``, or else below a new work folder.
     """
     kept = C.drop_sparse_rows(apartment_history(spark, base_dir), max_missing, HISTORY_COLUMNS).drop("n_missing")
     report = C.sparse_column_report(kept, max_missing, HISTORY_COLUMNS)
-    if output_path:
-        dropped = [r["column_name"] for r in report.where(~F.col("kept")).collect()]
-        slim = kept.drop(*dropped)
-        if "snapshot_date" in slim.columns:
-            write_partitions(slim, output_path)
-        else:
-            slim.write.mode("overwrite").parquet(output_path)
+    dropped = [r["column_name"] for r in report.collect() if not r["kept"]]
+    if len(dropped) < len(HISTORY_COLUMNS):  # without rows, no column is kept
+        write_tables({"listings": kept.drop(*dropped)}, output_path or scratch_path(spark, "dense-columns"))
     return report
 
 

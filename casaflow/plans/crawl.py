@@ -21,7 +21,8 @@ from casaflow.plans.history import apartment_history
 from casaflow.sources import pages as P
 from casaflow.sources import snapshots as S
 from casaflow.sources import store
-from casaflow.sources.tables import read_table, spread_for_parsing, write_partitions
+from casaflow.session import scratch_path
+from casaflow.sources.tables import read_table, spread_for_parsing, write_partitions, write_tables
 
 FIELD_COLUMNS = ["page_id", "offer_ids", "titles", "price_attrs", "price_texts", "vat_notes", "items", "map_urls"]
 
@@ -366,12 +367,18 @@ def snapshot_rows(fields: DataFrame, labels: DataFrame, property_kind: str) -> t
     return grouped.select(*cols), conflicts
 
 
+def snapshot_from_pages(spark: SparkSession, base_dir: str, property_kind: str, run_date=None) -> DataFrame:
+    """The snapshot rows of each crawl date (or of ``run_date``), not yet stored."""
+    pages = snapshot_pages(page_fields(spark, base_dir), property_kind, run_date)
+    return snapshot_rows(pages, label_map(spark, base_dir), property_kind)[0]
+
+
 def build_snapshot(spark: SparkSession, base_dir: str, property_kind: str, run_date=None,
                    output_path: str | None = None) -> DataFrame:
-    pages = snapshot_pages(page_fields(spark, base_dir), property_kind, run_date)
-    rows, _ = snapshot_rows(pages, label_map(spark, base_dir), property_kind)
-    if output_path:
-        write_partitions(rows, output_path)
+    rows = snapshot_from_pages(spark, base_dir, property_kind, run_date)
+    if output_path is None:
+        return write_tables({"snapshots": rows}, scratch_path(spark, f"{property_kind}-snapshots"))["snapshots"]
+    write_partitions(rows, output_path)
     return rows
 
 
@@ -379,8 +386,8 @@ def build_apartment_snapshot(spark: SparkSession, base_dir: str, run_date=None,
                              output_path: str | None = None) -> DataFrame:
     """The dated 25-column apartment snapshot of each crawl date (or of ``run_date``).
 
-    With ``output_path`` each date is written as its own partition; a rerun of
-    a date replaces only that partition. A restarted run's pages merge with
+    Each date is written as its own partition, to ``output_path`` or else to a
+    new work folder; a rerun of a date replaces only that partition. A restarted run's pages merge with
     the stopped run's because pages are keyed by run date, not run.
     """
     return build_snapshot(spark, base_dir, "apartment", run_date, output_path)

@@ -28,6 +28,21 @@ def write_partitions(df: DataFrame, path: str, partition_col: str = "snapshot_da
     )
 
 
+def write_tables(tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Write each table to a new folder of its name below ``folder`` and return them as stored.
+
+    Tables with a snapshot_date are partitioned by it. A folder that exists already is an error, so no
+    earlier result is ever replaced.
+    """
+    stored = {}
+    for name, table in tables.items():
+        dates = ["snapshot_date"] if {"snapshot_date"} < set(table.columns) else []
+        rows = table.sortWithinPartitions(*dates) if dates else table
+        rows.write.option("partitionOverwriteMode", "static").partitionBy(*dates).parquet(f"{folder}/{name}")
+        stored[name] = table.sparkSession.read.schema(table.schema).parquet(f"{folder}/{name}").select(*table.columns)
+    return stored
+
+
 def spread_for_parsing(df: DataFrame) -> DataFrame:
     """``df`` spread over the cluster's cores when its scan yields fewer partitions.
 
