@@ -14,8 +14,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes hashed at a time, and bytes of text handled at a time; they bound the working memory.
-HASH_BLOCK = 1 << 20
-SLICE_BYTES = 4 << 20
+HASH_BLOCK = 1 << 18
+SLICE_BYTES = 1 << 20
 
 #: White space that separates words: space, tab, line feed, vertical tab, form feed, carriage return.
 IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -78,7 +78,7 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
         base = starts[first]
         last = max(first + 1, int(np.searchsorted(ends, base + HASH_BLOCK, "right")))
         part = data[base:ends[last - 1]].astype(np.uint64)
-        power, inverse = _powers(1 << max(20, int(len(part)).bit_length()))
+        power, inverse = _powers(max(HASH_BLOCK, 1 << (len(part) - 1).bit_length()))
         part += np.uint64(1)
         part *= power[:len(part)]
         sums = np.zeros(len(part) + 1, np.uint64)
