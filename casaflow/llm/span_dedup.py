@@ -1,8 +1,8 @@
 """Remove passages that repeat elsewhere in the corpus, by sliding spans of consecutive sentences.
 
 A sentence ends at a full stop, question or exclamation mark or a line's end. Long sentences also end
-after anchor words, picked by the words' own hashes, so that a passage pasted into running text is cut at
-the same places as its original. Every run of several consecutive sentences is hashed. Where a run occurs
+after anchor words, the ones of lowest hash among their neighbours, so that a passage pasted into running
+text is cut at the same places as its original. Every run of several consecutive sentences is hashed. Where a run occurs
 more than once, its first occurrence in (doc_id, position) order stays, and the sentences that any later
 occurrence covers are removed.
 """
@@ -23,12 +23,23 @@ from casaflow.llm.identity import KEY, position, with_key
 #: A span holds at least so many sentences and words. Shorter repetitions are ordinary language.
 SPAN_SENTENCES = 2
 SPAN_WORDS = 16
-#: One word in so many ends a sentence without a mark.
+#: Of so many words in a row, at least one ends a sentence. With 12, any 51 words hold a whole span that is
+#: cut alike wherever they stand: 12 words at most before the first such cut, 27 in the span, 12 after it.
 ANCHOR_WORDS = 12
 
 _END_MARKS = np.isin(np.arange(256), list(b".!?"))
 
 
+def _anchors(hashes: np.ndarray, closes: np.ndarray) -> np.ndarray:
+    """The last word of lowest hash in each window of ``ANCHOR_WORDS`` words that holds no sentence's end."""
+    if len(hashes) < ANCHOR_WORDS:
+        return np.zeros(0, np.int64)
+    ended = np.r_[0, np.cumsum(closes)]
+    free = np.flatnonzero(ended[ANCHOR_WORDS:] == ended[:-ANCHOR_WORDS])
+    windows = np.lib.stride_tricks.sliding_window_view(hashes, ANCHOR_WORDS)[free]
+    return free + ANCHOR_WORDS - 1 - windows[:, ::-1].argmin(1)
+
+
 def sentences(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """The words of some texts and their sentences.
 
@@ -38,9 +49,10 @@ def sentences(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     starts, ends, first = word_spans(data, offsets)
     hashes = hash_spans(data, starts, ends)
     breaks = np.r_[0, np.cumsum(data == 10)]
-    closes = _END_MARKS[data[ends - 1]] | (hashes % np.uint64(ANCHOR_WORDS) == 0)
+    closes = _END_MARKS[data[ends - 1]]
     closes[:-1] |= breaks[starts[1:]] > breaks[ends[:-1]]
     closes[first[1:][first[1:] > 0] - 1] = True
+    closes[_anchors(hashes, closes)] = True
     begins = np.r_[0, np.flatnonzero(closes) + 1]
     return starts, ends, hashes, begins, np.searchsorted(begins, first)
 

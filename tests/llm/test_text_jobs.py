@@ -174,6 +174,14 @@ def test_pasted_passage_is_cut_out(spark, nothing):
     assert span_dedup.remove_repeated_passages(nothing).count() == 0
 
 
+def test_any_passage_of_51_words_is_found(spark):
+    passages = [words(51, 1000 + i) for i in range(150)]
+    texts = [f"{words(30, 2000 + i)} {passages[i % 150]} {words(30, 3000 + i)}" for i in range(300)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = span_dedup.remove_repeated_passages(documents).where("n_removed_sentences > 0").collect()
+    assert {r.doc_id for r in found} == set(range(150, 300))
+
+
 def test_near_duplicates_equal_brute_force(spark, documents, nothing):
     base = words(60, 20).split()
     made = []
