@@ -212,6 +212,14 @@ def test_near_duplicates_equal_brute_force(spark, documents, nothing):
     assert near_dedup.near_duplicate_groups(nothing).count() == 0
 
 
+def test_documents_without_ids_stay_apart(spark):
+    # These made-up texts have the same crc32.
+    texts = ["plumless", "buckeroo"]
+    assert len({zlib.crc32(text.encode()) for text in texts}) == 1
+    documents = spark.createDataFrame([(None, text) for text in texts], "doc_id bigint, text string")
+    assert {r.text for r in near_dedup.drop_near_duplicates(documents).collect()} == set(texts)
+
+
 def test_surrogates_are_consistent_and_distinct(spark, documents, nothing, rows):
     texts = ["Write to ann.lee@mail.example or call +1 (555) 010-2030. Mrs. Anna Petrova agreed.",
              "ann.lee@mail.example, 10.1.2.3, card 4000 1234 5678 9010; Herr Petrova, Госпожа Иванова", "Nothing to see.", None]
