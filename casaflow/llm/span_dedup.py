@@ -57,25 +57,35 @@ def sentences(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     return starts, ends, hashes, begins, np.searchsorted(begins, first)
 
 
-def _spans(words: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, first sentence and number of sentences of each span of one text.
+def _spans(words: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Hash, first sentence and number of sentences of each span of one text, and its longer runs.
 
-    A span starts at every sentence and is the shortest run that is long enough.
+    A span starts at every sentence and is the shortest run that is long enough. Its longer runs have one
+    more sentence each and are the shortest ones that end where they do, so that the last sentences of a
+    repeated passage are covered too. Returned are their number for each span and the hashes of them all.
     """
     starts = begins[:-1] - begins[0]
     stops = begins[1:] - begins[0]
     last = np.maximum(np.arange(len(starts)) + SPAN_SENTENCES - 1, np.searchsorted(stops, starts + SPAN_WORDS))
     there = np.flatnonzero(last < len(stops))
     last = last[there]
+    more = np.maximum(np.r_[last[1:], len(stops)] - last - 1, 0)[:len(last)]
     # Sums of hashes that depend on the place in the text become equal again when divided by the start's factor.
     factor = np.multiply.accumulate(np.r_[np.uint64(1), np.full(len(words), 0xD6E8FEB86659FD93, np.uint64)])
     inverse = np.multiply.accumulate(np.r_[np.uint64(1), np.full(len(words), pow(0xD6E8FEB86659FD93, -1, 1 << 64), np.uint64)])
     sums = np.r_[np.uint64(0), np.cumsum(words * factor[:-1], dtype=np.uint64)]
-    return mix((sums[stops[last]] - sums[starts[there]]) * inverse[starts[there]]), there, last - there + 1
+
+
+    def run_hash(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        return mix((sums[stops[last]] - sums[starts[first]]) * inverse[starts[first]])
+
+    step = np.arange(more.sum()) - np.repeat(np.cumsum(more) - more, more) + 1
+    return (run_hash(there, last), there, last - there + 1, more,
+            run_hash(np.repeat(there, more), np.repeat(last, more) + step))
 
 
 def sentence_spans(documents: DataFrame) -> DataFrame:
-    """One row per span: its hash, its place ``at`` and the number of sentences it covers."""
+    """One row per span: its hash, its first sentence, how many it covers, and the hashes of its longer runs."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in text_slices(batch, "text"):
@@ -85,13 +95,15 @@ def sentence_spans(documents: DataFrame) -> DataFrame:
                 held = [i for i, x in enumerate(found) if x is not None and len(x[0])]
                 if held:
                     doc = pa.array(np.repeat(held, [len(found[i][0]) for i in held]))
-                    span, sentence, covers = (np.concatenate([found[i][k] for i in held]) for k in range(3))
+                    span, sentence, covers, more, longer = (np.concatenate([found[i][k] for i in held]) for k in range(5))
+                    ends = pa.array(np.r_[0, np.cumsum(more)], pa.int32())
                     yield pa.RecordBatch.from_pydict({
                         **{name: rows.column(name).take(doc) for name in KEY}, "span": span.view(np.int64),
-                        "sentence": pa.array(sentence, pa.int32()), "covers": pa.array(covers, pa.int32())})
+                        "sentence": pa.array(sentence, pa.int32()), "covers": pa.array(covers, pa.int32()),
+                        "longer": pa.ListArray.from_arrays(ends, pa.array(longer.view(np.int64)), mask=pa.array(more == 0))})
 
     longs = ", ".join(f"{name} bigint" for name in (*KEY, "span"))
-    return documents.select(*KEY, "text").mapInArrow(cut, f"{longs}, sentence int, covers int")
+    return documents.select(*KEY, "text").mapInArrow(cut, f"{longs}, sentence int, covers int, longer array<bigint>")
 
 
 def remove_repeated_passages(documents: DataFrame) -> DataFrame:
@@ -106,9 +118,16 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     spans = sentence_spans(keyed)
     repeated = (spans.groupBy("span").agg(F.count("*").alias("n")).where(F.col("n") > 1).select("span"))
     # Few spans repeat, so their exact first places are found among those rows alone.
-    again = spans.join(repeated, "span").withColumn("at", position("sentence")).checkpoint()
-    firsts = again.groupBy("span").agg(F.min("at").alias("first"))
-    later = again.join(firsts, "span").where(F.col("at") != F.col("first"))
+    again = spans.join(repeated, "span").checkpoint()
+    # A longer run repeats only where the span that it begins with does.
+    longer = (again.select(*KEY, "sentence", "covers", F.posexplode("longer").alias("more", "span"))
+              .withColumn("covers", F.col("covers") + F.col("more") + 1))
+
+    def later_places(runs: DataFrame) -> DataFrame:
+        firsts = runs.groupBy("span").agg(F.min(position("sentence")).alias("first"))
+        return runs.join(firsts, "span").where(position("sentence") != F.col("first")).select(*KEY, "sentence", "covers")
+
+    later = later_places(again).unionByName(later_places(longer))
     covered = F.array_distinct(F.flatten(F.collect_set(F.sequence("sentence", F.col("sentence") + F.col("covers") - 1))))
     gone = later.groupBy(*KEY).agg(covered.alias("_gone"))
 

@@ -174,6 +174,14 @@ def test_pasted_passage_is_cut_out(spark, nothing):
     assert span_dedup.remove_repeated_passages(nothing).count() == 0
 
 
+def test_the_last_sentence_of_a_passage_goes_too(spark):
+    passage = f"{words(12, 50)}. {words(5, 51)}. {words(10, 52)}."
+    texts = [f"{words(8, 53 + i)}. {passage} {words(8, 63 + i)}." for i in range(2)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.doc_id: r.text for r in span_dedup.remove_repeated_passages(documents).collect()}
+    assert found == {0: texts[0], 1: texts[1].replace(f"{passage} ", "")}
+
+
 def test_any_passage_of_51_words_is_found(spark):
     passages = [words(51, 1000 + i) for i in range(150)]
     texts = [f"{words(30, 2000 + i)} {passages[i % 150]} {words(30, 3000 + i)}" for i in range(300)]
