@@ -3,12 +3,17 @@
 Found are e-mail addresses, phone, card and social-security numbers, account numbers (IBAN), IPv4
 addresses, access tokens and names after a form of address. Each distinct value gets one surrogate
 for the whole corpus, so mentions that refer to one another still do, and a check over all surrogates
-gives two values never the same one. Digits stay digits and letters keep their case; names keep the
+gives two values never the same one. The words of a name are also replaced where they stand without a
+form of address in the same document. Digits stay digits and letters keep their case; names keep the
 gender of the form of address and the script they are written in.
 """
 
 from __future__ import annotations
 
+import hashlib
+import unicodedata
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +26,19 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 _MEN = "Mr|Herrn|Herr|Señor|Monsieur|Signor|Господин|Κύριος"
 _WOMEN = "Mrs|Ms|Miss|Frau|Señora|Madame|Signora|Госпожа|Κυρία"
 _TITLE = rf"(?:{_MEN}|{_WOMEN}|Dr|Prof)"
-_NAME = r"\p{Lu}[\p{L}\p{M}'’-]+"
+#: Further titles that may follow a form of address, as in "Frau Dr. med. Müller".
+_TITLES = rf"{_TITLE}\.?(?:[ -](?:{_TITLE}|Professor(?:in)?|Doktor|Doctor|Ing|med|phil|jur|rer|nat|h|c)(?![\p{{L}}\p{{M}}])\.?)*+"
+#: Capitalised words that begin a sentence or follow a name without being part of it.
+_NO_NAME = ("The|This|That|These|Those|He|She|It|We|You|They|His|Her|Their|In|On|At|As|And|But|Or|If|When|While|After|Before|For|From|To|Of|"
+            "Der|Die|Das|Ein|Eine|Er|Sie|Es|Wir|Und|Aber|Im|Am|Als|Wenn|Nach|Le|Les|Il|Elle|Et|Mais|Dans|El|Los|Las|Ella|Pero|En|"
+            "Lui|Lei|Ma|Он|Она|Они|Но|И|В|На|Ο|Η|Το|Και|Αυτός|Αυτή")
+_WORD = rf"(?!(?:{_TITLE}|{_NO_NAME})(?![\p{{L}}\p{{M}}]))\p{{Lu}}[\p{{L}}\p{{M}}]++"
+_INITIAL = rf"\p{{Lu}}(?:\.|['’](?=\p{{Lu}}\p{{L}})|(?= {_WORD}))"
+_PARTICLE = r"(?:van|von|der|den|de|del|della|la|le|di|da|dos|du|zu|zur|al|el|bin|ibn|ter|ten|y|e)[ -]|d['’]"
+#: Any number of names and initials, with particles before them.
+_NAME = rf"(?:{_PARTICLE}){{0,3}}(?:{_WORD}|{_INITIAL})(?:[ -]?(?:{_PARTICLE}){{0,3}}(?:{_WORD}|{_INITIAL}))*+"
+#: A capitalised word and the initials before it, which may be a name found elsewhere in the document.
+_MENTION = rf"(?<![{_ALNUM}\p{{M}}])(?:\p{{Lu}}\.[ -]?)*+\p{{Lu}}[\p{{L}}\p{{M}}]++"
 
 #: Each kind's pattern; where several match at one place, the first does.
 PATTERNS = {
@@ -33,11 +50,11 @@ PATTERNS = {
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "iban": rf"(?<![{_ALNUM}])[A-Z]{{2}}\d{{2}}(?: ?[A-Z0-9]{{4}}){{3,7}}(?: ?[A-Z0-9]{{1,3}})?(?![{_ALNUM}])",
     "card": r"(?<!\d)(?:\d[ -]?){12,18}\d(?!\d)",
-    "person": rf"(?<![{_ALNUM}]){_TITLE}\.? {_NAME}(?: {_NAME})?",
+    "person": rf"(?<![{_ALNUM}]){_TITLES} {_NAME}",
 }
 ANY = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
 #: A cheap test that every text with a match passes: all kinds but names hold a digit or an at sign.
-MAY_MATCH = rf"[0-9@]|{_TITLE}\.? \p{{Lu}}"
+MAY_MATCH = rf"[0-9@]|{_TITLE}\.?[ -]\p{{L}}"
 
 #: Parts that surrogate names are built from, and their endings for men, women and surnames.
 _SYLLABLES = {
@@ -60,21 +77,39 @@ def _kind(found: Column) -> Column:
     return kind
 
 
-def _title_length(found: Column) -> Column:
-    return F.length(F.regexp_extract(found, rf"^{_TITLE}\.? ", 0))
+def _name_parts(found: Column) -> tuple[Column, Column, Column, Column]:
+    """Titles, first names and surname (with initials after it) of a found name, and the first names' kind."""
+    title = F.regexp_extract(found, rf"^{_TITLES} ", 0)
+    name = F.substr(found, F.length(title) + 1)
+    surname = F.regexp_extract(name, r"[^ ]*\p{Lu}[\p{L}\p{M}]+[^ ]*(?: ?\p{Lu}\.)*$", 0)
+    first = F.substr(name, F.lit(1), F.length(name) - F.length(surname))
+    return title, first, surname, F.when(title.rlike(rf"(?:{_WOMEN})[ .]"), F.lit("woman:")).otherwise(F.lit("man:"))
 
 
 def _entities(found: Column) -> Column:
     """The values to replace in a found text, each as "kind:value"; a name gives one for each word."""
     kind = _kind(found)
-    names = F.split(F.substr(found, _title_length(found) + 1), " ")
-    gender = F.when(found.rlike(rf"^(?:{_WOMEN})\b"), F.lit("woman:")).otherwise(F.lit("man:"))
-    surname = F.concat(F.lit("surname:"), F.element_at(names, -1))
-    return (F.when(kind == "person", F.when(F.size(names) > 1, F.array(F.concat(gender, names[0]), surname))
-                   .otherwise(F.array(surname)))
+    _, first, surname, gender = _name_parts(found)
+
+    def words(text: Column, kind: Column) -> Column:
+        return F.transform(F.regexp_extract_all(text, F.lit(r"\p{Lu}[\p{L}\p{M}]+"), F.lit(0)), lambda word: F.concat(kind, word))
+
+    return (F.when(kind == "person", F.concat(words(first, gender), words(surname, F.lit("surname:"))))
             .otherwise(F.array(F.concat(kind, F.lit(":"), found))))
 
 
+def _other_initials(text: Column, key: str) -> Column:
+    """Each capital replaced by another of its script; no two by the same."""
+    scripts = defaultdict(list)
+    for letter in map(chr, range(0x590)):
+        if unicodedata.category(letter) == "Lu":
+            scripts["ASCII" if letter.isascii() else unicodedata.name(letter).split()[0]].append(letter)
+    for own in scripts.values():
+        own.sort(key=lambda letter: hashlib.sha256(f"{key}\0{letter}".encode()).digest())
+    return F.translate(text, "".join(x for own in scripts.values() for x in own),
+                       "".join(x for own in scripts.values() for x in own[1:] + own[:1]))
+
+
 def _surrogate(entity: Column, attempt: Column, key: str) -> Column:
     """The surrogate of one "kind:value"; every attempt gives another."""
     seed = F.sha2(F.concat_ws("\0", F.lit(key), entity, attempt.cast("string")), 256)
@@ -145,21 +180,43 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     """
     keyed = with_key(documents)
     found = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
+    with_mentions = f"{ANY}|(?:{_MENTION})"
     mentions = (keyed.where(F.col("text").rlike(MAY_MATCH)).select(*KEY, F.explode(F.array_distinct(found)).alias("found"))
                 .select(*KEY, F.explode(_entities(F.col("found"))).alias("entity")).distinct().checkpoint())
     table = surrogate_table(mentions, key)
     own = (mentions.join(table, "entity").groupBy(*KEY)
            .agg(F.map_from_entries(F.collect_list(F.struct("entity", "surrogate"))).alias("_surrogates")))
 
+    def surrogate(word: Column, *kinds: Column | str) -> Column:
+        return F.coalesce(*[F.col("_surrogates")[F.concat(F.lit(kind) if isinstance(kind, str) else kind, word)] for kind in kinds])
+
+    def renamed(name: Column, kind: Column | str) -> Column:
+        parts = F.regexp_extract_all(name, F.lit(r"[\p{L}\p{M}]+|[^\p{L}\p{M}]+"), F.lit(0))
+        return F.array_join(F.transform(parts, lambda part: F.coalesce(
+            surrogate(part, kind), F.when(F.length(part) == 1, _other_initials(part, key)), part)), "")
+
+    def mention(found: Column) -> Column:
+        word = F.regexp_extract(found, r"[\p{L}\p{M}]+$", 0)
+        kinds = ("surname:", "woman:", "man:")
+        # A name may carry the s of a genitive.
+        new = F.coalesce(surrogate(word, *kinds), F.when(word.endswith("s"), F.concat(surrogate(F.regexp_replace(word, "s$", ""), *kinds), F.lit("s"))))
+        initials = F.substr(found, F.lit(1), F.length(found) - F.length(word))
+        return F.coalesce(F.concat(_other_initials(initials, key), new), found)
+
     def replaced(found: Column) -> Column:
-        title = F.when(_kind(found) == "person", F.substr(found, F.lit(1), _title_length(found))).otherwise("")
-        return F.concat(title, F.array_join(F.transform(_entities(found), lambda e: F.col("_surrogates")[e]), " "))
+        kind = _kind(found)
+        title, first, surname, gender = _name_parts(found)
+        return (F.when(kind == "person", F.concat(title, renamed(first, gender), renamed(surname, "surname:")))
+                .when(kind.isNull(), mention(found)).otherwise(surrogate(found, F.concat(kind, F.lit(":")))))
 
     changed = F.col("_surrogates").isNotNull()
+    named = F.exists(F.map_keys("_surrogates"), lambda entity: entity.startswith("surname:"))
     joined = (keyed.join(own, list(KEY), "left")
-              .withColumns({"_found": F.when(changed, found), "_between": F.when(changed, F.split("text", ANY, -1))}))
-    text = F.array_join(F.transform("_between", lambda between, i: F.concat(
-        between, F.coalesce(replaced(F.get("_found", i)), F.lit("")))), "")
+              .withColumns({"_found": F.when(named, F.regexp_extract_all("text", F.lit(with_mentions), F.lit(0))).when(changed, found),
+                            "_between": F.when(named, F.split("text", with_mentions, -1)).when(changed, F.split("text", ANY, -1))})
+              .withColumn("_new", F.transform("_found", replaced)))
+    text = F.array_join(F.transform("_between", lambda between, i: F.concat(between, F.coalesce(F.get("_new", i), F.lit("")))), "")
+    places = F.size(F.filter(F.zip_with("_found", "_new", lambda old, new: old != new), lambda differs: differs))
     return (joined.withColumns({"text": F.when(changed, text).otherwise(F.col("text")),
-                                "n_replaced": F.when(changed, F.size("_found")).otherwise(0)})
+                                "n_replaced": F.when(changed, places).otherwise(0)})
             .select(*documents.drop("n_replaced").columns, "n_replaced"))

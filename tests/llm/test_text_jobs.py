@@ -245,6 +245,24 @@ def test_surrogates_are_consistent_and_distinct(spark, documents, nothing, rows)
     assert surrogates.replace_personal_data(nothing, "key").count() == 0
 
 
+def test_whole_names_and_their_later_mentions_go(spark):
+    # All names are made up for the test.
+    texts = ["Mr. J. Smith came. The hill is green.", "Mr John Paul Smith came.", "Frau Dr. Müller kam. Der Berg ist hoch.",
+             "Mrs Anna Petrova spoke. Then Petrova left, and Anna Petrova's son, A. Petrova, too. Nobody Else did.",
+             "Herr Prof. Dr. Karl von Stein-Adler, Mr O'Neil", "Mr Smith I saw."]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    rows = {r.doc_id: r for r in surrogates.replace_personal_data(frame, "key").collect()}
+    found = {i: r.text for i, r in rows.items()}
+    assert not re.search("Smith|John|Paul|Müller|Anna|Petrova|Karl|Stein|Adler|Neil|J[.]", " ".join(found.values()))
+    assert re.fullmatch(r"Mr\. [A-Z]\. \w+ler came\. The hill is green\.", found[0])
+    assert re.fullmatch(r"Mr \w+n \w+n (\w+ler) came\.", found[1])[1] == re.search(r"\w+ler", found[0])[0]
+    assert re.fullmatch(r"Frau Dr\. \w+ler kam\. Der Berg ist hoch\.", found[2])
+    assert re.fullmatch(r"Mrs (\w+na) (\w+ler) spoke\. Then \2 left, and \1 \2's son, [B-Z]\. \2, too\. Nobody Else did\.", found[3])
+    assert rows[3].n_replaced == 5
+    assert re.fullmatch(r"Herr Prof\. Dr\. \w+n von \w+ler-\w+ler, Mr [A-Z]'\w+ler", found[4])
+    assert re.fullmatch(r"Mr \w+ler I saw\.", found[5])
+
+
 def test_surrogates_never_collide(spark):
     # Three-digit numbers stand close together, so that many draws collide at first.
     frame = spark.range(300).selectExpr("concat('card:', lpad(id, 4, '0')) AS entity")
