@@ -22,6 +22,17 @@ from casaflow.llm.identity import KEY, with_key
 _ALNUM = r"\p{L}\p{N}"
 #: What may stand between the groups of a phone number.
 _GAP = r"[\p{Zs}\p{P}\p{S}]{0,8}"
+#: National phone numbers, as they are grouped in several countries. Dates and numbers with thousands marks look different.
+_NATIONAL = "|".join([
+    r"0[1-9](?:(?<pair>[ .-])\d\d)(?:\k<pair>\d\d){3}",  # 01 23 45 67 89
+    r"(?:\(0[1-9]\d{1,4}\) ?|0[1-9]\d{1,4}(?: ?[/–-] ?| ))(?=(?:[ -]?\d){5,8}(?!\d))\d{2,8}(?:[ -](?!0[1-9]\d+[ /-])\d{2,5}){0,3}",  # 0171 2345678
+    r"0[1-9][ -](?:\d{7,8}|\d{3,4} \d{4})",  # 06 12345678
+    r"(?<!\d )[4-9]\d\d(?<three>[ -])\d{3}\k<three>\d{3}(?! \d{3}(?!\d))",  # 612 345 678
+    r"[6-9]\d\d(?<two>[ -])\d\d\k<two>\d\d\k<two>\d\d",  # 612 34 56 78
+    r"9\d \d{3} \d\d \d\d",  # 91 234 56 78
+    r"[236]\d\d[ -]\d{7}",  # 210 1234567
+    r"8[ -]?\(?\d{3}\)?[ -]?\d{3}[ -]\d\d[ -]\d\d",  # 8 (912) 345-67-89
+])
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 _MEN = "Mr|Herrn|Herr|Señor|Monsieur|Signor|Господин|Κύριος"
 _WOMEN = "Mrs|Ms|Miss|Frau|Señora|Madame|Signora|Госпожа|Κυρία"
@@ -45,7 +56,8 @@ PATTERNS = {
     "email": rf"(?<![{_ALNUM}._%+-])[{_ALNUM}._%+-]++@[{_ALNUM}-]+(?:\.[{_ALNUM}-]+){{0,8}}\.\p{{L}}{{2,}}",
     "token": rf"(?<![{_ALNUM}])(?:[0-9a-fA-F]{{32,}}|AKIA[0-9A-Z]{{16}}|gh[pousr]_[0-9A-Za-z]{{36,}}|sk-[0-9A-Za-z]{{20,}})(?![{_ALNUM}])",
     "phone": rf"(?<![{_ALNUM}])(?:\+\d{{1,3}}{_GAP})?\(\d{{2,4}}\){_GAP}\d{{3}}{_GAP}\d{{4}}(?!\d)"
-             rf"|(?<![{_ALNUM}])\+\d{{1,3}}(?:[ .-]?\d{{2,4}}){{3,5}}(?!\d)|(?<![\d.-])\d{{3}}([-. ])\d{{3}}\1\d{{4}}(?![\d-])",
+             rf"|(?<![{_ALNUM}])\+\d{{1,3}}(?:[ .-]?\d{{2,4}}){{3,5}}(?!\d)|(?<![\d.-])\d{{3}}([-. ])\d{{3}}\1\d{{4}}(?![\d-])"
+             rf"|(?<![{_ALNUM}])(?<!\d[.,-])(?:{_NATIONAL})(?![{_ALNUM}]|[.,-]\d)",
     "ip": rf"(?<![{_ALNUM}.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\d|\.\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "iban": rf"(?<![{_ALNUM}])[A-Z]{{2}}\d{{2}}(?: ?[A-Z0-9]{{4}}){{3,7}}(?: ?[A-Z0-9]{{1,3}})?(?![{_ALNUM}])",

@@ -263,6 +263,24 @@ def test_whole_names_and_their_later_mentions_go(spark):
     assert re.fullmatch(r"Mr \w+ler I saw\.", found[5])
 
 
+def test_national_phone_numbers_go_and_other_numbers_stay(spark):
+    # All numbers are made up for the test.
+    german = ["0171 2345678", "0171/234 56 78", "030 1234567", "(030) 12345678"]
+    french = ["01 23 45 67 89", "01.23.45.67.89"]
+    spanish = ["612 345 678", "612 34 56 78", "91 234 56 78"]
+    others = ["06 12345678", "020 7946 0958", "347 1234567", "210 1234567", "8 (912) 345-67-89"]
+    phones = german + french + spanish + others
+    pair = "0171 2345678 0171 7654321 01 23 45 67 89 24"
+    rest = ["01.02.2024 10:30", "2024-01-02 03:04:05", "1 612 345 678", "612.345.678", "0-306-40615-2", "0.123 456", "100 200"]
+    frame = spark.createDataFrame([(i, f"Tel. {x}, now") for i, x in enumerate([*phones, *rest, pair])], "doc_id bigint, text string")
+    found = {r.doc_id: r.text for r in surrogates.replace_personal_data(frame, "key").collect()}
+    for i, number in enumerate(phones):
+        assert number not in found[i]
+        assert re.sub(r"\d", "0", found[i]) == re.sub(r"\d", "0", f"Tel. {number}, now")
+    assert [found[len(phones) + i] for i in range(len(rest))] == [f"Tel. {x}, now" for x in rest]
+    assert not re.search("2345678|7654321|23 45", found[len(phones + rest)])
+
+
 def test_surrogates_never_collide(spark):
     # Three-digit numbers stand close together, so that many draws collide at first.
     frame = spark.range(300).selectExpr("concat('card:', lpad(id, 4, '0')) AS entity")
