@@ -181,7 +181,9 @@ def nearest(vectors: DataFrame, is_query, neighbours: int = 10, rule: GraphRule
                 wanted = row["query_points"].values.to_numpy().reshape(-1, dimension)
                 for first in range(0, len(wanted), rule.batch):
                     own, part = query_ids[first:first + rule.batch], wanted[first:first + rule.batch]
-                    found, _ = beam_search(exact.astype(np.float32), edges, row["entry"].as_py(), part.astype(np.float32), rule.search_beam)
+                    # The query itself may be among the points found.
+                    beam = max(rule.search_beam, neighbours + 1)
+                    found, _ = beam_search(exact.astype(np.float32), edges, row["entry"].as_py(), part.astype(np.float32), beam)
                     score = np.sqrt(((exact[found] - part[:, None]) ** 2).sum(2))
                     score[found < 0] = np.inf
                     candidate = ids[found]

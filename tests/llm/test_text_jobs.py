@@ -26,6 +26,7 @@ from casaflow.llm import (
     span_dedup,
     surrogates,
     token_codes,
+    vector_graph,
 )
 from casaflow.llm.tokens import default_tokenizer
 from casaflow.session import scratch_path
@@ -281,6 +282,13 @@ def test_national_phone_numbers_go_and_other_numbers_stay(spark):
     assert not re.search("2345678|7654321|23 45", found[len(phones + rest)])
 
 
+def test_as_many_neighbours_as_asked_for(spark):
+    points = np.random.default_rng(3).normal(size=(400, 8)).tolist()
+    vectors = spark.createDataFrame(list(enumerate(points)), "vec_id bigint, embedding array<double>")
+    found = vector_graph.nearest(vectors, "vec_id < 3", neighbours=200).groupBy("query_id").count().collect()
+    assert {r.query_id: r["count"] for r in found} == {0: 200, 1: 200, 2: 200}
+
+
 def test_surrogates_never_collide(spark):
     # Three-digit numbers stand close together, so that many draws collide at first.
     frame = spark.range(300).selectExpr("concat('card:', lpad(id, 4, '0')) AS entity")
