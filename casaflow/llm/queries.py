@@ -7,9 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casaflow.llm import byte_pairs, line_dedup, near_dedup, packing, quality_rules, sharding, span_dedup, surrogates, token_codes, vector_graph
+from casaflow.llm import byte_pairs, line_dedup, mixing, near_dedup, packing, quality_rules, sharding, span_dedup, surrogates, token_codes, vector_graph
 from casaflow.llm.tokens import default_tokenizer
-from casaflow.session import scratch_path
+from casaflow.operators.rank import number_rows
+from casaflow.session import scratch_path, work_dir
 from casaflow.sources.tables import read_table
 
 #: Ends every document in the packed and stored sequences.
@@ -74,3 +75,12 @@ def judged_documents(spark: SparkSession, tables: str) -> DataFrame:
 def documents_without_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """All documents with the passages cut out that repeat earlier ones."""
     return span_dedup.remove_repeated_passages(read_table(spark, tables, "documents"))
+
+
+def mixed_sources(spark: SparkSession, tables: str) -> DataFrame:
+    """Mix all documents to weights of 1, 2 and 3, which the sources take in turn."""
+    work_dir(spark)
+    documents = read_table(spark, tables, "documents").select("doc_id", "source", mixing.count_words(F.col("text")).alias("size")).checkpoint()
+    sources = number_rows(documents.select("source").distinct(), [F.col("source").asc_nulls_last()])
+    planned = mixing.plan_mix(documents, sources.select("source", ((F.col("position") - 1) % 3 + 1).alias("weight")))
+    return planned.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
