@@ -114,22 +114,17 @@ def land_area_sqm(text: Column) -> Column:
     return number * F.when(F.lower(text).contains("ari"), 100.0).otherwise(1.0)
 
 
-def house_shortlist(spark: SparkSession, base_dir: str, as_of: str = presets.DEFAULT_AS_OF,
-                    max_total_price: float | None = None) -> DataFrame:
-    """The latest snapshot's recent houses with land that are still online, cheapest per m² first.
-
-    ``max_total_price`` keeps only cheaper ones. A house with several live links has a row for each.
-    """
-    d = snapshot_day(as_of)
-    rows = house_history(spark, base_dir).where(
-        (F.col("snapshot_date") == F.lit(d)) & (F.col("usable_area") > presets.MIN_USABLE_AREA)
-        & (F.col("construction_year") > presets.MIN_CONSTRUCTION_YEAR) & F.col("total_price").isNotNull())
+def house_shortlist_of(rows: DataFrame, links: DataFrame, max_total_price: float | None = None) -> DataFrame:
+    """Recent houses with land among ``rows`` that ``links`` still lead to, numbered from the cheapest per m²."""
+    rows = rows.where(
+        (F.col("usable_area") > presets.MIN_USABLE_AREA) & (F.col("construction_year") > presets.MIN_CONSTRUCTION_YEAR)
+        & F.col("total_price").isNotNull())
     if max_total_price is not None:
         rows = rows.where(F.col("total_price") < max_total_price)
     rows = (rows.withColumns({"land_area": land_area_sqm(F.col("land_area")),
                               "price_per_sqm": F.col("total_price") / F.col("usable_area")})
             .where(F.col("land_area") > 0).select(*HOUSE_SHORTLIST_COLUMNS[:-1]).distinct())
-    links = exclude_localities(live_links(spark, base_dir, d, "house"), column="link").distinct()
+    links = exclude_localities(links, column="link").distinct()
     found = rows.join(links, rows["id"] == links["link_id"]).withColumn("website", F.col("link"))
     first = ["price_per_sqm", "id", "website"]
     order = [F.col(c).asc() for c in [*first, *[c for c in HOUSE_SHORTLIST_COLUMNS if c not in first]]]
@@ -137,6 +132,17 @@ def house_shortlist(spark: SparkSession, base_dir: str, as_of: str = presets.DEF
         F.col("position").cast("int"), *HOUSE_SHORTLIST_COLUMNS)
 
 
+def house_shortlist(spark: SparkSession, base_dir: str, as_of: str = presets.DEFAULT_AS_OF,
+                    max_total_price: float | None = None) -> DataFrame:
+    """The latest snapshot's recent houses with land that are still online, cheapest per m² first.
+
+    ``max_total_price`` keeps only cheaper ones. A house with several live links has a row for each.
+    """
+    d = snapshot_day(as_of)
+    rows = house_history(spark, base_dir).where(F.col("snapshot_date") == F.lit(d))
+    return house_shortlist_of(rows, live_links(spark, base_dir, d, "house"), max_total_price)
+
+
 def top_priced_listings(spark: SparkSession, base_dir: str, n: int = 10,
                         as_of: str = presets.DEFAULT_AS_OF) -> DataFrame:
     """The ``n`` most expensive rows of the latest snapshot, ties at the boundary kept."""
