@@ -36,24 +36,22 @@ def latest_good_fetches(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.latest_fetch(P.good_pages(pages_with_runs(spark, base_dir)))
 
 
-PAGE_META = ["page_id", "run_id", "url", "page_kind", "fetched_at", "run_date", "property_kind"]
+PAGE_COLUMNS = ["page_id", "run_id", "url", "page_kind", "fetched_at"]
 
 
 def page_fields(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every good fetch parsed once, with its run context.
+    """Every good fetch parsed once, with the date and property kind of its run.
 
-    The parse is the costly step of every page job, so its result is kept in
-    the store (see ``sources.store``), partitioned by run date; later page
-    jobs filter this table and read only the dates and columns they need.
+    The parse is the costly step of every page job, so its result is kept in the store (see ``sources.store``),
+    partitioned by run. The runs are joined to it when it is read: a filter on their date prunes the
+    partitions, and a new run leaves the parsed pages as they are.
     """
-    base = base_dir.rstrip("/")
+    def build(raw: DataFrame) -> DataFrame:
+        keep = [*PAGE_COLUMNS, store.FILE]
+        return P.extract_fields(spread_for_parsing(P.good_pages(raw).select(*keep, "html")), keep=keep)
 
-    def build(s):
-        good = P.good_pages(pages_with_runs(s, base_dir))
-        return P.extract_fields(spread_for_parsing(good.select(*PAGE_META, "html")), keep=PAGE_META)
-
-    return store.stored(spark, [f"{base}/listing_pages.parquet", f"{base}/crawl_runs.parquet"], "page_fields",
-                        build, partition_col="run_date")
+    parsed = store.stored(spark, f"{base_dir.rstrip('/')}/listing_pages.parquet", "page_fields", build, partition_by="run_id")
+    return P.with_run(parsed, read_table(spark, base_dir, "crawl_runs"))
 
 
 def latest_fields(fields: DataFrame) -> DataFrame:

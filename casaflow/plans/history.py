@@ -22,7 +22,7 @@ HOUSE_RAW = "house_snapshot_rows"
 def apartment_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """The typed apartment history H: every apartment snapshot row, typed.
 
-    Parsed once per raw table and kept in the history store (see
+    Each raw file is parsed once and kept in the store (see
     ``sources.store``); jobs read the stored, date-partitioned copy.
     """
     return checked_history(spark, base_dir).select(*[c for c, _ in S.APARTMENT_COLUMNS])
@@ -31,13 +31,12 @@ def apartment_history(spark: SparkSession, base_dir: str) -> DataFrame:
 def checked_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """H with ``loaded_at`` and the quarantine columns, from the one parsing pass kept in the store."""
     return store.stored(spark, f"{base_dir.rstrip('/')}/{APARTMENT_RAW}.parquet", "apartment_history",
-                        lambda s: S.apartment_history(read_table(s, base_dir, APARTMENT_RAW), with_quality=True))
+                        lambda raw: S.apartment_history(raw, with_quality=True))
 
 
 def house_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """The typed house history: every house snapshot row, typed (stored like H)."""
-    return store.stored(spark, f"{base_dir.rstrip('/')}/{HOUSE_RAW}.parquet", "house_history",
-                        lambda s: S.house_history(read_table(s, base_dir, HOUSE_RAW)))
+    return store.stored(spark, f"{base_dir.rstrip('/')}/{HOUSE_RAW}.parquet", "house_history", S.house_history)
 
 
 def write_history(history: DataFrame, path: str) -> None:

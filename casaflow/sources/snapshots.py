@@ -9,6 +9,8 @@ dates leniently and keep one output row per input row.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,9 +57,9 @@ APARTMENT_NUMERIC = [c for c, t in APARTMENT_COLUMNS if t in ("int", "double")]
 APARTMENT_TEXT = [c for c, t in APARTMENT_COLUMNS if t == "string" and c != "source_file"]
 
 
-def _raw_value(raw: DataFrame, name: str, aliases: dict) -> Column:
+def _raw_value(present_columns, name: str, aliases: dict) -> Column:
     sources = aliases.get(name, [name])
-    present = [s for s in sources if s in raw.columns]
+    present = [s for s in sources if s in present_columns]
     return F.coalesce(*[missing_to_null(F.col(s)) for s in present]) if present else F.lit(None).cast("string")
 
 
@@ -81,7 +83,7 @@ def aligned_text(raw: DataFrame, columns=APARTMENT_COLUMNS, aliases=APARTMENT_AL
         elif name == "source_file":
             exprs.append(F.col("source_file"))
         else:
-            exprs.append(_raw_value(raw, name, aliases).alias(name))
+            exprs.append(_raw_value(raw.columns, name, aliases).alias(name))
     return raw.select(*exprs, *[c for c in ("loaded_at",) if c in raw.columns])
 
 
@@ -96,16 +98,26 @@ def _typed(raw: DataFrame, columns, aliases, keep_loaded_at: bool, with_quality:
 
     With ``with_quality`` the same pass adds ``bad_column`` and ``bad_value``:
     the first value (date text first, then numeric columns in order) that is
-    present but unreadable, and its raw text.
+    present but unreadable, and its raw text. A column ``raw_file``, which names the stored file
+    that a row came from, is handed on.
     """
     extra = ["loaded_at"] if keep_loaded_at or with_quality else []
+    extra += [c for c in ("raw_file",) if c in raw.columns]
+    steps = _typing_steps(tuple(raw.columns), tuple(columns), tuple((k, tuple(v)) for k, v in aliases.items()), tuple(extra), with_quality)
+    for step in steps:
+        raw = raw.select(*step)
+    return raw
+
+
+@lru_cache(maxsize=32)
+def _typing_steps(present: tuple, columns: tuple, aliases: tuple, extra: tuple, with_quality: bool) -> list[list]:
+    """The projections of ``_typed``. Building hundreds of expressions takes longer than reading a small file."""
     numeric = [n for n, t in columns if t in ("int", "double")]
     texts = [n for n, t in columns if n not in ("snapshot_date", "source_file")]
-    text = raw.select(*[_raw_value(raw, n, aliases).alias(n) for n in texts], "date_text", "source_file", *extra)
+    text = [*[_raw_value(present, n, dict(aliases)).alias(n) for n in texts], "date_text", "source_file", *extra]
     carry = [F.col(n).alias(f"_t_{n}") for n in numeric] + [F.col("date_text")] if with_quality else []
-    parsed = text.select(
-        *[number_or_null(trim_edges(F.col(n))).alias(n) if n in numeric else F.col(n) for n in texts],
-        parse_mixed_date(F.col("date_text")).alias("snapshot_date"), "source_file", *extra, *carry)
+    parsed = [*[number_or_null(trim_edges(F.col(n))).alias(n) if n in numeric else F.col(n) for n in texts],
+              parse_mixed_date(F.col("date_text")).alias("snapshot_date"), "source_file", *extra, *carry]
     exprs = []
     for name, dtype in columns:
         if dtype == "int":
@@ -114,17 +126,17 @@ def _typed(raw: DataFrame, columns, aliases, keep_loaded_at: bool, with_quality:
             exprs.append(finite_or_null(F.col(name)).alias(name))
         else:
             exprs.append(F.col(name))
-    typed = parsed.select(*exprs, *extra, *([f"_t_{n}" for n in numeric] + ["date_text"] if with_quality else []))
     if not with_quality:
-        return typed
+        return [text, parsed, [*exprs, *extra]]
+    typed = [*exprs, *extra, *[f"_t_{n}" for n in numeric], "date_text"]
     checks = [F.struct(F.lit("date_text").alias("column"), F.col("date_text").alias("value"),
                        F.col("snapshot_date").isNull().alias("bad"))]
     checks += [F.struct(F.lit(n).alias("column"), F.col(f"_t_{n}").alias("value"),
                         (F.col(f"_t_{n}").isNotNull() & F.col(n).isNull()).alias("bad")) for n in numeric]
     first_bad = F.get(F.filter(F.array(*checks), lambda x: x["bad"]), 0)
-    flagged = typed.withColumn("_bad", first_bad)
-    return flagged.select(*[n for n, _ in columns], *extra, F.col("_bad.column").alias("bad_column"),
-                          F.col("_bad.value").alias("bad_value"))
+    names = [n for n, _ in columns]
+    return [text, parsed, typed, [*names, *extra, first_bad.alias("_bad")],
+            [*names, *extra, F.col("_bad.column").alias("bad_column"), F.col("_bad.value").alias("bad_value")]]
 
 
 def apartment_history(raw: DataFrame, keep_loaded_at: bool = False, with_quality: bool = False) -> DataFrame:

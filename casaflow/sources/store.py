@@ -1,29 +1,27 @@
-"""The typed history store: raw snapshot rows parsed once, kept as Parquet.
+"""The store of parsed tables: raw rows and pages parsed once, kept as Parquet.
 
-Parsing every text value (trimming, number and date reading) is the costly
-part of reading the history, and dozens of jobs read it. The first job that
-needs a history writes it, partitioned by snapshot_date, into the shared work
-folder (``spark.checkpoint.dir``); later jobs read that table, so their filters
-reach the Parquet scan and date filters prune partitions. The store key
-includes the raw table's path, size and modification time, so a changed raw
-table, a changed result schema or changed parsing code gets a fresh copy. Each copy is written under a unique attempt folder
-and renamed into place, so concurrent writers never expose a partial table.
+Parsing every text value (trimming, number and date reading) or page is the costly part of most jobs, and dozens
+of jobs need it. The first one writes the result into the shared work folder (``spark.checkpoint.dir``),
+partitioned so that later filters prune it. A ledger (``sources.ledger``) lists the raw table's files that are in
+it: when a file is added or replaced, only that file is parsed. Another result schema or changed parsing code gets
+a fresh copy.
 """
 
 from __future__ import annotations
 
 import hashlib
-import json
-import uuid
+from collections.abc import Callable
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from casaflow.session import work_dir
+from casaflow.sources.ledger import FileLedger, file_of_row, file_system, list_files
 
-_READY: dict[str, str] = {}
-_SCHEMAS: dict[tuple, str] = {}
+_LEDGERS: dict[str, FileLedger] = {}
+_SCHEMAS: dict[tuple, object] = {}
+#: Names the raw file of each row; ``build`` must hand this column on.
+FILE = "raw_file"
 
 
 def _code_version() -> str:
@@ -40,46 +38,31 @@ def _code_version() -> str:
 CODE_VERSION = _code_version()
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def stored(spark: SparkSession, source_path: str, name: str, build: Callable[[DataFrame], DataFrame],
+           partition_by: str = "snapshot_date") -> DataFrame:
+    """``build`` applied to the raw table at ``source_path``, read from the store after new files are added to it.
 
-
-def _fingerprint(spark: SparkSession, path: str) -> str:
-    _, p, fs = _fs(spark, path)
-    summary = fs.getContentSummary(p)
-    latest = max((s.getModificationTime() for s in fs.listStatus(p)), default=0)
-    key = f"{fs.makeQualified(p).toString()}|{summary.getLength()}|{summary.getFileCount()}|{latest}"
-    return hashlib.sha1(key.encode()).hexdigest()[:16]
-
-
-def stored(spark: SparkSession, source_path, name: str, build, partition_col: str = "snapshot_date",
-           columns: list[str] | None = None) -> DataFrame:
-    """Read the stored result of ``build(spark)`` for ``source_path``, writing it first if absent.
-
-    ``source_path`` may be one path or a list of the paths the result is built from.
+    ``build`` works row by row: its result for one file doesn't depend on the others.
     """
-    sources = [source_path] if isinstance(source_path, str) else list(source_path)
-    prints = tuple(_fingerprint(spark, p) for p in sources)
-    plan = None
-    schema_json = _SCHEMAS.get((name, prints))
-    if schema_json is None:
-        plan = build(spark)
-        schema_json = _SCHEMAS[(name, prints)] = plan.schema.json()
-    key = hashlib.sha1("|".join([*prints, schema_json, CODE_VERSION]).encode()).hexdigest()[:16]
-    target = f"{work_dir(spark)}/store/{name}-{key}"
-    if target not in _READY:
-        jvm, p, fs = _fs(spark, target)
-        if not fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")):
-            plan = plan or build(spark)
-            attempt = f"{target}.attempt-{uuid.uuid4().hex[:12]}"
-            # Only a static overwrite leaves the _SUCCESS file that later sessions look for.
-            plan.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(partition_col).parquet(attempt)
-            _, ap, _ = _fs(spark, attempt)
-            if not fs.exists(p):
-                fs.rename(ap, p)
-        _READY[target] = schema_json
-    schema = StructType.fromJson(json.loads(schema_json))
-    out = spark.read.schema(schema).parquet(target)
-    return out.select(*(columns or schema.fieldNames()))
+    _, p, fs = file_system(spark, source_path)
+    source = fs.makeQualified(p).toString()
+    files = list_files(spark, source_path)
+    session = spark.sparkContext.applicationId
+    known = (session, source, name, tuple(sorted(f.stamp for f in files)))
+    if known not in _SCHEMAS:
+        raw = spark.read.parquet(source_path)
+        _SCHEMAS[known] = (raw.schema, build(raw.withColumn(FILE, file_of_row())).schema)
+    raw_schema, schema = _SCHEMAS[known]
+    key = hashlib.sha1("|".join([source, schema.json(), CODE_VERSION]).encode()).hexdigest()[:16]
+    root = f"{work_dir(spark)}/store/{name}-{key}"
+    ledger = _LEDGERS.get(root + session)
+    if ledger is None or ledger.due(files) or ledger.missing(files):
+        ledger = _LEDGERS[root + session] = FileLedger(spark, root)  # another session may have added them
+        due, gone = ledger.due(files), ledger.missing(files)
+        if due or gone:
+            reader = spark.read.schema(raw_schema)
+            if fs.getFileStatus(p).isDirectory():
+                reader = reader.option("basePath", source_path)
+            rows = build(reader.parquet(*[f.path for f in due]).withColumn(FILE, file_of_row())) if due else None
+            ledger.add(due, rows, FILE, partition_by, removed=gone)
+    return ledger.rows(schema, FILE).drop(FILE)
