@@ -154,8 +154,10 @@ def fit_votes(patterns: np.ndarray, counts: np.ndarray, tolerance: float = 1e-6)
     A rule may miss most bad documents and still be right whenever it votes bad, so its votes are estimated
     for good and bad documents apart. The start takes documents without a bad vote as good, which tells the
     two classes apart without a label. A smoothing vote of each sort keeps shares off zero. Ends when no
-    estimate moves by ``tolerance``.
+    estimate moves by ``tolerance``. Without any pattern, no vote changes the even odds.
     """
+    if not len(patterns):
+        return LabelModel(0.0, ((0.0, 0.0, 0.0),) * patterns.shape[1])
     cast = np.stack([patterns > 0, patterns == 0, patterns < 0], 2).astype(float)
     good = np.where((patterns < 0).any(1), 0.1, 0.9)
     while True:
@@ -173,6 +175,7 @@ def fit(measured: DataFrame, rules: list[VotingRule] = RULES) -> LabelModel:
     """Fit the model on all measured documents that the rules are asked about.
 
     Only the counts of vote patterns reach the driver: at most three to the power of the number of rules.
+    An empty table, or one whose documents all fail the base rule, gives a model without an opinion.
     """
     names = [rule.name for rule in rules]
     rows = (measured.where(~base_failed()).select(*[rule.vote().alias(rule.name) for rule in rules])
