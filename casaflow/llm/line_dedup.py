@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casaflow.llm.identity import KEY, position, with_key
+from casaflow.session import work_dir
 
 WINDOW_LINES = 3
 
@@ -42,8 +43,10 @@ def repeated_lines(documents: DataFrame, window_lines: int = WINDOW_LINES) -> Da
 
     First occurrences are found by a partial aggregation, so a window that a third of the corpus shares
     sends one row per task; the join after it is one that Spark can split where a window is frequent.
+    Windows are stored, as finding them again costs more than reading them.
     """
-    windows = line_windows(documents, window_lines)
+    work_dir(documents.sparkSession)
+    windows = line_windows(documents, window_lines).checkpoint()
     firsts = (windows.groupBy("window").agg(F.min("at").alias("first"), F.max("at").alias("last"))
               .where(F.col("first") != F.col("last")).drop("last"))
     later = windows.join(firsts, "window").where(F.col("at") != F.col("first"))
