@@ -14,10 +14,10 @@ import argparse
 import inspect
 import json
 
-from casaflow.plans import cleaning, comparables, crawl, history, lifecycle, market, modelling, reconciliation, refresh
+from casaflow.plans import cleaning, comparables, crawl, history, lifecycle, market, modelling, reconciliation, refresh, trade_offs
 from casaflow.session import job_session
 
-MODULES = (history, cleaning, market, comparables, lifecycle, crawl, reconciliation, modelling, refresh)
+MODULES = (history, cleaning, market, comparables, lifecycle, crawl, reconciliation, modelling, refresh, trade_offs)
 
 
 def jobs() -> dict:
