@@ -28,15 +28,16 @@ def fingerprint_groups(h: DataFrame, columns=FINGERPRINT) -> DataFrame:
     )
 
 
-def duplicate_clusters(groups: DataFrame) -> DataFrame:
+def duplicate_clusters(h: DataFrame, columns=FINGERPRINT) -> DataFrame:
     """Ids linked through shared fingerprints in any week, grouped transitively.
 
-    Each group links its ids to the group's smallest id (a star, never all
-    pairs). Output: id, cluster_id (smallest id of its cluster) and
-    cluster_size.
+    Each id is joined to the smallest id of its fingerprint (a star, never all
+    pairs), so no fingerprint's ids are ever gathered in one row. Output: id,
+    cluster_id (smallest id of its cluster) and cluster_size.
     """
-    members = groups.select(F.get(F.col("ids"), 0).alias("hub"), F.explode("ids").alias("id"))
-    edges = members.where(F.col("hub") != F.col("id")).select(F.col("id").alias("src"), F.col("hub").alias("dst"))
+    pairs = h.dropna(subset=list(columns)).select(*columns, "id").distinct()
+    hubs = pairs.groupBy(*columns).agg(F.min("id").alias("hub"))
+    edges = pairs.join(hubs, list(columns)).where(F.col("hub") != F.col("id")).select(F.col("id").alias("src"), F.col("hub").alias("dst"))
     labels = connected_components(edges)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("int").alias("cluster_size"))
     return labels.join(sizes, "label").select(F.col("v").alias("id"), F.col("label").alias("cluster_id"),

@@ -26,6 +26,17 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
+def spread_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, parts: int = 16) -> DataFrame:
+    """Inner join of keys that may be frequent on both sides, such as a developer's one ID for all its units.
+
+    Each right row goes to one of ``parts`` tasks by its own hash, and each left row to all of them, so the pairs
+    of one key are made in many tasks. The left side should be the one with fewer and narrower rows.
+    """
+    every = left.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    one = right.withColumn("_own_part", F.pmod(F.xxhash64(*right.columns), F.lit(parts)).cast("int"))
+    return every.join(one, (every[left_key] == one[right_key]) & (F.col("_part") == F.col("_own_part"))).drop("_part", "_own_part")
+
+
 def hot_keys(df: DataFrame, key: str, min_rows: int) -> list:
     """Values of ``key`` held by at least ``min_rows`` rows (at most rows / min_rows of them)."""
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_rows)

@@ -349,7 +349,7 @@ def duplicate_listing_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def duplicate_listing_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ids that refer to one property, linked transitively across weeks."""
-    return D.duplicate_clusters(D.fingerprint_groups(apartment_history(spark, base_dir)))
+    return D.duplicate_clusters(apartment_history(spark, base_dir))
 
 
 # --- DuckDB statements of the same results, used by the tests ---

@@ -11,7 +11,7 @@ from casaflow import presets
 from casaflow.functions import first_number, id_from_url, latest_weekday_on_or_before
 from casaflow.operators import history as HI
 from casaflow.operators.clean import exclude_localities
-from casaflow.operators.joins import join_null_safe
+from casaflow.operators.joins import join_null_safe, spread_join
 from casaflow.operators.quantiles import grouped_quantiles
 from casaflow.operators.rank import number_rows, top_n_with_ties
 from casaflow.plans.crawl import index_links, page_fields
@@ -86,7 +86,7 @@ def shortlist_candidates(spark: SparkSession, base_dir: str, as_of: str = preset
     }).where(criteria())
     rows = rows.select(*[c for c in SHORTLIST_COLUMNS if c != "website"]).distinct()
     links = exclude_localities(live_links(spark, base_dir, d), column="link").distinct()
-    joined = rows.join(links, rows["id"] == links["link_id"]).withColumn("website", F.col("link"))
+    joined = spread_join(rows, links, "id", "link_id").withColumn("website", F.col("link"))
     return joined.select(*SHORTLIST_COLUMNS).distinct()
 
 
@@ -125,7 +125,7 @@ def house_shortlist_of(rows: DataFrame, links: DataFrame, max_total_price: float
                               "price_per_sqm": F.col("total_price") / F.col("usable_area")})
             .where(F.col("land_area") > 0).select(*HOUSE_SHORTLIST_COLUMNS[:-1]).distinct())
     links = exclude_localities(links, column="link").distinct()
-    found = rows.join(links, rows["id"] == links["link_id"]).withColumn("website", F.col("link"))
+    found = spread_join(rows, links, "id", "link_id").withColumn("website", F.col("link"))
     first = ["price_per_sqm", "id", "website"]
     order = [F.col(c).asc() for c in [*first, *[c for c in HOUSE_SHORTLIST_COLUMNS if c not in first]]]
     return number_rows(found.select(*HOUSE_SHORTLIST_COLUMNS), order).select(
@@ -250,8 +250,9 @@ def attach_live_links(spark: SparkSession, base_dir: str, d: str = "2020-09-29")
     h = apartment_history(spark, base_dir).where(F.col("snapshot_date") == F.lit(d))
     left = h.select("id", "snapshot_date", "total_price").distinct()
     links = live_links(spark, base_dir, d).distinct()
-    return left.join(links, left["id"] == links["link_id"], "left").select(
-        "id", "snapshot_date", "total_price", "link").distinct()
+    linked = spread_join(left, links, "id", "link_id").select(*left.columns, "link")
+    without = left.join(links, left["id"] == links["link_id"], "left_anti").withColumn("link", F.lit(None).cast("string"))
+    return linked.union(without).distinct()
 
 
 # --- DuckDB statements of the same results, used by the tests ---

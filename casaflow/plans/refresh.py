@@ -27,6 +27,7 @@ from casaflow.functions import first_number
 from casaflow.operators import listing_state as L
 from casaflow.operators.clean import exclude_localities
 from casaflow.operators.history import PERIOD_SCHEMA
+from casaflow.operators.joins import spread_join
 from casaflow.operators.rank import number_rows
 from casaflow.plans import crawl
 from casaflow.plans.history import apartment_history, house_history
@@ -60,7 +61,7 @@ def shortlist_of(rows: DataFrame, links: DataFrame) -> DataFrame:
         "price_per_sqm": F.try_divide(F.col("total_price"), area),
     }).where(criteria()).select(*[c for c in SHORTLIST_COLUMNS if c != "website"]).distinct()
     links = exclude_localities(links, column="link").distinct()
-    joined = rows.join(links, rows["id"] == links["link_id"]).withColumn("website", F.col("link"))
+    joined = spread_join(rows, links, "id", "link_id").withColumn("website", F.col("link"))
     return joined.select(*SHORTLIST_COLUMNS).distinct()
 
 
