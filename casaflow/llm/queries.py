@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,8 +49,8 @@ def documents_without_repeated_lines(spark: SparkSession, tables: str) -> DataFr
 
 
 def documents_with_surrogates(spark: SparkSession, tables: str) -> DataFrame:
-    """All documents with personal data replaced; the key comes from SURROGATE_KEY where that is set."""
-    return surrogates.replace_personal_data(read_table(spark, tables, "documents"), os.environ.get("SURROGATE_KEY", "surrogate"))
+    """All documents with personal data replaced; runs agree where SURROGATE_KEY is set."""
+    return surrogates.replace_personal_data(read_table(spark, tables, "documents"), surrogates.secret_key())
 
 
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -11,6 +11,8 @@ gender of the form of address and the script they are written in.
 from __future__ import annotations
 
 import hashlib
+import os
+import secrets
 import unicodedata
 from collections import defaultdict
 
@@ -183,6 +185,11 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
                  .select("entity", (F.col("attempt") + F.coalesce("more", F.lit(0))).alias("attempt")).checkpoint())
 
 
+def secret_key() -> str:
+    """The key in SURROGATE_KEY, which makes runs agree, or else a random one that nobody can test guesses with."""
+    return os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
+
+
 def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     """``documents`` with surrogates in their texts, and ``n_replaced`` (places changed) added.
 
