@@ -7,8 +7,6 @@ of the documents pass through whatever their names. An empty table gives an empt
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,7 +58,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put surrogates in the place of personal data."""
-    return _like(docs, surrogates.replace_personal_data(_bare(docs), os.environ.get("SURROGATE_KEY", "surrogate")))
+    return _like(docs, surrogates.replace_personal_data(_bare(docs), surrogates.secret_key()))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
