@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
@@ -26,6 +26,10 @@ SPAN_WORDS = 16
 #: Of so many words in a row, at least one ends a sentence. With 12, any 51 words hold a whole span that is
 #: cut alike wherever they stand: 12 words at most before the first such cut, 27 in the span, 12 after it.
 ANCHOR_WORDS = 12
+#: A span with more than one in so many of all rows is dealt to several tasks; at most so many spans are broadcast.
+FREQUENT = 20_000
+#: Share of the documents that tells which spans are frequent.
+PLANNING_SHARE = 0.02
 
 _END_MARKS = np.isin(np.arange(256), list(b".!?"))
 
@@ -75,7 +79,6 @@ def _spans(words: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, ...]:
     inverse = np.multiply.accumulate(np.r_[np.uint64(1), np.full(len(words), pow(0xD6E8FEB86659FD93, -1, 1 << 64), np.uint64)])
     sums = np.r_[np.uint64(0), np.cumsum(words * factor[:-1], dtype=np.uint64)]
 
-
     def run_hash(first: np.ndarray, last: np.ndarray) -> np.ndarray:
         return mix((sums[stops[last]] - sums[starts[first]]) * inverse[starts[first]])
 
@@ -106,28 +109,51 @@ def sentence_spans(documents: DataFrame) -> DataFrame:
     return documents.select(*KEY, "text").mapInArrow(cut, f"{longs}, sentence int, covers int, longer array<bigint>")
 
 
+def frequent_spans(spans: DataFrame) -> DataFrame:
+    """The spans that hold at least one in ``FREQUENT`` of the rows, and over how many ``pieces`` to deal each.
+
+    There can't be more than ``FREQUENT`` of them, however large the table is.
+    """
+    counted = spans.groupBy("span").agg(F.count("*").alias("n")).where(F.col("n") > 1).checkpoint()
+    share = max(1.0, (counted.agg(F.sum("n")).first()[0] or 0) / FREQUENT)
+    return counted.where(F.col("n") > share).select("span", F.ceil(F.col("n") / share).cast("int").alias("pieces"))
+
+
+def with_first_places(runs: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Those of ``runs`` whose span occurs more than once, with the ``first`` place of the span.
+
+    All rows are shuffled once, by span. The rows of a frequent span are dealt to many tasks, and the first
+    places found there are then compared with each other.
+    """
+    piece = F.pmod(F.hash(*KEY), F.col("pieces"))
+    dealt = runs.join(F.broadcast(frequent), "span", "left").withColumn("piece", F.coalesce(piece, F.lit(0)))
+    group = Window.partitionBy("span", "piece")
+    found = (dealt.withColumns({"first": F.min(position("sentence")).over(group), "n": F.count("*").over(group)})
+             .where((F.col("n") > 1) | F.col("pieces").isNotNull()).drop("n", "piece").checkpoint())
+    firsts = (found.where(F.col("pieces").isNotNull()).groupBy("span")
+              .agg(F.min("first").alias("over_all")))
+    return (found.join(F.broadcast(firsts), "span", "left")
+            .withColumn("first", F.coalesce("over_all", "first")).drop("over_all", "pieces"))
+
+
 def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     """``documents`` with repeated passages cut out of their texts, and ``n_removed_sentences`` added.
 
     ``documents`` needs doc_id and text; all other columns pass through, and an n_removed_sentences of the
     input is replaced. Every row stays, even when no text is left (it is then empty). Null texts stay null.
-    Rows equal in doc_id and text are one document and lose the same passages. First occurrences come from a
-    partial aggregation, and the join after it can be split where a span is frequent.
+    Rows equal in doc_id and text are one document and lose the same passages. An empty table gives an empty one.
     """
     keyed = with_key(documents)
-    spans = sentence_spans(keyed)
-    repeated = (spans.groupBy("span").agg(F.count("*").alias("n")).where(F.col("n") > 1).select("span"))
-    # Few spans repeat, so their exact first places are found among those rows alone.
-    again = spans.join(repeated, "span").checkpoint()
+    # Which spans are very frequent only decides how rows are dealt to tasks, so some documents can tell.
+    sampled = sentence_spans(keyed.sample(PLANNING_SHARE, seed=1)).select("span")
+    again = with_first_places(sentence_spans(keyed), frequent_spans(sampled))
     # A longer run repeats only where the span that it begins with does.
     longer = (again.select(*KEY, "sentence", "covers", F.posexplode("longer").alias("more", "span"))
-              .withColumn("covers", F.col("covers") + F.col("more") + 1))
-
-    def later_places(runs: DataFrame) -> DataFrame:
-        firsts = runs.groupBy("span").agg(F.min(position("sentence")).alias("first"))
-        return runs.join(firsts, "span").where(position("sentence") != F.col("first")).select(*KEY, "sentence", "covers")
-
-    later = later_places(again).unionByName(later_places(longer))
+              .withColumn("covers", F.col("covers") + F.col("more") + 1).drop("more"))
+    longer = with_first_places(longer, frequent_spans(longer.select("span")))
+    places = [*KEY, "sentence", "covers", "first"]
+    later = (again.select(*places).unionByName(longer.select(*places))
+             .where(position("sentence") != F.col("first")))
     covered = F.array_distinct(F.flatten(F.collect_set(F.sequence("sentence", F.col("sentence") + F.col("covers") - 1))))
     gone = later.groupBy(*KEY).agg(covered.alias("_gone"))
 

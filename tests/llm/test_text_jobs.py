@@ -163,6 +163,10 @@ def test_repeated_lines_go_but_first_ones_stay(documents, nothing, rows):
     assert line_dedup.remove_repeated_lines(nothing).count() == 0
 
 
+def _text_hash(spark, text):
+    return spark.createDataFrame([(text,)], "text string").selectExpr("xxhash64(text)").first()[0]
+
+
 def test_pasted_passage_is_cut_out(spark, nothing):
     passage = words(40, 5) + ". " + words(30, 6) + ", " + words(20, 7) + "."
     texts = [words(50, 8) + " " + passage + " " + words(50, 9), words(60, 10) + " " + passage + " " + words(60, 11), words(300, 12), None]
@@ -191,6 +195,34 @@ def test_any_passage_of_51_words_is_found(spark):
     assert {r.doc_id for r in found} == set(range(150, 300))
 
 
+def test_removed_passages_equal_brute_force(spark):
+    rng = np.random.default_rng(4)
+    pool = [" ".join(rng.choice(["red", "green", "blue", "grey", "pink"], rng.integers(1, 11))) + rng.choice([". ", "? ", "\n"]) for _ in range(40)]
+    texts = ["".join(pool[k] for k in np.r_[at:at + 9, rng.integers(0, 40, 6)] % 40) for at in rng.integers(0, 40, 60)]
+    made = [*enumerate([*texts, None, "", texts[3], " \n"]), (5, texts[5]), (5, texts[6]), (None, texts[7])]
+    cuts, runs = {}, {}
+    for row in sorted(set(made), key=lambda r: (-1 if r[0] is None else r[0], _text_hash(spark, r[1]))):
+        data = np.frombuffer((row[1] or "").encode(), np.uint8)
+        own = WORD.findall(row[1] or "")
+        if not own:
+            continue
+        begins = span_dedup.sentences(data, np.array([0, len(data)]))[3]
+        spans = []
+        for i in range(len(begins) - 1):
+            ends = [j for j in range(i + 2, len(begins)) if begins[j] - begins[i] >= span_dedup.SPAN_WORDS]
+            # The shortest run from here, and those that are the shortest ones up to where they end.
+            spans += [(i, j) for j in ends if j == ends[0] or j < i + 3 or begins[j] - begins[i + 1] < span_dedup.SPAN_WORDS]
+        gone = set()
+        for i, j in spans:
+            if runs.setdefault(tuple(own[begins[i]:begins[j]]), (row, i)) != (row, i):
+                gone |= set(range(i, j))
+        cuts[row] = len(gone)
+    frame = spark.createDataFrame(made, "doc_id bigint, text string")
+    found = span_dedup.remove_repeated_passages(frame.withColumn("whole", frame.text)).collect()
+    assert Counter((r.doc_id, r.whole, r.n_removed_sentences) for r in found) == Counter((*r, cuts.get(r, 0)) for r in made)
+    assert 0 < sum(cuts.values())
+
+
 def test_near_duplicates_equal_brute_force(spark, documents, nothing):
     base = words(60, 20).split()
     made = []
