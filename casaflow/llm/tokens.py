@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -20,6 +20,8 @@ from casaflow.llm.bytes_of_text import gather_runs, hash_spans
 
 #: Chunks remembered by a Python worker before it starts afresh; about 30 bytes each.
 REMEMBERED = 4_000_000
+#: Chunks encoded in one call at most; a call costs more than a short chunk.
+JOINED = 64
 _SPACE, _LINE_FEED = 32, 10
 #: First bytes that are surely no white space: visible ASCII, and the lead byte of accented Latin letters.
 _VISIBLE = ((np.arange(256) > 32) & (np.arange(256) < 127)) | (np.arange(256) == 0xC3)
@@ -90,6 +92,11 @@ class ChunkEncoder:
         return np.searchsorted(self.keys, keys)
 
 
+def _can_follow(chunk: str) -> bool:
+    """Whether a chunk encodes on its own after any other text: it begins with a space and a visible character."""
+    return chunk[:1] == " " and ("!" <= chunk[1:2] <= "~" or "\u00C0" <= chunk[1:2] <= "\u00FF")
+
+
 _encoders: dict[str, ChunkEncoder] = {}
 
 
@@ -105,10 +112,18 @@ def file_encoder(path: str) -> ChunkEncoder:
         tokenizer = Tokenizer.from_file(path)
         tokenizer.encode_special_tokens = True
 
+        # A byte-level vocabulary writes each byte of a token as one character.
+        vocabulary = tokenizer.get_vocab()
+        widths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        widths[list(vocabulary.values())] = list(map(len, vocabulary))
+
         def encode(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-            found = [x.ids for x in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
-            lengths = np.fromiter(map(len, found), np.int64, len(found))
-            return np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum())), lengths
+            firsts = [i for i, x in enumerate(chunks) if i % JOINED == 0 or not _can_follow(x)]
+            joined = ["".join(chunks[a:b]) for a, b in pairwise([*firsts, len(chunks)])]
+            found = [x.ids for x in tokenizer.encode_batch_fast(joined, add_special_tokens=False)]
+            ids = np.fromiter(chain.from_iterable(found), np.uint32, sum(map(len, found)))
+            ends = np.cumsum([len(x.encode()) for x in chunks])
+            return ids, np.diff(np.searchsorted(np.cumsum(widths[ids]), ends, "right"), prepend=0)
 
         _encoders[path] = ChunkEncoder(encode)
     return _encoders[path]
