@@ -12,10 +12,12 @@ import tempfile
 from collections import Counter, defaultdict
 
 import duckdb
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from casaflow.plans import crawl
+from casaflow.sources import html_fields
 from casaflow.sources import pages as P
 from casaflow.sources.html_fields import parse_page
 from tests.conftest import table_dir
@@ -51,6 +53,19 @@ def test_rendered_page_fields(spark):
     assert r.map_urls == ["https://maps.example/embed/id/X00000001/lat/46.77/lon/23.59"]
 
 
+def test_large_batches_are_parsed_a_few_pages_at_a_time(monkeypatch):
+    parsed = []
+    monkeypatch.setattr(html_fields, "parse_page", lambda html: parsed.append(html) or parse_page(html))
+    batch = pa.RecordBatch.from_pydict({"page_id": list(range(1_001)), "html": [detail_page(f"X{i}") for i in range(1_001)]})
+    ids, most = [], 0
+    for part in html_fields.parse_batches([batch], keep=["page_id"]):
+        ids += zip(part.column("page_id").to_pylist(), part.column("offer_id").to_pylist())
+        most = max(most, len(parsed))
+        parsed.clear()
+    assert most <= 100
+    assert ids == [(i, f"X{i}") for i in range(1_001)]
+
+
 def test_malformed_pages_never_fail(spark):
     # Deliberately broken markup, made up for the test.
     htmls = [
