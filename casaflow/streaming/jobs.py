@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from casaflow.operators import history as HI
 from casaflow.sources import pages as P
 from casaflow.sources import snapshots as S
+from casaflow.sources.tables import spread_for_parsing
 
 # Rows may arrive this long after their snapshot date.
 LATE_ARRIVAL = "30 days"
@@ -143,7 +144,7 @@ def page_extraction_stream(pages: DataFrame, fields_path: str, failed_path: str,
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         good = P.good_pages(batch)
-        P.extract_fields(good.select("page_id", "html")).select(*FIELD_COLUMNS) \
+        P.extract_fields(spread_for_parsing(good.select("page_id", "html"))).select(*FIELD_COLUMNS) \
             .write.mode("overwrite").parquet(f"{fields_path}/batch={batch_id}")
         failed = batch.where((F.col("http_status") != 200) | F.col("html").isNull())
         failed.agg(F.lit(batch_id).alias("batch_id"), F.count(F.lit(1)).alias("n_failed")) \
