@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
 from casaflow.plans import cleaning, history, market
+from casaflow.sources import snapshots as S
 
 PYTHON_STAGES = ("MapInPandas", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas")
 
@@ -34,3 +38,13 @@ def test_latest_snapshot_prunes_partitions(spark, base_dir):
 def test_top_n_is_limited_before_the_shuffle(spark, base_dir):
     text = plan_text(market.top_priced_listings(spark, base_dir))
     assert "WindowGroupLimit" in text
+
+
+def test_typing_is_compiled(spark):
+    """The JVM only interprets methods of more than 8,000 bytes."""
+    raw = spark.createDataFrame([], ", ".join(f"{c} string" for c, _ in S.APARTMENT_COLUMNS if c != "snapshot_date") + ", date_text string")
+    raw = raw.union(spark.range(3).select(*[F.col("id").cast("string") for _ in raw.columns]))
+    plan = S.apartment_history(raw)._jdf.queryExecution().executedPlan()
+    debug = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", debug.codegenString(plan))]
+    assert sizes and max(sizes) <= 8000
